@@ -1,0 +1,57 @@
+"""Ingest over the stored envelopes against a brute-force row-by-row model of the same rules."""
+
+import pyarrow.parquet as pq
+
+from fleetlens import jobs
+from tests import model
+
+
+def _envelopes(root):
+    return pq.read_table(f"{root}/envelopes.parquet").to_pylist()
+
+
+def test_validation_matches_model(spark, sf001):
+    rows = _envelopes(sf001)
+    got = {r["arrival"]: r for r in jobs.validate_messages(spark, sf001).collect()}
+    n = 0
+    for r in rows:
+        rt = model.route(r["topic"])
+        if rt is None or rt[0] != "telemetry":
+            assert r["arrival"] not in got
+            continue
+        ok, errs, warns, rec = model.validate(r["payload"], r["recv_ms"], rt[1])
+        g = got[r["arrival"]]
+        assert g["ok"] == ok, (r, g)
+        assert list(g["errors"]) == errs, (r, g)
+        assert list(g["warnings"]) == warns, (r, g)
+        if ok:
+            for k in ["device_id", "seq", "uptime_s", "ts_ms", "ts_source", "clock_skew_ms",
+                      *model.CHECKED]:
+                assert g[k] == rec[k], (k, r, g)
+        n += 1
+    assert n == len(got)
+
+
+def test_ingest_outcomes_match_model(spark, sf001):
+    expected = model.ingest(_envelopes(sf001))
+    classified = {r["arrival"]: r for r in jobs.classify_sequence(spark, sf001).collect()}
+    rtts = {r["arrival"]: r for r in jobs.asof_rtt(spark, sf001).collect()}
+    for arrival, e in expected.items():
+        if e["outcome"] == "rejected":
+            assert arrival not in classified
+            continue
+        g = classified[arrival]
+        assert (g["status"], g["lost"]) == (e["seq_status"], e["lost"]), (arrival, g, e)
+        if e["outcome"] == "stored":
+            want = e["rtt"]
+            got = rtts[arrival]
+            assert (got["rtt_ms"], got["rtt_arrival"]) == (want if want else (None, None))
+
+
+def test_counters_reconcile(spark, sf001):
+    c = jobs.ingest_counters(spark, sf001).collect()[0]
+    assert c["received"] == c["rejected"] + c["duplicate"] + c["stored"]
+    expected = model.ingest(_envelopes(sf001))
+    assert c["received"] == len(expected)
+    assert c["rejected"] == sum(e["outcome"] == "rejected" for e in expected.values())
+    assert c["lost_packets"] == sum(e["lost"] or 0 for e in expected.values())
