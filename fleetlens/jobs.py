@@ -154,3 +154,160 @@ def ingest_run(spark: SparkSession, root: str) -> DataFrame:
     from fleetlens.plans import ingest_writer
     out = session.new_work_dir(spark, "ingest")
     return ingest_writer.run(spark, _frames(spark, root), out)
+
+
+# ---------------------------------------------------------------- preprocess steps
+
+from fleetlens.operators import cleaning, features, gaps, outliers  # noqa: E402
+from fleetlens.operators import resample as resampling  # noqa: E402
+from fleetlens.plans import preprocess as prep  # noqa: E402
+
+
+def _raw(spark: SparkSession, root: str) -> DataFrame:
+    return tables.sensor_raw(spark, root)
+
+
+def dedupe_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """One reading per device and timestamp, the first received."""
+    return cleaning.dedupe_timestamps(_raw(spark, root))
+
+
+def clean_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with physically impossible values set to NULL, flagged per sensor."""
+    return cleaning.clean_ranges(_raw(spark, root), _rules(spark, root))
+
+
+def _series(spark: SparkSession, root: str) -> DataFrame:
+    return prep.series(_raw(spark, root), _rules(spark, root))
+
+
+def outliers_iqr(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-series Tukey fences per device and sensor."""
+    return outliers.whole_series_summary(_series(spark, root), _rules(spark, root), "iqr")
+
+
+def outliers_zscore(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-series mean +- 3 deviations per device and sensor."""
+    return outliers.whole_series_summary(_series(spark, root), _rules(spark, root), "zscore")
+
+
+def outliers_rolling_iqr(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling Tukey fences over 15 readings, per row and sensor."""
+    return outliers.rolling_flags(_series(spark, root), _rules(spark, root), "iqr", 15)
+
+
+def outliers_rolling_mad(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling median and scaled MAD over 15 readings, per row and sensor."""
+    return outliers.rolling_flags(_series(spark, root), _rules(spark, root), "zscore", 15)
+
+
+def _masked(spark: SparkSession, root: str) -> DataFrame:
+    return outliers.mask_outliers(_series(spark, root), _rules(spark, root), "iqr", 15)
+
+
+def mask_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with rolling-IQR outliers set to NULL and flagged."""
+    f = catalog.SENSOR_FIELDS
+    return _masked(spark, root).select("device_id", "ts", "arrival", *f,
+                                       *[f"{x}_is_outlier" for x in f])
+
+
+def _resampled(spark: SparkSession, root: str) -> DataFrame:
+    return resampling.resample(_masked(spark, root), "30s")
+
+
+BUCKET_COLUMNS = ["device_id", "ts", *catalog.SENSOR_FIELDS, "n_samples", "n_outliers"]
+FILLED_COLUMNS = ["device_id", "ts", *catalog.SENSOR_FIELDS,
+                  *[f"{f}_imputed" for f in catalog.SENSOR_FIELDS], "n_samples", "n_outliers"]
+
+
+def resample(spark: SparkSession, root: str) -> DataFrame:
+    """30-second bucket means per device, empty buckets included."""
+    return _resampled(spark, root).select(*BUCKET_COLUMNS)
+
+
+def interpolate_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Bucket means with the first three buckets of interior gaps interpolated."""
+    return gaps.interpolate_gaps(_resampled(spark, root), 3).select(*BUCKET_COLUMNS)
+
+
+def _edge_filled(spark: SparkSession, root: str) -> DataFrame:
+    return gaps.edge_fill(_resampled(spark, root), 3)
+
+
+def edge_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Complete gap filling with imputed flags."""
+    return _edge_filled(spark, root).select(*FILLED_COLUMNS)
+
+
+def _kept(spark: SparkSession, root: str) -> DataFrame:
+    return gaps.drop_incomplete(_edge_filled(spark, root))
+
+
+def drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
+    """Buckets in which every sensor the device reported has a value."""
+    return _kept(spark, root).select(*FILLED_COLUMNS)
+
+
+def rolling_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing mean and sample deviation over the last five kept buckets."""
+    f = catalog.SENSOR_FIELDS
+    return features.rolling_stats(_kept(spark, root), 5).select(
+        "device_id", "ts", *[f"{x}_rollmean" for x in f], *[f"{x}_rollstd" for x in f])
+
+
+def delta(spark: SparkSession, root: str) -> DataFrame:
+    """Change from the previous kept bucket per sensor."""
+    f = catalog.SENSOR_FIELDS
+    return features.delta(_kept(spark, root)).select("device_id", "ts", *[f"{x}_delta" for x in f])
+
+
+def dew_point(spark: SparkSession, root: str) -> DataFrame:
+    """Magnus dew point of each cleaned raw reading."""
+    df = cleaning.clean_ranges(_raw(spark, root), _rules(spark, root))
+    return features.dew_point(df).select("arrival", "device_id", "ts", "temperature", "humidity",
+                                         "dew_point")
+
+
+def _preprocess_kept(spark: SparkSession, root: str) -> DataFrame:
+    p = prep.Params()
+    raw = _raw(spark, root)
+    return gaps.drop_incomplete(prep.filled_buckets(prep.masked(raw, _rules(spark, root), p), p))
+
+
+def scale_minmax(spark: SparkSession, root: str) -> DataFrame:
+    """Per-device min-max scaling of kept buckets."""
+    f = catalog.SENSOR_FIELDS
+    return features.scale(_preprocess_kept(spark, root)).select(
+        "device_id", "ts", *[f"{x}_minmax" for x in f])
+
+
+def scale_standard(spark: SparkSession, root: str) -> DataFrame:
+    """Per-device standard scaling of kept buckets (population deviation)."""
+    f = catalog.SENSOR_FIELDS
+    return features.scale(_preprocess_kept(spark, root)).select(
+        "device_id", "ts", *[f"{x}_z" for x in f])
+
+
+def scaler_params(spark: SparkSession, root: str) -> DataFrame:
+    """Fitted min, max, mean and population deviation per device and reported sensor."""
+    kept = _preprocess_kept(spark, root)
+    aggs = []
+    for f in catalog.SENSOR_FIELDS:
+        aggs.append(F.struct(F.lit(f).alias("field"), F.min(f).alias("min"), F.max(f).alias("max"),
+                             F.avg(f).alias("mean"), F.stddev_pop(f).alias("std"),
+                             F.count(f).alias("n")))
+    per_device = kept.groupBy("device_id").agg(F.array(*aggs).alias("p"))
+    return (per_device.select("device_id", F.explode("p").alias("r"))
+            .where(F.col("r.n") > 0)
+            .select("device_id", "r.field", "r.min", "r.max", "r.mean", "r.std"))
+
+
+def preprocess(spark: SparkSession, root: str) -> DataFrame:
+    """Processed 30-second buckets for every device (rolling IQR outliers, fill limit 3)."""
+    return prep.preprocess(_raw(spark, root), _rules(spark, root))
+
+
+def preprocess_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per device and sensor: what each preprocessing stage removed, flagged and filled."""
+    return prep.report(_raw(spark, root), _rules(spark, root))

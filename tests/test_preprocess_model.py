@@ -1,0 +1,59 @@
+"""Preprocessing over stored readings against a per-device pandas model of the same rules."""
+
+import math
+
+import pyarrow.parquet as pq
+
+from fleetlens import jobs
+from tests import model_preprocess as mp
+
+
+def _close(a, b, tol=1e-6):
+    if a is None or (isinstance(a, float) and math.isnan(a)):
+        return b is None or (isinstance(b, float) and math.isnan(b))
+    if b is None or (isinstance(b, float) and math.isnan(b)):
+        return False
+    if isinstance(a, bool) or isinstance(b, bool):
+        return bool(a) == bool(b)
+    return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)), abs(float(b)))
+
+
+def _model(root):
+    raw = pq.read_table(f"{root}/sensor_raw.parquet").to_pandas()
+    raw["ts"] = raw["ts"].dt.tz_convert(None)
+    out, stats = {}, {}
+    for dev, g in raw.groupby("device_id", sort=False):
+        if len(g) < 3:
+            continue
+        buckets, st = mp.preprocess_device(g)
+        stats[dev] = st
+        for r in buckets.to_dict("records"):
+            out[(dev, r["ts"].to_pydatetime())] = r
+    return out, stats
+
+
+def test_preprocess_matches_model(spark, sf001):
+    expected, _ = _model(sf001)
+    got = jobs.preprocess(spark, sf001).collect()
+    assert len(got) == len(expected)
+    cols = [c for c in got[0].asDict() if c not in ("device_id", "ts")]
+    bad = []
+    for r in got:
+        e = expected[(r["device_id"], r["ts"].replace(tzinfo=None))]
+        for c in cols:
+            if not _close(r[c], e[c]):
+                bad.append((r["device_id"], r["ts"], c, r[c], e[c]))
+    assert not bad, bad[:10]
+
+
+def test_report_matches_model(spark, sf001):
+    _, stats = _model(sf001)
+    got = jobs.preprocess_report(spark, sf001).collect()
+    assert len(got) == 4 * len(stats)
+    for r in got:
+        st = stats[r["device_id"]]
+        for k in ("rows_in", "duplicates_removed", "windows", "empty_windows",
+                  "rows_dropped_after_impute", "rows_out"):
+            assert r[k] == st[k], (r, k, st[k])
+        for k in ("out_of_range", "missing_before", "outliers", "imputed"):
+            assert r[k] == st[f"{r['field']}_{k}"], (r, k)
