@@ -311,3 +311,196 @@ def preprocess(spark: SparkSession, root: str) -> DataFrame:
 def preprocess_report(spark: SparkSession, root: str) -> DataFrame:
     """Per device and sensor: what each preprocessing stage removed, flagged and filled."""
     return prep.report(_raw(spark, root), _rules(spark, root))
+
+
+# ---------------------------------------------------------------- monitoring
+
+from fleetlens.functions import timeutil  # noqa: E402
+from fleetlens.operators import asof, delivery, latency, monitor  # noqa: E402
+
+
+def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return tables.read_table(spark, root, name)
+
+
+def list_devices(spark: SparkSession, root: str, as_of="2026-11-04T00:00:00",
+                 lookback_minutes: int = 1440) -> DataFrame:
+    """Devices with raw readings in the look-back before ``as_of``, sorted."""
+    return monitor.list_devices(_raw(spark, root), timeutil.instant(as_of),
+                                dt.timedelta(minutes=lookback_minutes))
+
+
+def device_status(spark: SparkSession, root: str, as_of="2026-11-04T00:00:00") -> DataFrame:
+    """Last reading, age, sequence number, signal and liveness per device."""
+    return monitor.device_status(_raw(spark, root), timeutil.instant(as_of))
+
+
+def latest_values(spark: SparkSession, root: str) -> DataFrame:
+    """Latest non-NULL value of each sensor per device with its change."""
+    return monitor.latest_values(_raw(spark, root))
+
+
+def threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Latest values beyond their alert thresholds."""
+    return monitor.threshold_alerts(monitor.latest_values(_raw(spark, root)), _rules(spark, root))
+
+
+def local_series(spark: SparkSession, root: str, zone: str = "Asia/Ho_Chi_Minh") -> DataFrame:
+    """Per-field non-NULL readings with display-zone wall-clock times."""
+    return monitor.local_series(_raw(spark, root), zone)
+
+
+def latest_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The newest ``n`` raw readings of each device, newest first."""
+    return monitor.latest_rows(_raw(spark, root), n)
+
+
+def latest_processed_rows(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    """The newest ``n`` processed buckets per device, rule and method, newest first."""
+    return monitor.latest_rows(_table(spark, root, "sensor_processed"), n,
+                               ("device_id", "rule", "outlier_method"))
+
+
+def realtime_overview(spark: SparkSession, root: str, as_of="2026-11-03T12:00:00",
+                      lookback_minutes: int = 30) -> DataFrame:
+    """Fleet monitor as of a time: status, latest value, change and alert per device and sensor."""
+    return monitor.realtime_overview(_raw(spark, root), _rules(spark, root),
+                                     timeutil.instant(as_of), dt.timedelta(minutes=lookback_minutes))
+
+
+def latest_clock_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Each device's latest recorded clock skew in seconds."""
+    return monitor.latest_clock_skew(_table(spark, root, "pipeline_metrics"))
+
+
+def processed_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Processed bucket counts and sums per device, rule and method."""
+    return delivery.processed_summary(_table(spark, root, "sensor_processed"))
+
+
+def nearest_processed(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw reading matched to the nearest 30 s / iqr processed bucket within 5 minutes."""
+    return asof.nearest_processed(_raw(spark, root), _table(spark, root, "sensor_processed"))
+
+
+def residual_markers(spark: SparkSession, root: str) -> DataFrame:
+    """Raw readings far from the value of their nearest processed bucket."""
+    processed = _table(spark, root, "sensor_processed")
+    near = asof.nearest_processed(_raw(spark, root), processed)
+    return asof.residual_markers(near, asof.processed_spread(processed)).select(
+        "arrival", "device_id", "field", "ts", "raw_value", "bucket_ts", "matched_value", "s")
+
+
+def processed_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Per device and sensor: processed bucket counts and sums, markers and matched readings."""
+    return asof.processed_overview(_raw(spark, root), _table(spark, root, "sensor_processed"))
+
+
+# ---------------------------------------------------------------- latency and delivery
+
+def latency_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Exact latency statistics per device and component, and for the whole fleet."""
+    return latency.summary(_table(spark, root, "pipeline_metrics"))
+
+
+def latency_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Fleet end-to-end latency histogram clipped at P99, with P50 and P95."""
+    return latency.histogram(spark, _table(spark, root, "pipeline_metrics"))
+
+
+def latency_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Fleet latency quantiles with bounded rank error."""
+    return latency.approx_quantiles(_table(spark, root, "pipeline_metrics"))
+
+
+def event_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Quality events and rejections together, in time order."""
+    return delivery.event_feed(_table(spark, root, "quality_event"),
+                               _table(spark, root, "rejected"))
+
+
+def quality_by_kind(spark: SparkSession, root: str, device: str | None = None) -> DataFrame:
+    """Events and packets lost per kind, most frequent first."""
+    feed = delivery.event_feed(_table(spark, root, "quality_event"),
+                               _table(spark, root, "rejected"), ordered=False)
+    return delivery.quality_by_kind(feed, device)
+
+
+def delivery_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Fleet delivery totals and loss percentage."""
+    return delivery.delivery_kpis(_raw(spark, root), _table(spark, root, "quality_event"),
+                                  _table(spark, root, "rejected"))
+
+
+def _raw_retention(spark: SparkSession, root: str) -> int:
+    return tables.retention_days(spark, _table(spark, root, "bucket_retention"))["sensor_raw"]
+
+
+def ingest_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per-device write rate of raw readings and its projections."""
+    return delivery.ingest_rate(_raw(spark, root), _raw_retention(spark, root))
+
+
+def quality_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Per-device delivery health, ingest rate and storage projection."""
+    return delivery.quality_overview(_raw(spark, root), _table(spark, root, "quality_event"),
+                                     _table(spark, root, "rejected"), _raw_retention(spark, root))
+
+
+def storage_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per bucket and measurement: points, non-NULL field values, retention and megabytes."""
+    stored = {m: _table(spark, root, m) for m in catalog.MEASUREMENTS}
+    return delivery.storage_stats(stored, _table(spark, root, "bucket_retention"))
+
+
+# ---------------------------------------------------------------- scans
+
+from fleetlens.operators import resample as _resample_ops  # noqa: E402
+from fleetlens.sources import point_log  # noqa: E402
+
+KNOWN_POINT_FIELDS = ["temperature", "humidity", "distance_cm", "light_lux", "seq"]
+
+
+def range_scan(spark: SparkSession, root: str, start="2026-11-03T00:00:00",
+               stop="2026-11-03T06:00:00", device: str | None = None,
+               fields: list[str] | None = None, as_of=None) -> DataFrame:
+    """Raw readings with ``start <= ts < stop`` (start may be a look-back before ``as_of``),
+    optionally one device and some fields, ordered by ts then arrival."""
+    if isinstance(start, str) and as_of is not None and not start[:1].isdigit():
+        start = timeutil.instant(as_of) - timeutil.lookback(start)
+    elif isinstance(start, str) and as_of is not None and timeutil._LOOKBACK.match(start):
+        start = timeutil.instant(as_of) - timeutil.lookback(start)
+    df = monitor.in_range(_raw(spark, root), timeutil.instant(start), timeutil.instant(stop))
+    if device is not None:
+        df = df.where(F.col("device_id") == device)
+    if fields is not None:
+        drop = [f for f in catalog.CHECKED_FIELDS if f not in fields]
+        df = df.drop(*drop)
+    return df.orderBy("ts", "arrival")
+
+
+def window_mean(spark: SparkSession, root: str, every_s: int = 10) -> DataFrame:
+    """10-second means of every series and field of the long-form points, empty windows kept."""
+    return _resample_ops.window_mean(_table(spark, root, "field_points"), every_s)
+
+
+def pivot_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Long-form points as one wide row per series and time."""
+    return _resample_ops.pivot_fields(_table(spark, root, "field_points"), KNOWN_POINT_FIELDS)
+
+
+def point_log_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The point log's well-formed lines as typed rows."""
+    return point_log.scan_lines(_table(spark, root, "point_log"))
+
+
+def preprocess_from_point_log(spark: SparkSession, root: str) -> DataFrame:
+    """Preprocess the raw readings found in the point log."""
+    raw = point_log.raw_readings(point_log.scan_lines(_table(spark, root, "point_log")))
+    return prep.preprocess(raw, _rules(spark, root))
+
+
+def envelopes_to_processed(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the broker messages and preprocess the readings it stores, in one plan."""
+    raw = ingest.raw_points(_frames(spark, root).classified)
+    return prep.preprocess(raw, _rules(spark, root))
