@@ -19,21 +19,30 @@ def parse(payload: Column) -> Column:
     return F.try_parse_json(payload)
 
 
+_KIND_BY_TYPE = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BIGINT": "integer",
+                 "DECIMAL": "number", "DOUBLE": "number", "FLOAT": "number",
+                 "BOOLEAN": "boolean", "VOID": "null"}
+
+
 def json_kind(variant: Column) -> Column:
     """The JSON type of a VARIANT value: object, array, string, integer, number, boolean, null.
 
-    NULL stands for an absent key (or unparsable text).
+    NULL stands for an absent key (or unparsable text). ``schema_of_variant`` is evaluated once
+    and mapped through a lookup, never re-evaluated per branch.
     """
-    s = F.schema_of_variant(variant)
-    return (F.when(s.isNull(), F.lit(None).cast("string"))
-            .when(s.startswith("OBJECT"), "object")
-            .when(s.startswith("ARRAY"), "array")
-            .when(s == "STRING", "string")
-            .when(s == "BIGINT", "integer")
-            .when(s.startswith("DECIMAL") | (s == "DOUBLE") | (s == "FLOAT"), "number")
-            .when(s == "BOOLEAN", "boolean")
-            .when(s == "VOID", "null")
-            .otherwise("other"))
+    lookup = F.create_map(*[F.lit(x) for kv in _KIND_BY_TYPE.items() for x in kv])
+    token = F.regexp_extract(F.schema_of_variant(variant), "^([A-Z]+)", 1)
+    return F.coalesce(F.element_at(lookup, token),
+                      F.when(token.isNotNull(), F.lit("other")))
+
+
+def top_kind(payload: Column, variant: Column) -> Column:
+    """JSON type of a parsed document from its first non-blank character (no schema walk)."""
+    first = F.substring(F.regexp_replace(payload, f"^{JSON_WS}+", ""), 1, 1)
+    lookup = F.create_map(*[F.lit(x) for kv in {"{": "object", "[": "array", '"': "string",
+                                                 "t": "boolean", "f": "boolean",
+                                                 "n": "null"}.items() for x in kv])
+    return F.when(variant.isNotNull(), F.coalesce(F.element_at(lookup, first), F.lit("number")))
 
 
 def key(variant: Column, name: str) -> Column:

@@ -54,22 +54,33 @@ def zscore_bounds(x: Column, min_spread: float, z: float = 3.0) -> tuple[Column,
     return mean, std, mean - z * spread, mean + z * spread
 
 
-def rolling_iqr_bounds(x: Column, min_spread: float, window: int = 15,
-                       k: float = 1.5) -> tuple[Column, Column]:
-    """Tukey fences over a centred frame of ``window`` rows: (lo, hi)."""
-    floor = max(float(min_spread or 0.0), 1e-6)
-    vals = F.array_sort(F.collect_list(x).over(_frame(window)))
-    n_series = F.count(x).over(_device())
-    q1 = sorted_quantile(vals, 0.25)
-    q3 = sorted_quantile(vals, 0.75)
-    ok = (n_series >= MIN_SERIES_VALUES) & (F.size(vals) >= MIN_FRAME_VALUES)
-    spread = F.greatest(q3 - q1, F.lit(floor))
-    return F.when(ok, q1 - k * spread), F.when(ok, q3 + k * spread)
-
+def add_rolling_iqr(df: DataFrame, field: str, min_spread: float, window: int = 15,
+                    k: float = 1.5, prefix: str = "") -> DataFrame:
+    """Adds ``<prefix>lo`` and ``<prefix>hi``: Tukey fences over a centred frame of ``window`` rows.
 
-def rolling_median(x: Column, window: int) -> Column:
-    vals = F.array_sort(F.collect_list(x).over(_frame(window)))
-    return F.when(F.size(vals) >= MIN_FRAME_VALUES, sorted_quantile(vals, 0.5))
+    The frame's sorted values and quartiles are materialised as columns in turn, so each row sorts
+    its frame once (a conditional expression would otherwise re-evaluate the sort per use).
+    """
+    floor = max(float(min_spread or 0.0), 1e-6)
+    x = F.col(field)
+    vals, q1, q3 = f"{prefix}_vals", f"{prefix}_q1", f"{prefix}_q3"
+    df = (df.withColumn(vals, F.array_sort(F.collect_list(x).over(_frame(window))))
+          .withColumn(f"{prefix}_n", F.count(x).over(_device())))
+    df = df.withColumns({q1: sorted_quantile(F.col(vals), 0.25),
+                         q3: sorted_quantile(F.col(vals), 0.75)})
+    ok = (F.col(f"{prefix}_n") >= MIN_SERIES_VALUES) & (F.size(vals) >= MIN_FRAME_VALUES)
+    df = df.withColumn(f"{prefix}_d", F.when(ok, F.greatest(F.col(q3) - F.col(q1), F.lit(floor))))
+    return (df.withColumns({f"{prefix}lo": F.col(q1) - k * F.col(f"{prefix}_d"),
+                            f"{prefix}hi": F.col(q3) + k * F.col(f"{prefix}_d")})
+            .drop(vals, q1, q3, f"{prefix}_n", f"{prefix}_d"))
+
+
+def _add_rolling_median(df: DataFrame, source: str, out: str, window: int) -> DataFrame:
+    tmp = f"{out}__vals"
+    df = df.withColumn(tmp, F.array_sort(F.collect_list(source).over(_frame(window))))
+    return (df.withColumn(out, F.when(F.size(tmp) >= MIN_FRAME_VALUES,
+                                      sorted_quantile(F.col(tmp), 0.5)))
+            .drop(tmp))
 
 
 def add_rolling_mad(df: DataFrame, field: str, min_spread: float, window: int = 15,
@@ -81,17 +92,17 @@ def add_rolling_mad(df: DataFrame, field: str, min_spread: float, window: int =
     """
     floor = max(float(min_spread or 0.0), 1e-6) / MAD_SCALE
     x = F.col(field)
-    med_c, r_c = f"{prefix}med", f"{prefix}_r"
-    df = df.withColumn(med_c, rolling_median(x, window))
+    med_c, r_c, mad_c = f"{prefix}med", f"{prefix}_r", f"{prefix}_mad"
+    df = _add_rolling_median(df, field, med_c, window)
     df = df.withColumn(r_c, F.abs(x - F.col(med_c)))
-    mad = rolling_median(F.col(r_c), window)
-    n_series = F.count(x).over(_device())
-    ok = (n_series >= MIN_SERIES_VALUES) & F.col(med_c).isNotNull() & mad.isNotNull()
-    d = F.greatest(mad, F.lit(floor))
-    df = df.withColumn(f"{prefix}_d", F.when(ok, d))
+    df = _add_rolling_median(df, r_c, mad_c, window)
+    df = df.withColumn(f"{prefix}_n", F.count(x).over(_device()))
+    ok = (F.col(f"{prefix}_n") >= MIN_SERIES_VALUES) & F.col(med_c).isNotNull() \
+        & F.col(mad_c).isNotNull()
+    df = df.withColumn(f"{prefix}_d", F.when(ok, F.greatest(F.col(mad_c), F.lit(floor))))
     return (df.withColumn(f"{prefix}lo", F.col(med_c) - z * MAD_SCALE * F.col(f"{prefix}_d"))
             .withColumn(f"{prefix}hi", F.col(med_c) + z * MAD_SCALE * F.col(f"{prefix}_d"))
-            .drop(r_c, f"{prefix}_d"))
+            .drop(r_c, mad_c, f"{prefix}_d", f"{prefix}_n"))
 
 
 METHODS = ("iqr", "zscore")
@@ -110,8 +121,7 @@ def add_bounds(df: DataFrame, rules: dict[str, dict], method: str = "iqr", windo
         m = float(rules[f].get("min_spread") or 0.0)
         x = F.col(f)
         if rolling and method == "iqr":
-            lo, hi = rolling_iqr_bounds(x, m, window)
-            df = df.withColumns({f"{f}_lo": lo, f"{f}_hi": hi})
+            df = add_rolling_iqr(df, f, m, window, prefix=f"{f}_")
         elif rolling:
             df = add_rolling_mad(df, f, m, window, prefix=f"{f}_").drop(f"{f}_med")
         elif method == "iqr":
@@ -170,8 +180,7 @@ def rolling_flags(series: DataFrame, rules: dict[str, dict], method: str = "iqr"
     for f in fields:
         m = float(rules[f].get("min_spread") or 0.0)
         if method == "iqr":
-            lo, hi = rolling_iqr_bounds(F.col(f), m, window)
-            df = df.withColumns({f"{f}_lo": lo, f"{f}_hi": hi})
+            df = add_rolling_iqr(df, f, m, window, prefix=f"{f}_")
         else:
             df = add_rolling_mad(df, f, m, window, prefix=f"{f}_")
     parts = []

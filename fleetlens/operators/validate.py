@@ -35,15 +35,15 @@ def _null_str() -> Column:
 
 def parse_payloads(telemetry: DataFrame) -> DataFrame:
     """Adds ``v`` (the parsed VARIANT), ``parse_error`` and ``n_keys``."""
-    v = jsonx.parse(F.col("payload"))
-    kind = jsonx.json_kind(F.col("v"))
-    clean = F.col("v").isNotNull() & jsonx.ends_cleanly(F.col("payload"), kind)
-    return (telemetry.withColumn("v", v)
-            .withColumn("parse_error",
-                        F.when(~clean, "invalid_json").when(kind != "object", "not_object"))
-            .withColumn("n_keys", F.when(F.col("parse_error").isNull(),
-                                         F.size(F.try_variant_get("v", "$", "map<string,variant>"))
-                                         .cast("long"))))
+    df = telemetry.withColumn("v", jsonx.parse(F.col("payload")))
+    df = df.withColumn("_kind", jsonx.top_kind(F.col("payload"), F.col("v")))
+    clean = F.col("v").isNotNull() & jsonx.ends_cleanly(F.col("payload"), F.col("_kind"))
+    df = df.withColumn("parse_error", F.when(~clean, "invalid_json")
+                       .when(F.col("_kind") != "object", "not_object"))
+    return (df.withColumn("n_keys", F.when(F.col("parse_error").isNull(),
+                                           F.size(F.try_variant_get("v", "$", "map<string,variant>"))
+                                           .cast("long")))
+            .drop("_kind"))
 
 
 def check_identity(parsed: DataFrame) -> DataFrame:
@@ -52,27 +52,32 @@ def check_identity(parsed: DataFrame) -> DataFrame:
     Expects the columns of :func:`parse_payloads` and ``topic_device``.
     """
     v = F.col("v")
-    did = jsonx.key(v, "device_id")
-    did_s = F.try_variant_get(did, "$", "string")
-    did_ok = (jsonx.json_kind(did) == "string") & F.coalesce(did_s.rlike(DEVICE_ID_PATTERN),
-                                                             F.lit(False))
+    df = parsed.withColumns({
+        "_did_k": jsonx.json_kind(jsonx.key(v, "device_id")),
+        "_did": F.try_variant_get(v, "$.device_id", "string"),
+        "_seq_k": jsonx.json_kind(jsonx.key(v, "seq")),
+        "_seq": F.try_variant_get(v, "$.seq", "long"),
+        "_up_k": jsonx.json_kind(jsonx.key(v, "uptime_s")),
+        "_up": F.try_variant_get(v, "$.uptime_s", "long"),
+    })
+    df = df.withColumns({
+        "_did_ok": (F.col("_did_k") == "string")
+        & F.coalesce(F.col("_did").rlike(DEVICE_ID_PATTERN), F.lit(False)),
+        "_seq_ok": (F.col("_seq_k") == "integer") & F.coalesce(F.col("_seq") >= 0, F.lit(False)),
+        "_up_ok": (F.col("_up_k") == "integer") & F.coalesce(F.col("_up") >= 0, F.lit(False)),
+    })
     td = F.col("topic_device")
-    mismatch = did_ok & td.isNotNull() & (td != "") & (td != did_s)
-    seq = jsonx.key(v, "seq")
-    seq_v = F.try_variant_get(seq, "$", "long")
-    seq_ok = (jsonx.json_kind(seq) == "integer") & F.coalesce(seq_v >= 0, F.lit(False))
-    up = jsonx.key(v, "uptime_s")
-    up_v = F.try_variant_get(up, "$", "long")
-    up_ok = (jsonx.json_kind(up) == "integer") & F.coalesce(up_v >= 0, F.lit(False))
-    return (parsed
-            .withColumn("id_errors", _arr(F.when(~did_ok, "bad_device_id")
-                                          .when(mismatch, "device_id_topic_mismatch"),
-                                          F.when(~seq_ok, "bad_seq")))
-            .withColumn("device_id", F.when(did_ok, did_s))
-            .withColumn("seq", F.when(seq_ok, seq_v))
-            .withColumn("uptime_s", F.when(up.isNull(), F.lit(0).cast("long"))
-                        .when(up_ok, up_v))
-            .withColumn("bad_uptime", up.isNotNull() & ~up_ok))
+    mismatch = F.col("_did_ok") & td.isNotNull() & (td != "") & (td != F.col("_did"))
+    return (df.withColumns({
+        "id_errors": _arr(F.when(~F.col("_did_ok"), "bad_device_id")
+                          .when(mismatch, "device_id_topic_mismatch"),
+                          F.when(~F.col("_seq_ok"), "bad_seq")),
+        "device_id": F.when(F.col("_did_ok"), F.col("_did")),
+        "seq": F.when(F.col("_seq_ok"), F.col("_seq")),
+        "uptime_s": F.when(F.col("_up_k").isNull(), F.lit(0).cast("long"))
+        .when(F.col("_up_ok"), F.col("_up")),
+        "bad_uptime": F.col("_up_k").isNotNull() & ~F.col("_up_ok")})
+        .drop("_did_k", "_did", "_seq_k", "_seq", "_up_k", "_up", "_did_ok", "_seq_ok", "_up_ok"))
 
 
 def resolve_event_time(checked: DataFrame, max_skew_ms: int = MAX_CLOCK_SKEW_MS) -> DataFrame:
@@ -82,16 +87,18 @@ def resolve_event_time(checked: DataFrame, max_skew_ms: int = MAX_CLOCK_SKEW_MS)
     (both ends included); otherwise the receive time is used and, for a positive device time,
     ``clock_skew_ms = recv_ms - ts`` is kept.
     """
-    t = jsonx.key(F.col("v"), "ts")
-    t_int = F.when(jsonx.json_kind(t) == "integer", F.try_variant_get(t, "$", "long"))
-    diff = F.try_subtract(F.col("recv_ms"), t_int)
-    device = F.coalesce(F.abs(diff) <= max_skew_ms, F.lit(False))
-    return (checked
-            .withColumn("replaced", ~device)
-            .withColumn("ts_ms", F.when(device, t_int).otherwise(F.col("recv_ms")))
-            .withColumn("ts", F.timestamp_millis("ts_ms"))
-            .withColumn("ts_source", F.when(device, "device").otherwise("gateway"))
-            .withColumn("clock_skew_ms", F.when(~device & (t_int > 0), diff)))
+    df = checked.withColumn("_t", F.when(jsonx.json_kind(jsonx.key(F.col("v"), "ts")) == "integer",
+                                         F.try_variant_get("v", "$.ts", "long")))
+    df = df.withColumn("_diff", F.try_subtract(F.col("recv_ms"), F.col("_t")))
+    df = df.withColumn("_dev", F.coalesce(F.abs("_diff") <= max_skew_ms, F.lit(False)))
+    dev = F.col("_dev")
+    return (df.withColumns({
+        "replaced": ~dev,
+        "ts_ms": F.when(dev, F.col("_t")).otherwise(F.col("recv_ms")),
+        "ts_source": F.when(dev, "device").otherwise("gateway"),
+        "clock_skew_ms": F.when(~dev & (F.col("_t") > 0), F.col("_diff"))})
+        .withColumn("ts", F.timestamp_millis("ts_ms"))
+        .drop("_t", "_diff", "_dev"))
 
 
 def check_fields(timed: DataFrame, rules: dict[str, dict]) -> DataFrame:
@@ -99,27 +106,33 @@ def check_fields(timed: DataFrame, rules: dict[str, dict]) -> DataFrame:
 
     ``rules`` maps a field name to its catalogue row (``lo``, ``hi``).
     """
-    out = timed
-    warns = []
+    kinds = {f"_k_{f}": jsonx.json_kind(jsonx.key(F.col("v"), f)) for f in catalog.CHECKED_FIELDS}
+    nums = {f"_x_{f}": F.try_variant_get("v", f"$.{f}", "double") for f in catalog.CHECKED_FIELDS}
+    df = timed.withColumns({**kinds, **nums})
+    flags = {}
     for f in catalog.CHECKED_FIELDS:
-        k = jsonx.key(F.col("v"), f)
-        kind = jsonx.json_kind(k)
-        num = F.try_variant_get(k, "$", "double")
+        num = F.col(f"_x_{f}")
         finite = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != float("inf"))
-        is_num = kind.isin("integer", "number") & finite
         lo, hi = float(rules[f]["lo"]), float(rules[f]["hi"])
-        in_range = (num >= lo) & (num <= hi)
-        out = (out.withColumn(f, F.when(is_num & in_range, num))
-               .withColumn(f"_w_{f}",
-                           F.when(kind.isin("string", "array", "object"), F.lit(f"{f}:wrong_type"))
-                           .when(is_num & ~in_range,
-                                 F.concat(F.lit(f"{f}:out_of_range("), jsonx.py_float_repr(num),
-                                          F.lit(")")))))
-        warns.append(F.col(f"_w_{f}"))
+        flags[f"_num_{f}"] = F.col(f"_k_{f}").isin("integer", "number") & finite
+        flags[f"_in_{f}"] = (num >= lo) & (num <= hi)
+    df = df.withColumns(flags)
+    out, warns = {}, []
+    for f in catalog.CHECKED_FIELDS:
+        is_num, inside, num = F.col(f"_num_{f}"), F.col(f"_in_{f}"), F.col(f"_x_{f}")
+        out[f] = F.when(is_num & inside, num)
+        out[f"_w_{f}"] = (F.when(F.col(f"_k_{f}").isin("string", "array", "object"),
+                                 F.lit(f"{f}:wrong_type"))
+                          .when(is_num & ~inside,
+                                F.concat(F.lit(f"{f}:out_of_range("), jsonx.py_float_repr(num),
+                                         F.lit(")"))))
+    df = df.withColumns(out)
     n_valid = sum(F.col(f).isNotNull().cast("int") for f in catalog.SENSOR_FIELDS)
-    return (out.withColumn("field_warnings", _arr(*warns))
+    tmp = [c for f in catalog.CHECKED_FIELDS for c in (f"_k_{f}", f"_x_{f}", f"_num_{f}",
+                                                       f"_in_{f}", f"_w_{f}")]
+    return (df.withColumn("field_warnings", _arr(*[F.col(f"_w_{f}") for f in catalog.CHECKED_FIELDS]))
             .withColumn("n_valid", n_valid.cast("int"))
-            .drop(*[f"_w_{f}" for f in catalog.CHECKED_FIELDS]))
+            .drop(*tmp))
 
 
 def validate_messages(telemetry: DataFrame, rules: dict[str, dict]) -> DataFrame:
