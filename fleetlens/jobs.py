@@ -504,3 +504,127 @@ def envelopes_to_processed(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the broker messages and preprocess the readings it stores, in one plan."""
     raw = ingest.raw_points(_frames(spark, root).classified)
     return prep.preprocess(raw, _rules(spark, root))
+
+
+# ---------------------------------------------------------------- sinks and table maintenance
+
+from fleetlens.sources import csv_series, maintenance  # noqa: E402
+
+RAW_KEYS = ["device_id", "device_group", "ts_source", "ts"]
+RAW_VALUES = ["seq", "uptime_s", *catalog.CHECKED_FIELDS, "net_latency_ms", "proc_latency_ms"]
+
+
+def _store_copy(spark: SparkSession, root: str, names: list[str], purpose: str) -> str:
+    work = session.new_work_dir(spark, purpose)
+    data = {n: (_raw(spark, root) if n == "sensor_raw" else _table(spark, root, n)) for n in names}
+    return maintenance.create_store(spark, work, data)
+
+
+def upsert_points(spark: SparkSession, root: str) -> DataFrame:
+    """Write readings into an empty store; same series and time merge field by field."""
+    work = session.new_work_dir(spark, "upsert")
+    raw = _raw(spark, root)
+    maintenance.create_store(spark, work, {"sensor_raw": raw.limit(0)})
+    maintenance.upsert(spark, work, "sensor_raw", raw, RAW_KEYS, RAW_VALUES, order="arrival")
+    return maintenance.read(spark, work, "sensor_raw").select(*catalog.SENSOR_RAW_COLUMNS)
+
+
+def processed_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Merge this run's processed buckets into the stored table under rule 30s and method iqr."""
+    work = _store_copy(spark, root, ["sensor_processed"], "processed-sink")
+    new = prep.preprocess(_raw(spark, root), _rules(spark, root)).select(
+        "device_id", F.lit("30s").alias("rule"), F.lit("iqr").alias("outlier_method"),
+        F.date_trunc("second", "ts").alias("ts"), *catalog.PROCESSED_VALUE_COLUMNS)
+    maintenance.upsert(spark, work, "sensor_processed", new, catalog.PROCESSED_KEYS,
+                       catalog.PROCESSED_VALUE_COLUMNS)
+    return maintenance.read(spark, work, "sensor_processed").select(*catalog.PROCESSED_COLUMNS)
+
+
+def expire_retention(spark: SparkSession, root: str, as_of="2026-11-10T12:00:00") -> DataFrame:
+    """Remove rows older than each measurement's retention; returns sensor_raw afterwards."""
+    work = _store_copy(spark, root, catalog.MEASUREMENTS, "retention")
+    days = tables.retention_days(spark, _table(spark, root, "bucket_retention"))
+    now = timeutil.instant(as_of)
+    for name in catalog.MEASUREMENTS:
+        maintenance.expire(spark, work, name, now - dt.timedelta(days=days[name]))
+    return maintenance.read(spark, work, "sensor_raw").select(*catalog.SENSOR_RAW_COLUMNS)
+
+
+def delete_range(spark: SparkSession, root: str, start="2026-11-02T06:00:00",
+                 stop="2026-11-02T18:00:00", device: str | None = None) -> DataFrame:
+    """Delete every point in [start, stop] of all measurements; returns sensor_raw afterwards."""
+    work = _store_copy(spark, root, catalog.MEASUREMENTS, "delete-range")
+    schema = maintenance._schema(spark, work, "sensor_raw")
+    s, e = timeutil.instant(start), timeutil.instant(stop)
+    for name in catalog.MEASUREMENTS:
+        maintenance.delete_range(spark, work, name, s, e, device)
+    return maintenance.read(spark, work, "sensor_raw", schema).select(*catalog.SENSOR_RAW_COLUMNS)
+
+
+SINK_INTEGER_FIELDS = ["seq", "uptime_s"]
+SINK_DOUBLE_FIELDS = [*catalog.CHECKED_FIELDS, "net_latency_ms", "proc_latency_ms"]
+
+
+def point_log_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Append readings to a point-log folder as JSON lines and read them back."""
+    path = session.new_work_dir(spark, "point-log")
+    point_log.write_lines(point_log.point_lines(_raw(spark, root)), path)
+    back = point_log.scan_lines(spark.read.text(path).withColumnRenamed("value", "line"),
+                                integer_fields=SINK_INTEGER_FIELDS, double_fields=SINK_DOUBLE_FIELDS,
+                                tags=["device_id", "device_group", "ts_source"], keep=())
+    return back.select("bucket", "measurement", "ts", "device_id", "device_group", "ts_source",
+                       *SINK_INTEGER_FIELDS, *SINK_DOUBLE_FIELDS)
+
+
+def export_results(spark: SparkSession, root: str) -> DataFrame:
+    """Per-device CSV files of raw and processed rows, the run report as JSON and the latency
+    summary as CSV; returns one row per written output with its row count."""
+    out = session.new_work_dir(spark, "export")
+    raw, rules = _raw(spark, root), _rules(spark, root)
+    p = prep.Params()
+    m = prep.masked(raw, rules, p).checkpoint()
+    filled = prep.filled_buckets(m, p).checkpoint()
+    processed = prep.finish(filled, p).select(*prep.OUTPUT_COLUMNS)
+    (raw.repartition("device_id").sortWithinPartitions("ts", "arrival").write.mode("overwrite")
+     .partitionBy("device_id").option("header", "true").csv(f"{out}/raw"))
+    (processed.repartition("device_id").sortWithinPartitions("ts").write.mode("overwrite")
+     .partitionBy("device_id").option("header", "true").csv(f"{out}/processed"))
+    prep.report(raw, rules, p, m, filled).write.mode("overwrite").json(f"{out}/report")
+    summary = latency.summary(_table(spark, root, "pipeline_metrics"), per_device=False)
+    (summary.select("component", *[F.bround(c, 2).alias(c) if c != "n" else F.col(c)
+                                   for c in latency.STAT_COLUMNS])
+     .coalesce(1).write.mode("overwrite").option("header", "true").csv(f"{out}/latency_summary"))
+    parts = []
+    for kind, fmt in [("raw", "csv"), ("processed", "csv"), ("report", "json"),
+                      ("latency_summary", "csv")]:
+        reader = spark.read.option("header", "true") if fmt == "csv" else spark.read
+        df = getattr(reader, fmt)(f"{out}/{kind}")
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(kind).alias("output"), F.lit(f"{out}/{kind}").alias("path"),
+                             "rows"))
+    result = parts[0]
+    for x in parts[1:]:
+        result = result.unionByName(x)
+    return result
+
+
+def latency_report(spark: SparkSession, root: str, device: str | None = None) -> DataFrame:
+    """Latency statistics per component over all stored metrics (optionally one device), with the
+    e2e histogram, the packet-loss line and event counts written beside the summary CSV."""
+    out = session.new_work_dir(spark, "latency-report")
+    metrics = _table(spark, root, "pipeline_metrics")
+    raw, events, rejected = _raw(spark, root), _table(spark, root, "quality_event"), \
+        _table(spark, root, "rejected")
+    if device is not None:
+        metrics, raw, events, rejected = [d.where(F.col("device_id") == device)
+                                          for d in (metrics, raw, events, rejected)]
+    summary = latency.summary(metrics, per_device=False).checkpoint()
+    (summary.select("component", *[F.bround(c, 2).alias(c) if c != "n" else F.col(c)
+                                   for c in latency.STAT_COLUMNS])
+     .coalesce(1).write.mode("overwrite").option("header", "true").csv(f"{out}/summary"))
+    latency.histogram(spark, metrics).write.mode("overwrite").json(f"{out}/e2e_histogram")
+    (delivery.delivery_kpis(raw, events, rejected).select("stored", "lost", "loss_pct")
+     .write.mode("overwrite").json(f"{out}/loss"))
+    (delivery.quality_by_kind(delivery.event_feed(events, rejected, ordered=False))
+     .write.mode("overwrite").json(f"{out}/event_counts"))
+    return summary
