@@ -32,8 +32,12 @@ class IngestFrames:
 
 
 def build(envelopes: DataFrame, rules: dict[str, dict], org: str = "halden",
-          group: str = "g07") -> IngestFrames:
-    """The ingest plan's frames, lazily; nothing runs until an output is written or collected."""
+          group: str = "g07", fold=None) -> IngestFrames:
+    """The ingest plan's frames, lazily; nothing runs until an output is written or collected.
+
+    ``fold`` classifies accepted telemetry given the kept pongs; the default is the batch fold
+    (:func:`fleetlens.operators.sequence.sequence_fold`); streams pass their stateful variant.
+    """
     if "proc_ms" not in envelopes.columns:
         envelopes = envelopes.withColumn("proc_ms", F.lit(None).cast("double"))
     if "write_ms" not in envelopes.columns:
@@ -50,7 +54,7 @@ def build(envelopes: DataFrame, rules: dict[str, dict], org: str = "halden",
                         F.when(F.size(other_warn) > 0, F.array_join(other_warn, ";"))
                         .alias("detail")))
     pongs = routing.rtt_samples(routed)
-    classified = sequence.sequence_fold(accepted, pongs)
+    classified = (fold or sequence.sequence_fold)(accepted, pongs)
     refused = (validated.where(~F.col("ok"))
                .select("arrival", "topic", "recv_ms",
                        F.array_join("errors", ",").alias("reason"), "payload",
