@@ -26,7 +26,7 @@ def _rules(spark: SparkSession, root: str) -> dict[str, dict]:
 
 
 def _envelopes(spark: SparkSession, root: str) -> DataFrame:
-    return tables.read_table(spark, root, "envelopes")
+    return tables.spread(tables.read_table(spark, root, "envelopes"))
 
 
 def _routed(spark: SparkSession, root: str) -> DataFrame:

@@ -43,3 +43,16 @@ def sensor_raw(spark: SparkSession, root: str) -> DataFrame:
     """Stored raw readings with the declared column order and types."""
     df = read_table(spark, root, "sensor_raw")
     return df.select([F.col(f.name).cast(f.dataType) for f in catalog.SENSOR_RAW_SCHEMA.fields])
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing and validating JSON costs CPU per row. A table stored as a few large row groups scans
+    into only a few tasks, leaving most cores idle; a round-robin repartition to the default
+    parallelism spreads it. A large table already scans into many partitions and is left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
