@@ -35,7 +35,10 @@ def _null_str() -> Column:
 
 def parse_payloads(telemetry: DataFrame) -> DataFrame:
     """Adds ``v`` (the parsed VARIANT), ``parse_error`` and ``n_keys``."""
-    df = telemetry.withColumn("v", jsonx.parse(F.col("payload")))
+    # The VARIANT comes out of a one-element generator rather than a projection: filters on the
+    # validation result (``ok``) are then not pushed below it with the parse (and every rule that
+    # reads it) inlined many times into the condition; each payload is parsed once.
+    df = telemetry.select("*", F.explode(F.array(jsonx.parse(F.col("payload")))).alias("v"))
     df = df.withColumn("_kind", jsonx.top_kind(F.col("payload"), F.col("v")))
     clean = F.col("v").isNotNull() & jsonx.ends_cleanly(F.col("payload"), F.col("_kind"))
     df = df.withColumn("parse_error", F.when(~clean, "invalid_json")
