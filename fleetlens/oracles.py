@@ -73,6 +73,51 @@ FROM c WHERE v IS NOT NULL
 GROUP BY GROUPING SETS ((device_id, component), (component))
 """
 
+# Each device's latest reading at or before 2026-11-04 00:00 UTC, its age and liveness.
+DEVICE_STATUS_SQL = """
+WITH last AS (
+  SELECT device_id, arg_max(struct_pack(ts := ts, seq := seq, rssi := rssi), (ts, arrival)) AS r
+  FROM sensor_raw WHERE ts <= TIMESTAMPTZ '2026-11-04 00:00:00+00' GROUP BY device_id)
+SELECT device_id, r.ts AS ts,
+       (epoch_us(TIMESTAMPTZ '2026-11-04 00:00:00+00') - epoch_us(r.ts)) / 1e6 AS age_s,
+       r.seq AS seq, r.rssi AS rssi,
+       (epoch_us(TIMESTAMPTZ '2026-11-04 00:00:00+00') - epoch_us(r.ts)) / 1e6 < 30 AS online
+FROM last
+"""
+
+# Latest non-NULL value per device and sensor and its change from the one before (0 if none);
+# rows with the same (ts, arrival) count once.
+LATEST_VALUES_SQL = """
+WITH long AS (
+  SELECT DISTINCT device_id, ts, arrival, field, value FROM (
+    SELECT device_id, ts, arrival, 'temperature' AS field, temperature AS value FROM sensor_raw
+    UNION ALL SELECT device_id, ts, arrival, 'humidity', humidity FROM sensor_raw
+    UNION ALL SELECT device_id, ts, arrival, 'distance_cm', distance_cm FROM sensor_raw
+    UNION ALL SELECT device_id, ts, arrival, 'light_lux', light_lux FROM sensor_raw)
+  WHERE value IS NOT NULL),
+ranked AS (
+  SELECT *, dense_rank() OVER (PARTITION BY device_id, field ORDER BY ts DESC, arrival DESC) AS k
+  FROM long)
+SELECT a.device_id, a.field, a.ts, a.value, coalesce(a.value - b.value, 0.0) AS change
+FROM (SELECT * FROM ranked WHERE k = 1) a
+LEFT JOIN (SELECT device_id, field, any_value(value) AS value FROM ranked WHERE k = 2
+           GROUP BY device_id, field) b USING (device_id, field)
+"""
+
+# Each device's latest recorded clock skew in seconds; the largest value among equal times.
+LATEST_CLOCK_SKEW_SQL = """
+SELECT device_id, max(ts) AS ts,
+       arg_max(clock_skew_ms, (ts, clock_skew_ms)) / 1000.0 AS clock_skew_s
+FROM pipeline_metrics WHERE clock_skew_ms IS NOT NULL GROUP BY device_id
+"""
+
+# Devices with a reading in the day before 2026-11-04 00:00 UTC.
+LIST_DEVICES_SQL = """
+SELECT DISTINCT device_id FROM sensor_raw
+WHERE ts >= TIMESTAMPTZ '2026-11-03 00:00:00+00' AND ts < TIMESTAMPTZ '2026-11-04 00:00:00+00'
+ORDER BY device_id
+"""
+
 ORACLE_SQL = {
     "delivery_kpis": DELIVERY_KPIS_SQL,
     "processed_summary": PROCESSED_SUMMARY_SQL,
@@ -81,4 +126,8 @@ ORACLE_SQL = {
     "ingest_rate": INGEST_RATE_SQL,
     "pivot_fields": PIVOT_FIELDS_SQL,
     "latency_summary": LATENCY_SUMMARY_SQL,
+    "device_status": DEVICE_STATUS_SQL,
+    "latest_values": LATEST_VALUES_SQL,
+    "latest_clock_skew": LATEST_CLOCK_SKEW_SQL,
+    "list_devices": LIST_DEVICES_SQL,
 }
