@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import catalog, session
-from fleetlens.operators import routing, sequence, validate
+from fleetlens.functions import timeutil
+from fleetlens.operators import (asof, cleaning, delivery, features, gaps, latency, monitor,
+                                 outliers, routing, sequence, validate)
+from fleetlens.operators import resample as resampling
+from fleetlens.operators import resample as _resample_ops
 from fleetlens.plans import ingest
-from fleetlens.sources import store, tables
+from fleetlens.plans import preprocess as prep
+from fleetlens.sources import csv_series, maintenance, point_log, store, tables
 
 UTC = dt.timezone.utc
 
@@ -158,9 +163,6 @@ def ingest_run(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- preprocess steps
 
-from fleetlens.operators import cleaning, features, gaps, outliers  # noqa: E402
-from fleetlens.operators import resample as resampling  # noqa: E402
-from fleetlens.plans import preprocess as prep  # noqa: E402
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -315,8 +317,6 @@ def preprocess_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- monitoring
 
-from fleetlens.functions import timeutil  # noqa: E402
-from fleetlens.operators import asof, delivery, latency, monitor  # noqa: E402
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -455,8 +455,6 @@ def storage_stats(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scans
 
-from fleetlens.operators import resample as _resample_ops  # noqa: E402
-from fleetlens.sources import point_log  # noqa: E402
 
 KNOWN_POINT_FIELDS = ["temperature", "humidity", "distance_cm", "light_lux", "seq"]
 
@@ -508,7 +506,6 @@ def envelopes_to_processed(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sinks and table maintenance
 
-from fleetlens.sources import csv_series, maintenance  # noqa: E402
 
 RAW_KEYS = ["device_id", "device_group", "ts_source", "ts"]
 RAW_VALUES = ["seq", "uptime_s", *catalog.CHECKED_FIELDS, "net_latency_ms", "proc_latency_ms"]
