@@ -184,7 +184,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model, text_at: int, names: list
                                          names=names)
 
 
-def predict(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
+def predict(docs: DataFrame, model: LanguageModel, keep: list[str | F.Column]) -> DataFrame:
     """The columns ``keep`` of ``docs`` with ``lang_pred``, ``score`` and ``accepted`` for ``text``.
 
     A text that is null or has no letter is ``und`` with score 0 and isn't accepted. The model, of a

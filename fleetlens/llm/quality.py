@@ -164,7 +164,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model, text_at: int, names: list
         yield pa.RecordBatch.from_arrays([*(c for i, c in enumerate(batch.columns) if i != text_at), new], names=names)
 
 
-def predict(docs: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:
+def predict(docs: DataFrame, model: QualityModel, keep: list[str | F.Column]) -> DataFrame:
     """The columns ``keep`` of ``docs`` with ``score``, the probability that ``text`` is good.
 
     Null and empty texts get the score of a text without features. The model, of fixed size, is sent

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import session
-from fleetlens.llm import language, packing, quality, token_files
+from fleetlens.llm import (decontamination, language, license_scan, line_dedup, packing, quality, resharding,
+                           shingle_join, token_files, vector_dedup)
 from fleetlens.sources.tables import read_table
 
 
@@ -57,3 +58,37 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality.train(quality_labels(docs, read_table(spark, root, "labels")))
     scored = quality.predict(docs.withColumn("held_out", held_out(3, 1)), model, ["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return license_scan.scan(read_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
+def grown_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The corpus moved from 32 shards, dealt by text, to 40 of nearly equal bytes."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    moved = resharding.reshard(docs, F.pmod(F.xxhash64("text"), F.lit(32)), 32, 40, session.new_work_dir(spark, "shards"))
+    return moved.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+                        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and components of all embeddings with a cosine of at least 0.98 within their label."""
+    return vector_dedup.link_vectors(read_table(spark, root, "embeddings"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and the place."""
+    return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 90 of 100 three-word shingles."""
+    return shingle_join.join_similar(read_table(spark, root, "documents"), shingle=3, percent=90)
+
+
+def unrepeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that earlier ones repeat."""
+    return line_dedup.drop_repeated_lines(read_table(spark, root, "documents"))
