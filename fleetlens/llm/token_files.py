@@ -177,5 +177,6 @@ def _document_batch(rows: list[tuple]) -> pa.RecordBatch:
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every document in the files: ``doc_id``, ``start`` (ids before it), ``n_tokens`` and ``ids``
     (little-endian unsigned 32-bit integers)."""
-    files = read_file_table(spark, folder).repartition(F.col("part"))
+    files = read_file_table(spark, folder)
+    files = files.repartitionByRange(max(1, files.count()), "part")  # a task for each file
     return files.mapInArrow(partial(_read_parts, folder=folder), DOCUMENT_SCHEMA)
