@@ -1,13 +1,18 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
-Two similar sets share their first elements in any fixed order of all shingles (here by hash): if they
-must have ``c`` elements in common, the first common one lies within the first ``n - c + 1`` of a set
-of ``n``, and the first two within one more. So a document is indexed by its prefix. A rare shingle is
-a key by itself; a shingle that many documents have is a key only together with each later one of the
-extended prefix, which tells documents apart that merely share a common line.
+A set of ``n`` shingles that must have ``c`` in common with a similar one holds at most ``n - c`` that
+the other lacks. So of its shingles in any fixed order, the first common one is among the first
+``n - c + 1``, and the first two are within one more. That also holds for a sample of all shingles,
+taken here by their hash. A document is indexed by this prefix of its sample, rarest shingles first. A
+rare shingle is a key by itself; a shingle that many documents have is a key only together with each
+later one of the extended prefix, which tells documents apart that merely share a common line.
 
-Before that, documents are left out that can't have a partner: a shingle that only one set holds is
-missing from every other, and a set may miss fewer elements than its prefix is long.
+The sample of a short document would be too small, so short documents are compared by all their
+shingles; those near the border take part in both comparisons. Should a longer one have too small a
+sample by chance, it meets others by the prefix in hash order.
+
+Before that, documents are left out that can't have a partner: those with more than ``n - c`` shingles
+that no other document has.
 
 Documents that meet under a key are joined to the first of them, which gives as many links as there
 are keys, not pairs. The groups these links form are cut into blocks by size and number, and each pair
@@ -30,8 +35,9 @@ from fleetlens.llm.components import connected_components
 from fleetlens.llm.shared import written
 
 FREQUENT = 32  # documents that share a shingle
-_MOST_COMBINED = 64  # a longer extended prefix is indexed by single shingles
+_MOST_COMBINED = 64  # a shingle of a document with a longer prefix is a key by itself
 _BLOCK_SHINGLES = 400_000
+_SHORT = 128  # shingles of a document that is compared by all of them
 
 
 def least_common(n, percent: int):
@@ -48,7 +54,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Ite
         for found in words.shingle_sets(batch.column(1), size):
             n = len(found)
             below = int(np.searchsorted(found, bound))
-            take = min(n, max(below, n - least_common(n, percent) + 2))
+            take = n if n <= _SHORT else min(n, max(below, n - least_common(n, percent) + 2))
             counts.append(n)
             keys.append(int(found.sum(dtype=np.uint64).view(np.int64)) if n else 0)
             others.append(int(np.bitwise_xor.reduce(words.mix(found)).view(np.int64)) if n else 0)
@@ -97,17 +103,32 @@ def _verify(table: pa.Table, percent: int) -> pa.Table:
 
 def _index_keys(kept: DataFrame, percent: int) -> DataFrame:
     """``doc_id`` and each key (``first``, ``second``) under which it is indexed."""
-    n = F.col("n_shingles")
-    prefix = (n - F.ceil(n * percent / 100) + 1).cast("int")
-    firsts = kept.select("doc_id", F.posexplode(F.slice("low", F.lit(1), prefix)).alias("at", "first"),
-                         F.when(prefix < _MOST_COMBINED, F.slice("low", F.lit(1), prefix + 1)).alias("extended"))
+    may_miss = (F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)).cast("int")
+    kept = kept.withColumn("may_miss", may_miss)
+    view = ["doc_id", "whole"]
+    sampled = kept.where("whole OR sampled > may_miss + 1").select(
+        *view, "may_miss", F.explode(F.slice("low", F.lit(1), F.col("sampled").cast("int"))).alias("first"))
     # Whether a shingle is combined depends on the shingle alone, so all its documents agree.
-    common = (firsts.groupBy("first").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("extended").isNull()).alias("long"))
-              .where("n > 1").select("first", ((F.col("n") > FREQUENT) & ~F.col("long")).alias("combined")))
-    shared = firsts.join(common, "first")
-    single = shared.where("NOT combined").select("doc_id", "first", F.lit(0).cast("long").alias("second"))
+    counts = (sampled.groupBy("first").agg(F.count(F.lit(1)).alias("n"), F.max("may_miss").alias("longest"))
+              .where("n > 1").select("first", "n", ((F.col("n") > FREQUENT) & (F.col("longest") < _MOST_COMBINED)).alias("combined")))
+    # Shingles that one document has come first, and need no key; so only their number matters.
+    shared = F.sort_array(F.collect_list(F.struct("n", "first", "combined")))
+    prefixes = (sampled.join(counts, "first").groupBy(*view).agg(shared.alias("shared"))
+                .join(kept.select(*view, "may_miss", "sampled"), view)
+                .withColumn("taken", F.col("may_miss") + 1 - (F.col("sampled").cast("int") - F.size("shared")))
+                .where("taken > 0").withColumn("extended", F.slice("shared", F.lit(1), F.col("taken") + 1)))
+    firsts = prefixes.select("doc_id", "extended", F.posexplode(F.slice("extended", F.lit(1), F.col("taken"))).alias("at", "key"))
+    single = firsts.where("NOT key.combined").select("doc_id", "key.first", F.lit(0).cast("long").alias("second"))
     later = F.explode(F.expr("slice(extended, at + 2, size(extended))"))
-    return single.union(shared.where("combined").select("doc_id", "first", later.alias("second")))
+    combined = (firsts.where("key.combined").select("doc_id", "key.first", later.alias("later"))
+                .select("doc_id", "first", F.col("later.first").alias("second")))
+    by_hash = F.explode(F.slice("low", F.lit(1), F.col("may_miss") + 1)).alias("first")
+    kept = kept.where("NOT whole")
+    small = kept.where("sampled <= may_miss + 1")
+    wanted = small.select(by_hash).distinct()
+    longest = small.agg(F.max("n_shingles")).first()[0] or 0
+    near = kept.where(F.col("n_shingles") * percent <= 100 * longest).select("doc_id", by_hash).join(wanted, "first")
+    return single.union(combined).union(near.select("doc_id", "first", F.lit(-1).cast("long")))
 
 
 def join_similar(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -132,12 +153,18 @@ def join_similar(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFr
     same = written(known.select("doc_id", *whole).join(classes, whole).select("doc_id", "first_id").distinct(), "classes")
     first = known.join(same.where("doc_id = first_id").select("doc_id"), "doc_id", "left_semi")
     first = first.dropDuplicates(["doc_id", *whole])
-    sampled = first.select("doc_id", F.explode(F.slice("low", F.lit(1), F.col("sampled").cast("int"))).alias("hash"))
-    alone = (sampled.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-             .groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone")))
+    views = first.withColumn("whole", F.explode(F.array(F.lit(True), F.lit(False)))).where(
+        F.when(F.col("whole"), F.col("n_shingles") <= _SHORT).otherwise(F.col("n_shingles") * 100 >= _SHORT * percent))
+    # Hashed again, the shingles of the comparison by all of them stay apart from those of samples.
+    views = views.select("doc_id", "whole", "n_shingles", F.when(F.col("whole"), F.col("n_shingles")).otherwise(F.col("sampled"))
+                         .alias("sampled"), F.when(F.col("whole"), F.transform("low", lambda x: F.xxhash64(x)))
+                         .otherwise(F.col("low")).alias("low"))
+    sampled = views.select("doc_id", "whole", F.explode(F.slice("low", F.lit(1), F.col("sampled").cast("int"))).alias("hash"))
+    view = ["doc_id", "whole"]
+    alone = (sampled.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*view)).alias("view")).where("n = 1")
+             .groupBy("view.doc_id", "view.whole").agg(F.count(F.lit(1)).alias("alone")))
     may_miss = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
-    kept = written(first.join(alone, "doc_id", "left").where(F.coalesce("alone", F.lit(0)) <= may_miss)
-                   .select("doc_id", "n_shingles", "low"), "candidates")
+    kept = written(views.join(alone, view, "left").where(F.coalesce("alone", F.lit(0)) <= may_miss).drop("alone"), "candidates")
     keys = written(_index_keys(kept, percent), "keys")
     leaders = keys.groupBy("first", "second").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     met = (keys.join(leaders.where("leader < last"), ["first", "second"]).where("doc_id <> leader")
@@ -157,7 +184,7 @@ def _verified(docs: DataFrame, members: DataFrame, kept: DataFrame, shingle: int
     sets = texts.mapInArrow(partial(_sets, size=shingle), "doc_id long, cluster long, shingles binary")
     # Similar sets have similar sizes: each size class is compared with itself and the next.
     step = 1.001 * float(np.log(100 / percent))  # a little more, so rounding never parts two sets
-    placed = members.join(kept.select("doc_id", "n_shingles"), "doc_id").withColumn(
+    placed = members.join(kept.select("doc_id", "n_shingles").distinct(), "doc_id").withColumn(
         "size_class", F.floor(F.log("n_shingles") / step).cast("int"))
     cells = placed.withColumn("size_class", F.explode(F.array("size_class", F.col("size_class") - 1)))
     blocks = cells.groupBy("cluster", "size_class").agg(
