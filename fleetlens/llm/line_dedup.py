@@ -7,7 +7,8 @@ while a line that lacks a word of another equals one of the other's hashes. The
 hash is the only one compared, so a much repeated pattern costs as many rows as it has lines.
 
 A change of one word leaves one half of a line as it was. Only lines that share a half with another
-line emit their neighbourhood, which spares nearly all of the corpus.
+line of fitting length emit their neighbourhood, and only for words of the other half, which spares
+nearly all of the corpus.
 """
 
 from __future__ import annotations
@@ -38,28 +39,45 @@ def _within_one_edit(a: str, b: str) -> F.Column:
 
 def _changed_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Ids of distinct lines that differ by one word from an earlier one."""
-    halves = distinct.where(F.size("halves") > 0).select(*_ID, F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high")
-    found = halves.join(shared.select("half"), "half").select(*_ID).distinct().join(distinct.drop("halves"), _ID)
-    places = found.select(*_ID, "first", F.col("first.doc_id").alias("doc_id"), F.col("first.text_key").alias("text_key"))
+    halves = distinct.where(F.size("halves") > 0).select(*_ID, "size", F.inline("halves"))
+    # ``length`` is that of the longer line of a pair; lines of that length may have one word changed.
+    full = F.when(F.col("size") == F.col("length"), F.col("line"))
+    shared = (halves.groupBy("half", "length", "last").agg(
+        F.min("line").alias("low"), F.max("line").alias("high"), F.coalesce(F.min(full) < F.max(full), F.lit(False)).alias("equal"),
+        (F.min("size") < F.col("length")).alias("shorter"), F.max("size").alias("longest"))
+        .where("low < high AND longest = length AND (equal OR shorter)"))
+    is_full = F.col("size") == F.col("length")
+    flags = {"changed_late": is_full & F.col("equal") & ~F.col("last"), "changed_early": is_full & F.col("equal") & F.col("last"),
+             "longer_late": is_full & F.col("shorter") & ~F.col("last"), "longer_early": is_full & F.col("shorter") & F.col("last"),
+             "whole": ~is_full}
+    found = (halves.join(shared, ["half", "length", "last"]).groupBy(*_ID).agg(*[F.max(x).alias(n) for n, x in flags.items()])
+             .join(distinct.select(*_ID, "first"), _ID))
+    places = found.select("*", F.col("first.doc_id").alias("doc_id"), F.col("first.text_key").alias("text_key"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     same_text = F.col("p.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("p.text_key") == F.col("t.text_key"))
     line = F.element_at(F.split("text", "\n"), F.col("first.at") + 1)
     lines = written(places.alias("p").join(texts.alias("t"), same_text)
-                    .select(*_ID, "first", F.split(F.trim(line), " +").alias("words")).dropDuplicates(_ID), "near-lines")
-    hashed = lines.select("line", "first", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    dropped = hashed.withColumn("variants", F.transform(F.sequence(F.lit(0), F.size("hashes") - 1),
-                                                        lambda i: F.xxhash64(_without("hashes", i))))
+                    .select(*_ID, "first", *flags, F.split(F.trim(line), " +").alias("words")).dropDuplicates(_ID), "near-lines")
+    n = F.size("hashes")
+    middle = F.floor(n / 2).cast("int")
+    early, late = F.sequence(F.lit(0), middle - 1), F.sequence(middle, n - 1)
+    none = F.expr("array()").cast("array<int>")
+    chosen = lambda kind: F.concat(F.when(F.col(f"{kind}_early"), early).otherwise(none),
+                                   F.when(F.col(f"{kind}_late"), late).otherwise(none))
     entry = lambda place, value, whole: F.struct(place.alias("place"), value.alias("value"), F.lit(whole).alias("whole"))
-    none = F.lit(-1)
-    keys = dropped.select("line", "first", F.inline(F.concat(
-        F.transform("variants", lambda v, i: entry(i, v, False)), F.transform("variants", lambda v: entry(none, v, False)),
-        F.array(entry(none, F.xxhash64("hashes"), True)))))
+    no_place = F.lit(-1)
+    entries = F.concat(
+        F.transform(chosen("changed"), lambda i: entry(i, F.xxhash64(_without("hashes", i)), False)),
+        F.transform(chosen("longer"), lambda i: entry(no_place, F.xxhash64(_without("hashes", i)), False)),
+        F.filter(F.array(entry(no_place, F.xxhash64("hashes"), True)), lambda x: F.col("whole")))
+    hashed = lines.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    keys = written(hashed.select("line", "first", entries.alias("entries")).select("line", "first", F.inline("entries")),
+                   "neighbourhoods")
     me = F.struct("first", "line")
     earliest = (keys.groupBy("place", "value")
                 .agg(F.min(F.when(F.col("place") >= 0, me)).alias("changed"), F.min(F.when(F.col("whole"), me)).alias("shorter"),
                      F.min(F.when((F.col("place") < 0) & ~F.col("whole"), me)).alias("longer"), F.count(F.lit(1)).alias("n"))
-                .where("n > 1 AND (place >= 0 OR shorter IS NOT NULL)"))
+                .where("n > 1 AND (place >= 0 OR shorter IS NOT NULL)").drop("n"))
     other = F.when(F.col("place") >= 0, F.col("changed")).when(F.col("whole"), F.col("longer")).otherwise(F.col("shorter"))
     pairs = (keys.join(earliest, ["place", "value"]).withColumn("other", other)
              .where(F.col("other.first") < F.col("first")).select("line", F.col("other.line").alias("earlier")).distinct())
@@ -82,19 +100,21 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     line = F.trim("text_line")
     words = F.split(line, " +")
     size = F.size("words")
-    # For lines as long as this one and for those a word longer: the words before and after the middle.
-    halves = F.flatten(F.transform(F.array(size, size + 1), lambda n: F.array(
-        F.xxhash64(n, F.lit(0), F.slice("words", F.lit(1), F.floor(n / 2).cast("int"))),
-        F.xxhash64(n, F.lit(1), F.reverse(F.slice(F.reverse("words"), F.lit(1), n - F.floor(n / 2).cast("int")))))))
+    # A pair's longer line is as long as this one or a word longer: the words before and after its middle.
+    half = lambda length, last, part: F.struct(F.xxhash64(part).alias("half"), length.alias("length"), F.lit(last).alias("last"))
+    front = lambda n: F.floor(n / 2).cast("int")
+    back = lambda n: F.slice("words", size - (n - front(n)) + 1, n - front(n))
+    halves = F.array(*[half(n, last, part) for n in (size, size + 1)
+                       for last, part in ((False, F.slice("words", F.lit(1), front(n))), (True, back(n)))])
     lines = (docs.where("text IS NOT NULL")
              .select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "text_line"))
              .where(line != "").select("doc_id", "text_key", "at", F.xxhash64(line).alias("line"), F.crc32(line).alias("check"),
                                        words.alias("words")))
-    lines = written(lines.select("doc_id", "text_key", "at", *_ID, F.when(size >= LEAST_WORDS, halves).alias("halves")),
-                    "lines")
+    lines = written(lines.select("doc_id", "text_key", "at", *_ID, size.alias("size"),
+                                 F.when(size >= LEAST_WORDS, halves).alias("halves")), "lines")
     place = F.struct("doc_id", "text_key", "at")
     distinct = written(lines.groupBy(*_ID).agg(F.min(place).alias("first"), F.max(place).alias("last"),
-                                               F.first("halves").alias("halves")), "distinct-lines")
+                                               F.first("size").alias("size"), F.first("halves").alias("halves")), "distinct-lines")
     changed = _changed_lines(docs, distinct.drop("last")).withColumn("changed", F.lit(True))
     repeats = (distinct.select(*_ID, "first", "last").join(changed, _ID, "left")
                .where("changed OR first <> last").select(*_ID, "first", "changed"))
