@@ -14,9 +14,21 @@ from pyspark.sql import functions as F
 JSON_WS = "[ \\t\\n\\r]"
 
 
+# Follows a payload in the array that it is parsed in.
+_END = "end of payload"
+
+
 def parse(payload: Column) -> Column:
-    """Parse text into a VARIANT, NULL when it is not JSON."""
-    return F.try_parse_json(payload)
+    """Parse text into a VARIANT, NULL when it is not one JSON value between optional white space.
+
+    Spark's parser stops after the first complete value and ignores what follows. The payload is
+    therefore parsed as the first element of an array that a known text closes: anything after the
+    value breaks the array or changes its length.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END}"]')))
+    alone = lambda v: ((F.try_variant_get(v, "$[1]", "string") == _END)
+                       & F.variant_get(v, "$[2]", "variant").isNull())
+    return F.element_at(F.transform(F.array(whole), lambda v: F.when(alone(v), F.variant_get(v, "$[0]", "variant"))), 1)
 
 
 _KIND_BY_TYPE = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BIGINT": "integer",
@@ -50,23 +62,6 @@ def key(variant: Column, name: str) -> Column:
     return F.variant_get(variant, f"$.{name}", "variant")
 
 
-def ends_cleanly(payload: Column, kind: Column) -> Column:
-    """True when nothing but white space follows the parsed JSON value.
-
-    Spark's parser stops after the first complete value; a strict reader refuses text after it.
-    The last non-space character must be the one that closes a value of the parsed kind.
-    """
-    trimmed = F.regexp_replace(payload, f"^{JSON_WS}+|{JSON_WS}+$", "")
-    last = F.substring(trimmed, -1, 1)
-    return (F.when(kind == "object", last == "}")
-            .when(kind == "array", last == "]")
-            .when(kind == "string", last == '"')
-            .when(kind.isin("integer", "number"), last.rlike("^[0-9]$"))
-            .when(kind == "boolean", last == "e")
-            .when(kind == "null", last == "l")
-            .otherwise(F.lit(False)))
-
-
 def py_float_repr(x: Column) -> Column:
     """Format a double the way Python's ``repr(float)`` does (shortest round trip).
 

@@ -31,7 +31,8 @@ def _rules(spark: SparkSession, root: str) -> dict[str, dict]:
 
 
 def _envelopes(spark: SparkSession, root: str) -> DataFrame:
-    return tables.spread(tables.read_table(spark, root, "envelopes"))
+    session.configure(spark)
+    return tables.read_table(spark, root, "envelopes")
 
 
 def _routed(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +40,6 @@ def _routed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _frames(spark: SparkSession, root: str) -> ingest.IngestFrames:
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return ingest.build(_envelopes(spark, root), _rules(spark, root))
 
 
@@ -51,7 +51,6 @@ def route_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _telemetry(spark: SparkSession, root: str) -> DataFrame:
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return _routed(spark, root).where(F.col("channel") == "telemetry")
 
 
@@ -472,7 +471,8 @@ def range_scan(spark: SparkSession, root: str, start="2026-11-03T00:00:00",
     if device is not None:
         df = df.where(F.col("device_id") == device)
     if fields is not None:
-        drop = [f for f in catalog.CHECKED_FIELDS if f not in fields]
+        known = [*catalog.CHECKED_FIELDS, "seq", "uptime_s", "net_latency_ms", "proc_latency_ms"]
+        drop = [f for f in known if f not in fields]
         df = df.drop(*drop)
     return df.orderBy("ts", "arrival")
 

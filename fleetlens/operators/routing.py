@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions import jsonx
+
 INBOUND_CHANNELS = ["telemetry", "status", "pong"]
 
 
@@ -52,7 +54,7 @@ def _pong_time(payload: F.Column) -> F.Column:
     Accepted: a JSON integer, a JSON decimal truncated toward zero, or a string holding an
     optionally signed decimal integer with surrounding white space.
     """
-    v = F.try_parse_json(payload)
+    v = jsonx.parse(payload)
     t = F.variant_get(v, "$.t", "variant")
     s = F.schema_of_variant(t)
     text = F.try_variant_get(t, "$", "string")
@@ -73,7 +75,7 @@ def rtt_samples(routed: DataFrame, max_rtt_ms: float = 60000.0) -> DataFrame:
     """
     pongs = (routed.where(F.col("channel") == "pong")
              .select("arrival", "recv_ms", device_or_unknown().alias("device_id"),
-                     _pong_time(F.col("payload")).alias("t")))
+                     F.explode(F.array(_pong_time(F.col("payload")))).alias("t")))  # parsed once, not in each filter
     rtt = F.try_subtract(F.col("recv_ms"), F.col("t")).cast("double")
     return (pongs.where(F.col("t").isNotNull())
             .withColumn("rtt_ms", rtt)

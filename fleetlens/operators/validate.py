@@ -40,7 +40,7 @@ def parse_payloads(telemetry: DataFrame) -> DataFrame:
     # reads it) inlined many times into the condition; each payload is parsed once.
     df = telemetry.select("*", F.explode(F.array(jsonx.parse(F.col("payload")))).alias("v"))
     df = df.withColumn("_kind", jsonx.top_kind(F.col("payload"), F.col("v")))
-    clean = F.col("v").isNotNull() & jsonx.ends_cleanly(F.col("payload"), F.col("_kind"))
+    clean = F.col("v").isNotNull()
     df = df.withColumn("parse_error", F.when(~clean, "invalid_json")
                        .when(F.col("_kind") != "object", "not_object"))
     return (df.withColumn("n_keys", F.when(F.col("parse_error").isNull(),

@@ -9,13 +9,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC session time, adaptive execution (coalescing, skew-join
-# splitting), and dynamic partition overwrite so that writes replace only the dates they touch.
+# splitting), dynamic partition overwrite so that writes replace only the dates they touch, and JSON
+# objects that repeat a key (the last one counts).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

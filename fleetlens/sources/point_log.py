@@ -26,7 +26,7 @@ def scan_lines(lines: DataFrame, line_col: str = "line", integer_fields=INTEGER_
     df = lines.select(*keep, F.col(line_col).alias("_line"), v.alias("_v"))
     vv = F.col("_v")
     kind = jsonx.json_kind(vv)
-    ok = ((kind == "object") & jsonx.ends_cleanly(F.col("_line"), kind)
+    ok = ((kind == "object")
           & (jsonx.json_kind(jsonx.key(vv, "measurement")) == "string")
           & (jsonx.json_kind(jsonx.key(vv, "time_ms")) == "integer")
           & (jsonx.json_kind(jsonx.key(vv, "tags")) == "object")

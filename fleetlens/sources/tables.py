@@ -28,31 +28,17 @@ def field_rules(spark: SparkSession, root: str | None = None) -> DataFrame:
 
 
 def rules_by_field(spark: SparkSession, rules: DataFrame) -> dict[str, dict]:
-    """The field catalogue as a small Python mapping (at most a handful of rows, one per field)."""
-    rows = rules.limit(1000).collect()
-    return {r["field"]: r.asDict() for r in rows}
+    """The field catalogue as a small Python mapping (a row for each field that devices report)."""
+    return {r["field"]: r.asDict() for r in rules.collect()}
 
 
 def retention_days(spark: SparkSession, retention: DataFrame) -> dict[str, int]:
-    """Retention per measurement from the five-row ``bucket_retention`` table."""
+    """Retention per measurement from the ``bucket_retention`` table, a row for each measurement."""
     return {r["measurement"]: int(r["retention_days"])
-            for r in retention.select("measurement", "retention_days").limit(1000).collect()}
+            for r in retention.select("measurement", "retention_days").collect()}
 
 
 def sensor_raw(spark: SparkSession, root: str) -> DataFrame:
     """Stored raw readings with the declared column order and types."""
     df = read_table(spark, root, "sensor_raw")
     return df.select([F.col(f.name).cast(f.dataType) for f in catalog.SENSOR_RAW_SCHEMA.fields])
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing and validating JSON costs CPU per row. A table stored as a few large row groups scans
-    into only a few tasks, leaving most cores idle; a round-robin repartition to the default
-    parallelism spreads it. A large table already scans into many partitions and is left alone.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
