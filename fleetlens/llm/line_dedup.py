@@ -52,12 +52,16 @@ def _changed_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
              "whole": ~is_full}
     found = (halves.join(shared, ["half", "length", "last"]).groupBy(*_ID).agg(*[F.max(x).alias(n) for n, x in flags.items()])
              .join(distinct.select(*_ID, "first"), _ID))
-    places = found.select("*", F.col("first.doc_id").alias("doc_id"), F.col("first.text_key").alias("text_key"))
+    # A document's lines are taken from its text together, which is split once.
+    wanted = (found.groupBy(F.col("first.doc_id").alias("doc_id"), F.col("first.text_key").alias("text_key"))
+              .agg(F.collect_list(F.struct(*_ID, "first", *flags)).alias("wanted")))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    same_text = F.col("p.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("p.text_key") == F.col("t.text_key"))
-    line = F.element_at(F.split("text", "\n"), F.col("first.at") + 1)
-    lines = written(places.alias("p").join(texts.alias("t"), same_text)
-                    .select(*_ID, "first", *flags, F.split(F.trim(line), " +").alias("words")).dropDuplicates(_ID), "near-lines")
+    same_text = F.col("w.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("w.text_key") == F.col("t.text_key"))
+    # The generator keeps the split from being moved into the choice of each line.
+    parts = (wanted.alias("w").join(texts.alias("t"), same_text)
+             .select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("parts")).select("parts", F.inline("wanted")))
+    line = F.element_at("parts", F.col("first.at") + 1)
+    lines = written(parts.select(*_ID, "first", *flags, F.split(F.trim(line), " +").alias("words")).dropDuplicates(_ID), "near-lines")
     n = F.size("hashes")
     middle = F.floor(n / 2).cast("int")
     early, late = F.sequence(F.lit(0), middle - 1), F.sequence(middle, n - 1)
@@ -70,7 +74,8 @@ def _changed_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         F.transform(chosen("changed"), lambda i: entry(i, F.xxhash64(_without("hashes", i)), False)),
         F.transform(chosen("longer"), lambda i: entry(no_place, F.xxhash64(_without("hashes", i)), False)),
         F.filter(F.array(entry(no_place, F.xxhash64("hashes"), True)), lambda x: F.col("whole")))
-    hashed = lines.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    # The generator keeps the words from being hashed again for each place.
+    hashed = lines.select("line", "first", *flags, F.explode(F.array(F.transform("words", lambda w: F.xxhash64(w)))).alias("hashes"))
     keys = written(hashed.select("line", "first", entries.alias("entries")).select("line", "first", F.inline("entries")),
                    "neighbourhoods")
     me = F.struct("first", "line")
