@@ -305,8 +305,17 @@ def scaler_params(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preprocess(spark: SparkSession, root: str) -> DataFrame:
-    """Processed 30-second buckets for every device (rolling IQR outliers, fill limit 3)."""
-    return prep.preprocess(_raw(spark, root), _rules(spark, root))
+    """Processed 30-second buckets for every device (rolling IQR outliers, fill limit 3), written as
+    ``sensor_processed`` to a new store and read back."""
+    buckets = prep.preprocess(_raw(spark, root), _rules(spark, root))
+    return _stored_buckets(spark, buckets, session.new_work_dir(spark, "preprocess"))
+
+
+def _stored_buckets(spark: SparkSession, buckets: DataFrame, store_root: str) -> DataFrame:
+    stored = buckets.select("device_id", F.lit("30s").alias("rule"), F.lit("iqr").alias("outlier_method"),
+                            F.date_trunc("second", "ts").alias("ts"), *catalog.PROCESSED_VALUE_COLUMNS)
+    maintenance.create_store(spark, store_root, {"sensor_processed": stored})
+    return maintenance.read(spark, store_root, "sensor_processed").select(*prep.OUTPUT_COLUMNS)
 
 
 def preprocess_report(spark: SparkSession, root: str) -> DataFrame:
@@ -499,9 +508,11 @@ def preprocess_from_point_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def envelopes_to_processed(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest the broker messages and preprocess the readings it stores, in one plan."""
-    raw = ingest.raw_points(_frames(spark, root).classified)
-    return prep.preprocess(raw, _rules(spark, root))
+    """Ingest the broker messages, store their readings, preprocess these and store the buckets."""
+    work = session.new_work_dir(spark, "envelopes-to-processed")
+    maintenance.create_store(spark, work, {"sensor_raw": ingest.raw_points(_frames(spark, root).classified)})
+    buckets = prep.preprocess(maintenance.read(spark, work, "sensor_raw"), _rules(spark, root))
+    return _stored_buckets(spark, buckets, work)
 
 
 # ---------------------------------------------------------------- sinks and table maintenance
@@ -551,11 +562,10 @@ def delete_range(spark: SparkSession, root: str, start="2026-11-02T06:00:00",
                  stop="2026-11-02T18:00:00", device: str | None = None) -> DataFrame:
     """Delete every point in [start, stop] of all measurements; returns sensor_raw afterwards."""
     work = _store_copy(spark, root, catalog.MEASUREMENTS, "delete-range")
-    schema = maintenance._schema(spark, work, "sensor_raw")
     s, e = timeutil.instant(start), timeutil.instant(stop)
     for name in catalog.MEASUREMENTS:
         maintenance.delete_range(spark, work, name, s, e, device)
-    return maintenance.read(spark, work, "sensor_raw", schema).select(*catalog.SENSOR_RAW_COLUMNS)
+    return maintenance.read(spark, work, "sensor_raw").select(*catalog.SENSOR_RAW_COLUMNS)
 
 
 SINK_INTEGER_FIELDS = ["seq", "uptime_s"]

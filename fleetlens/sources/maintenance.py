@@ -1,13 +1,15 @@
 """Table maintenance on a store partitioned by date: field-wise upserts, retention, range deletes.
 
 Writes stage their result in a new folder first, then replace only the date partitions they
-touch through Spark's dynamic partition overwrite; untouched dates are never rewritten. A date
-left without rows is removed, and only inside a store this process created (see
-:func:`create_store`), so maintenance never deletes a path it was merely handed.
+touch through Spark's dynamic partition overwrite; untouched dates are never rewritten. Each table's
+schema lies beside its data, so any process can read a table that maintenance has emptied. A date left
+without rows is removed, and only inside a store this process created (see :func:`create_store`), so
+maintenance never deletes a path it was merely handed.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -17,128 +19,146 @@ from pyspark.sql import types as T
 
 from fleetlens.sources import store
 
+FIELD_VERSIONS = "field_versions"  # which write each value of a row comes from
 _OWNED_STORES: set[str] = set()
-_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
 
 
 def create_store(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
     """Write ``tables`` as a new date-partitioned store at ``root`` and own it in this process."""
     for name, df in tables.items():
         store.write_measurement(df, root, name, mode="overwrite")
-        _SCHEMAS[(os.path.abspath(root), name)] = store.with_date(df).schema
+        _record_schema(spark, root, name, store.with_date(df).schema)
     _OWNED_STORES.add(os.path.abspath(root))
     return root
 
 
-def _owned(root: str) -> bool:
-    return os.path.abspath(root) in _OWNED_STORES
+def _schema_path(root: str, name: str) -> str:
+    return os.path.join(root, "_schemas", name)
 
 
-def merge_fieldwise(rows: DataFrame, keys: list[str], values: list[str], version: Column,
-                    version_name: str | None = None) -> DataFrame:
+def _record_schema(spark: SparkSession, root: str, name: str, schema: T.StructType) -> None:
+    text = spark.createDataFrame([(schema.json(),)], "value string")
+    text.coalesce(1).write.mode("append").text(_schema_path(root, name))
+
+
+def _schema(spark: SparkSession, root: str, name: str) -> T.StructType:
+    """The schema of a measurement, ``date`` included. Schemas only gain columns: the longest is the latest."""
+    recorded = spark.read.text(_schema_path(root, name))
+    return T.StructType.fromJson(json.loads(recorded.agg(F.max_by("value", F.length("value"))).first()[0]))
+
+
+def merge_fieldwise(rows: DataFrame, keys: list[str], values: list[str], versions: dict[str, Column]
+                    ) -> DataFrame:
     """One row per key; each value column takes the non-NULL value of the highest version.
 
-    An aggregation keyed by ``keys``: Spark combines map-side before the shuffle, so repeated
-    writes of a hot key never gather its rows in one place.
+    ``versions`` gives the version of each value. They are returned in ``field_versions``. Of values
+    with equal versions the largest counts, so the result doesn't depend on the order of rows. Spark
+    combines map-side before the shuffle, so repeated writes of a hot key never gather in one place.
     """
-    v = version.alias("_ver")
-    df = rows.select(*keys, *values, v)
-    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_ver"))).alias(c) for c in values]
-    if version_name:
-        aggs.append(F.max("_ver").alias(version_name))
-    return df.groupBy(*keys).agg(*aggs)
+    latest = [F.max(F.when(F.col(c).isNotNull(), F.struct(versions[c].alias("version"), F.col(c).alias("value"))))
+              .alias(c) for c in values]
+    merged = rows.groupBy(*keys).agg(*latest)
+    return merged.select(*keys, *[F.col(c)["value"].alias(c) for c in values],
+                         F.struct(*[F.col(c)["version"].alias(c) for c in values]).alias(FIELD_VERSIONS))
 
 
-def _touched_dates(df: DataFrame) -> list:
-    """The distinct dates a batch touches (one value per calendar day, a small list)."""
-    return [r[0] for r in df.select(F.to_date("ts").alias("d")).distinct().collect()]
+def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.schema(_schema(spark, root, name)).parquet(store.measurement_path(root, name))
 
 
-def _schema(spark: SparkSession, root: str, name: str) -> T.StructType:
-    known = _SCHEMAS.get((os.path.abspath(root), name))
-    if known is not None:
-        return known
-    return spark.read.parquet(store.measurement_path(root, name)).schema
+def read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a measurement; its recorded schema keeps emptied tables readable."""
+    return _stored(spark, root, name).drop(store.DATE_COLUMN, FIELD_VERSIONS)
 
 
-def read(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a measurement; the schema recorded at creation keeps emptied tables readable."""
-    path = store.measurement_path(root, name)
-    schema = schema or _SCHEMAS.get((os.path.abspath(root), name))
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path).drop(store.DATE_COLUMN)
+def _dates(df: DataFrame) -> list:
+    """The distinct dates of stored rows (one value per calendar day, a small list)."""
+    return [r[0] for r in df.select(store.DATE_COLUMN).distinct().collect()]
 
 
-def _delete_partition(spark: SparkSession, root: str, name: str, date) -> None:
-    if not _owned(root):
-        raise PermissionError(f"not removing a date of a store this process did not create: {root}")
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(
-        os.path.join(store.measurement_path(root, name), f"{store.DATE_COLUMN}={date}"))
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+def _delete_date(spark: SparkSession, root: str, name: str, date) -> None:
+    path = os.path.join(store.measurement_path(root, name), f"{store.DATE_COLUMN}={date}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _stage(spark: SparkSession, root: str, name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with their date, written to a new folder of the store and read back."""
+    path = os.path.join(root, "_staging", f"{name}-{uuid.uuid4().hex[:12]}")
+    dated = store.with_date(rows)
+    dated.write.partitionBy(store.DATE_COLUMN).parquet(path)
+    return spark.read.schema(dated.schema).parquet(path)
 
 
 def replace_dates(spark: SparkSession, root: str, name: str, rows: DataFrame, dates: list) -> None:
     """Replace the given dates of a measurement with ``rows``: stage, then dynamic overwrite.
 
-    Dates in ``dates`` that ``rows`` leaves empty are removed from the store.
+    Dates in ``dates`` that ``rows`` leaves empty are removed. In a store that this process did not
+    create that is refused, before anything is changed.
     """
     if not dates:
         return
-    stage = os.path.join(root, "_staging", f"{name}-{uuid.uuid4().hex[:12]}")
-    store.with_date(rows).write.mode("overwrite").partitionBy(store.DATE_COLUMN).parquet(stage)
-    staged = spark.read.schema(store.with_date(rows).schema).parquet(stage)
-    kept = {r[0] for r in staged.select(store.DATE_COLUMN).distinct().collect()}
+    staged = _stage(spark, root, name, rows)
+    kept = set(_dates(staged))
+    if set(dates) - kept and os.path.abspath(root) not in _OWNED_STORES:
+        raise PermissionError(f"not removing a date of a store this process did not create: {root}")
     if kept:
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(store.DATE_COLUMN).parquet(store.measurement_path(root, name)))
     for d in dates:
         if d not in kept:
-            _delete_partition(spark, root, name, d)
+            _delete_date(spark, root, name, d)
 
 
 def upsert(spark: SparkSession, root: str, name: str, new: DataFrame, keys: list[str],
            values: list[str], order: str | None = None) -> None:
     """Merge ``new`` rows into a measurement field by field, rewriting only the touched dates.
 
-    Stored rows count as older than every new row; among new rows ``order`` (for example
-    ``arrival``) decides, and the greatest ``order`` is kept in that column.
+    With ``order`` (an integer column such as ``arrival``) each field keeps the value of the row with
+    the greatest one, whenever that row was written, so writing rows again changes nothing; the column
+    itself keeps the greatest. Without it, new values replace stored ones.
     """
-    dates = _touched_dates(new)
+    new = _stage(spark, root, name, new.select(*keys, *values, *([order] if order else [])))
+    dates = _dates(new)
     schema = _schema(spark, root, name)
-    old = read(spark, root, name, schema).where(F.to_date("ts").isin(dates))
-    cols = keys + values + ([order] if order else [])
-    ver_new = F.col(order).cast("double") if order else F.lit(1.0)
-    both = (old.select(*cols).withColumn("_v", F.lit(float("-inf")))
-            .unionByName(new.select(*cols).withColumn("_v", ver_new)))
-    merged = merge_fieldwise(both, keys, values, F.col("_v"))
+    old = _stored(spark, root, name).where(F.col(store.DATE_COLUMN).isin(dates))
+
+    def versioned(df: DataFrame, version: Column) -> DataFrame:
+        own = {c: version for c in values}
+        if FIELD_VERSIONS in df.columns and order:
+            own = {c: F.coalesce(F.col(FIELD_VERSIONS)[c], version) for c in values}
+        return df.select(*keys, *values, version.alias("_row"), F.struct(*[own[c].alias(c) for c in values]).alias("_versions"))
+
+    by_order = F.col(order).cast("long") if order else None
+    both = (versioned(old, by_order if order else F.lit(0).cast("long"))
+            .unionByName(versioned(new, by_order if order else F.lit(1).cast("long"))))
     if order:
-        top = both.groupBy(*keys).agg(F.max(order).alias(order))
-        merged = merged.join(top, keys)
-    merged = merged.select(*[c for c in schema.fieldNames() if c != store.DATE_COLUMN])
+        # The order column is a value like the others: its own version is itself.
+        both = both.withColumn(order, F.col("_row").cast(schema[order].dataType))
+        versions = {order: F.col("_row")} | {c: F.col("_versions")[c] for c in values}
+        merged = merge_fieldwise(both, keys, [order, *values], versions)
+        if FIELD_VERSIONS not in schema.names:
+            schema = T.StructType([*schema.fields, merged.schema[FIELD_VERSIONS]])
+            _record_schema(spark, root, name, schema)
+    else:
+        merged = merge_fieldwise(both, keys, values, {c: F.col("_versions")[c] for c in values})
+    merged = merged.select(*[c for c in schema.names if c != store.DATE_COLUMN])
     replace_dates(spark, root, name, merged, dates)
 
 
 def expire(spark: SparkSession, root: str, name: str, cutoff) -> None:
     """Keep exactly the rows with ``ts >= cutoff``: older dates are dropped, the boundary rewritten."""
-    schema = _schema(spark, root, name)
-    df = read(spark, root, name, schema)
-    cut_date = F.to_date(F.lit(cutoff).cast("timestamp"))
-    dates = [r[0] for r in df.select(F.to_date("ts").alias("d")).distinct()
-             .where(F.col("d") <= cut_date).collect()]
-    boundary = df.where((F.to_date("ts") <= cut_date) & (F.col("ts") >= F.lit(cutoff).cast("timestamp")))
-    replace_dates(spark, root, name, boundary, dates)
+    cut = F.lit(cutoff).cast("timestamp")
+    touched = _stored(spark, root, name).where(F.col(store.DATE_COLUMN) <= F.to_date(cut))
+    replace_dates(spark, root, name, touched.where(F.col("ts") >= cut), _dates(touched))
 
 
 def delete_range(spark: SparkSession, root: str, name: str, start, stop,
                  device: str | None = None) -> None:
     """Delete rows with ``start <= ts <= stop`` (of one device, if given); keep the schema."""
-    schema = _schema(spark, root, name)
-    df = read(spark, root, name, schema)
     s, e = F.lit(start).cast("timestamp"), F.lit(stop).cast("timestamp")
     hit = (F.col("ts") >= s) & (F.col("ts") <= e)
     if device is not None:
-        hit = hit & (F.col("device_id") == device)
-    touched = df.where((F.to_date("ts") >= F.to_date(s)) & (F.to_date("ts") <= F.to_date(e)))
-    dates = _touched_dates(touched)
-    replace_dates(spark, root, name, touched.where(~hit), dates)
+        hit = hit & F.col("device_id").eqNullSafe(device)
+    touched = _stored(spark, root, name).where(F.col(store.DATE_COLUMN).between(F.to_date(s), F.to_date(e)))
+    replace_dates(spark, root, name, touched.where(~hit), _dates(touched))

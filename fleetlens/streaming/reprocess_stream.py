@@ -98,9 +98,8 @@ def reprocess_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_ro
            .select("device_id", F.lit(p.rule).alias("rule"),
                    F.lit(p.outlier_method).alias("outlier_method"),
                    F.date_trunc("second", "ts").alias("ts"), *catalog.PROCESSED_VALUE_COLUMNS))
-    schema = processed_schema(spark)
     first_date = F.lit((min(lo, clock - lookback) - dt.timedelta(seconds=rule_s)).date())
-    old_dates = (maintenance.read(spark, out_root, PROCESSED_TABLE, schema)
+    old_dates = (maintenance.read(spark, out_root, PROCESSED_TABLE)
                  .where(F.to_date("ts") >= first_date))
     replaced = ((F.col("_start").isNotNull()) & (F.col("ts") >= F.col("_start"))
                 & (F.col("rule") == p.rule) & (F.col("outlier_method") == p.outlier_method))
@@ -130,5 +129,5 @@ def start(spark: SparkSession, raw: DataFrame, rules: dict[str, dict], out_root:
 
 def processed(spark: SparkSession, out_root: str) -> DataFrame:
     """The processed table as the reruns left it."""
-    return maintenance.read(spark, out_root, PROCESSED_TABLE, processed_schema(spark)).select(
+    return maintenance.read(spark, out_root, PROCESSED_TABLE).select(
         *catalog.PROCESSED_COLUMNS)
