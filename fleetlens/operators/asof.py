@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens import catalog
+from fleetlens.operators import spans
 
 
 def nearest_processed(raw: DataFrame, processed: DataFrame, rule: str = "30s",
@@ -24,11 +25,14 @@ def nearest_processed(raw: DataFrame, processed: DataFrame, rule: str = "30s",
     readings = raw.select("device_id", "ts", F.lit(None).alias("_b").cast(buckets.schema["_b"].dataType),
                           F.lit(1).alias("_side"), "arrival",
                           *[F.col(f).alias(f"_raw_{f}") for f in fields])
-    both = buckets.unionByName(readings)
+    # Readings and buckets meet in spans; a bucket is also put where only its tolerance reaches.
+    span = lambda shift: F.floor((F.unix_micros("ts") / 1e6 + shift) / spans.SPAN_S)
+    near = F.sequence(span(-float(tolerance_s)), span(float(tolerance_s)))
+    both = buckets.withColumn("span", F.explode(near)).unionByName(readings.withColumn("span", span(0.0)))
     # Buckets sort before readings at the same time, so both directions see an exact match.
-    up = (Window.partitionBy("device_id").orderBy(F.col("ts").asc(), F.col("_side").asc())
+    up = (Window.partitionBy(*spans.KEYS).orderBy(F.col("ts").asc(), F.col("_side").asc())
           .rowsBetween(Window.unboundedPreceding, 0))
-    down = (Window.partitionBy("device_id").orderBy(F.col("ts").desc(), F.col("_side").asc())
+    down = (Window.partitionBy(*spans.KEYS).orderBy(F.col("ts").desc(), F.col("_side").asc())
             .rowsBetween(Window.unboundedPreceding, 0))
     prev = F.last("_b", ignorenulls=True).over(up)
     nxt = F.last("_b", ignorenulls=True).over(down)

@@ -6,23 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens import catalog
-
-
-def device_time_window(order: tuple[str, ...] = ("ts", "arrival")) -> Window:
-    """The per-device time-ordered window every series step shares (one exchange by device)."""
-    return Window.partitionBy("device_id").orderBy(*order)
+from fleetlens.operators import spans
 
 
 def dedupe_timestamps(raw: DataFrame) -> DataFrame:
     """Keep, per device and timestamp, the row received first (lowest ``arrival``).
 
-    Exact repeated rows share ``arrival`` and count once. Expressed as a ``lag`` over the device's
-    time-ordered window so that it shares the exchange and sort with the following series steps.
+    Exact repeated rows share ``arrival`` and count once. Expressed as a ``lag`` in time order within
+    spans, so that it shares the exchange and sort with the following series steps.
     """
-    w = device_time_window()
-    return (raw.withColumn("_prev_ts", F.lag("ts").over(w))
-            .where(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("ts")))
-            .drop("_prev_ts"))
+    w = Window.partitionBy(*spans.KEYS).orderBy("ts", "arrival")
+    kept = (spans.with_span(raw).withColumn("_prev_ts", F.lag("ts").over(w))
+            .where(F.col("_prev_ts").isNull() | (F.col("_prev_ts") != F.col("ts"))))
+    return kept.select(*raw.columns)
 
 
 def clean_ranges(df: DataFrame, rules: dict[str, dict],

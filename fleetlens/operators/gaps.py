@@ -4,47 +4,45 @@ removal of buckets that stay incomplete.
 For each NULL bucket the previous value ``a`` (``p`` buckets before) comes from a running
 ``last(ignorenulls)`` over the device's ascending bucket order, and the next value ``b`` (``n``
 buckets after) from the same running aggregate over descending order. Both frames are running
-frames, so the look-ahead costs O(rows), not O(rows x gap).
+frames, so the look-ahead costs O(rows), not O(rows x gap). A device has one bucket for each interval
+however many readings it sent, so its buckets fit one task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens import catalog
 
 
-def _neighbours(df: DataFrame, f: str) -> DataFrame:
-    """Adds ``_a``, ``_p``, ``_b``, ``_n`` for field ``f``: nearest values before and after."""
-    asc = (Window.partitionBy("device_id").orderBy(F.col("k").asc())
-           .rowsBetween(Window.unboundedPreceding, -1))
-    desc = (Window.partitionBy("device_id").orderBy(F.col("k").desc())
-            .rowsBetween(Window.unboundedPreceding, -1))
-    point = F.when(F.col(f).isNotNull(), F.struct(F.col("k").alias("k"), F.col(f).alias("v")))
-    prev = F.last(point, ignorenulls=True).over(asc)
-    nxt = F.last(point, ignorenulls=True).over(desc)
-    return (df.withColumn("_prev", prev).withColumn("_next", nxt)
-            .withColumn("_a", F.col("_prev.v")).withColumn("_p", F.col("k") - F.col("_prev.k"))
-            .withColumn("_b", F.col("_next.v")).withColumn("_n", F.col("_next.k") - F.col("k"))
-            .drop("_prev", "_next"))
-
+def _fill(df: DataFrame, fields: list[str], value: Callable[[Column, Column, Column, Column], Column],
+          flag: bool) -> DataFrame:
+    """Fill NULL buckets with ``value(a, p, b, n)`` of their nearest values before and after.
 
-def _interpolated(limit: int) -> Column:
-    a, b, p, n = F.col("_a"), F.col("_b"), F.col("_p"), F.col("_n")
+    All fields share one ascending and one descending window.
+    """
+    before = Window.partitionBy("device_id").orderBy(F.col("k").asc()).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("device_id").orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    point = {f: F.when(F.col(f).isNotNull(), F.struct(F.col("k").alias("k"), F.col(f).alias("v"))) for f in fields}
+    df = df.withColumns({f"_{f}_prev": F.last(point[f], ignorenulls=True).over(before) for f in fields})
+    df = df.withColumns({f"_{f}_next": F.last(point[f], ignorenulls=True).over(after) for f in fields})
+    filled = {f: F.coalesce(F.col(f), value(F.col(f"_{f}_prev.v"), F.col("k") - F.col(f"_{f}_prev.k"),
+                                            F.col(f"_{f}_next.v"), F.col(f"_{f}_next.k") - F.col("k"))) for f in fields}
+    flags = {f"{f}_imputed": F.col(f).isNull() & filled[f].isNotNull() for f in fields} if flag else {}
+    return df.withColumns(filled | flags).drop(*[f"_{f}_{side}" for f in fields for side in ("prev", "next")])
+
+
+def _interpolated(a: Column, p: Column, b: Column, n: Column, limit: int) -> Column:
     return a + (b - a) * F.least(p, F.lit(limit)) / (p + n)
 
 
 def interpolate_gaps(df: DataFrame, limit: int = 3,
                      fields: list[str] = catalog.SENSOR_FIELDS) -> DataFrame:
     """Fill the first ``limit`` buckets of each interior gap by linear interpolation."""
-    for f in fields:
-        df = _neighbours(df, f)
-        inside = F.col("_a").isNotNull() & F.col("_b").isNotNull() & (F.col("_p") <= limit)
-        df = (df.withColumn(f, F.when(F.col(f).isNotNull(), F.col(f))
-                            .when(inside, _interpolated(limit)))
-              .drop("_a", "_p", "_b", "_n"))
-    return df
+    return _fill(df, fields, lambda a, p, b, n: F.when(p <= limit, _interpolated(a, p, b, n, limit)), flag=False)
 
 
 def edge_fill(df: DataFrame, limit: int = 3, fields: list[str] = catalog.SENSOR_FIELDS) -> DataFrame:
@@ -54,17 +52,11 @@ def edge_fill(df: DataFrame, limit: int = 3, fields: list[str] = catalog.SENSOR_
     gives ``a + (b - a) * min(p, limit) / (p + n)``; only ``a`` exists and ``p = 1`` gives ``a``;
     ``b`` exists and ``n = 1`` gives ``b``; otherwise NULL.
     """
-    for f in fields:
-        df = _neighbours(df, f)
-        a, b, p, n = F.col("_a"), F.col("_b"), F.col("_p"), F.col("_n")
-        filled = (F.when(F.col(f).isNotNull(), F.col(f))
-                  .when(a.isNotNull() & b.isNotNull() & (p <= limit + 1), _interpolated(limit))
-                  .when(a.isNotNull() & b.isNull() & (p == 1), a)
-                  .when(b.isNotNull() & (n == 1), b))
-        df = (df.withColumn(f"{f}_imputed", F.col(f).isNull() & filled.isNotNull())
-              .withColumn(f, filled)
-              .drop("_a", "_p", "_b", "_n"))
-    return df
+    def value(a: Column, p: Column, b: Column, n: Column) -> Column:
+        return (F.when(a.isNotNull() & b.isNotNull() & (p <= limit + 1), _interpolated(a, p, b, n, limit))
+                .when(a.isNotNull() & b.isNull() & (p == 1), a).when(b.isNotNull() & (n == 1), b))
+
+    return _fill(df, fields, value, flag=True)
 
 
 def drop_incomplete(df: DataFrame, fields: list[str] = catalog.SENSOR_FIELDS) -> DataFrame:

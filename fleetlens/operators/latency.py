@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.functions.quantiles import exact_quantiles, join_groups
+
 # Components and the metric kind and column each one reads.
 COMPONENTS = [("rtt", "rtt", "rtt_ms"), ("net", "write", "net_ms"), ("proc", "write", "proc_ms"),
               ("write", "write", "write_ms"), ("e2e", "write", "e2e_ms")]
@@ -24,24 +26,24 @@ def components(metrics: DataFrame) -> DataFrame:
             .where(F.col("value").isNotNull()))
 
 
-def _stats(value: str = "value") -> list:
-    q = F.percentile(value, QUANTILES)
-    return [F.count(value).alias("n"), F.min(value).alias("min"), F.avg(value).alias("mean"),
-            q[0].alias("p50"), q[1].alias("p95"), q[2].alias("p99"), F.max(value).alias("max"),
-            F.stddev_samp(value).alias("std")]
+STAT_COLUMNS = ["n", "min", "mean", "p50", "p95", "p99", "max", "std"]
 
 
-STAT_COLUMNS = ["n", "min", "mean", "p50", "p95", "p99", "max", "std"]
+def _statistics(values: DataFrame, keys: list[str]) -> DataFrame:
+    plain = values.groupBy(*keys).agg(F.count("value").alias("n"), F.min("value").alias("min"), F.avg("value").alias("mean"),
+                                      F.max("value").alias("max"), F.stddev_samp("value").alias("std"))
+    q = F.col("quantiles")
+    return (join_groups(plain, exact_quantiles(values, keys, QUANTILES), keys)
+            .withColumns({"p50": q[0], "p95": q[1], "p99": q[2]}).select(*keys, *STAT_COLUMNS))
 
 
 def summary(metrics: DataFrame, per_device: bool = True) -> DataFrame:
     """Exact statistics per component; per device and component plus the fleet (device NULL)."""
     comps = components(metrics)
+    fleet = _statistics(comps, ["component"])
     if not per_device:
-        return comps.groupBy("component").agg(*_stats()).select("component", *STAT_COLUMNS)
-    out = comps.groupingSets([["device_id", "component"], ["component"]],
-                             "device_id", "component").agg(*_stats())
-    return out.select("device_id", "component", *STAT_COLUMNS)
+        return fleet
+    return _statistics(comps, ["device_id", "component"]).unionByName(fleet, allowMissingColumns=True)
 
 
 def approx_quantiles(metrics: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -58,12 +60,10 @@ def histogram(spark: SparkSession, metrics: DataFrame, bins: int = N_BINS) -> Da
     The four bounds are one aggregate row; the binning is then a narrow expression and a
     ``groupBy(bin)`` over the values.
     """
-    e2e = components(metrics).where(F.col("component") == "e2e").select("value")
-    q = F.percentile("value", QUANTILES)
-    b = e2e.agg(F.min("value").alias("lo"), q[0].alias("p50"), q[1].alias("p95"),
-                q[2].alias("p99"), F.count("value").alias("n")).collect()[0]
+    e2e = components(metrics).where(F.col("component") == "e2e")
+    b = _statistics(e2e, ["component"]).withColumnRenamed("min", "lo").first()
     frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    if not b["n"]:
+    if b is None:
         return frame.select("bin", F.lit(None).cast("double").alias("bin_lo"),
                             F.lit(None).cast("double").alias("bin_hi"), F.lit(0).cast("long")
                             .alias("n"), F.lit(None).cast("double").alias("p50"),

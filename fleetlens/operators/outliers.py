@@ -1,10 +1,8 @@
 """Outlier detection per device and sensor: whole-series and rolling Tukey fences, z-scores and
 rolling median absolute deviation.
 
-All methods are window expressions over the device's time-ordered series, so they reuse the
-series' single exchange by ``device_id``. Whole-series statistics use an unbounded per-device frame
-(computed once per device); rolling statistics use a centred row frame whose values are sorted
-and interpolated inside generated code.
+Whole-series statistics are aggregations joined to the rows. Rolling statistics use a centred row frame
+whose values are sorted and interpolated inside generated code, over spans of the device's series.
 """
 
 from __future__ import annotations
@@ -13,99 +11,105 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens import catalog
+from fleetlens.functions.quantiles import exact_quantiles, join_groups
 from fleetlens.functions.stats import sorted_quantile
+from fleetlens.operators import spans
 
 MAD_SCALE = 1.4826
 MIN_SERIES_VALUES = 4
 MIN_FRAME_VALUES = 3
 
 
-def _device() -> Window:
-    return Window.partitionBy("device_id")
+METHODS = ("iqr", "zscore")
 
 
-def _frame(window: int) -> Window:
-    return (Window.partitionBy("device_id").orderBy("ts", "arrival")
-            .rowsBetween(-(window // 2), (window - 1) // 2))
+def _frame(window: int, keys: list[str]) -> Window:
+    return Window.partitionBy(*keys).orderBy("ts", "arrival").rowsBetween(-(window // 2), (window - 1) // 2)
 
 
 def _outside(x: Column, lo: Column, hi: Column) -> Column:
     return F.coalesce((x < lo) | (x > hi), F.lit(False))
 
 
-def iqr_bounds(x: Column, min_spread: float, k: float = 1.5) -> tuple[Column, Column, Column, Column]:
-    """Whole-series Tukey fences: (q1, q3, lo, hi), NULL with fewer than four values."""
-    d = _device()
-    n = F.count(x).over(d)
-    q = F.percentile(x, [0.25, 0.75]).over(d)
-    q1 = F.when(n >= MIN_SERIES_VALUES, q[0])
-    q3 = F.when(n >= MIN_SERIES_VALUES, q[1])
-    spread = F.greatest(q3 - q1, F.lit(float(min_spread)))
-    return q1, q3, q1 - k * spread, q3 + k * spread
+def _least_spreads(rules: dict[str, dict], fields: list[str]) -> dict[str, float]:
+    return {f: float(rules[f].get("min_spread") or 0.0) for f in fields}
 
 
-def zscore_bounds(x: Column, min_spread: float, z: float = 3.0) -> tuple[Column, Column, Column, Column]:
-    """Whole-series mean +- z deviations: (mean, std, lo, hi), NULL with fewer than four values."""
-    d = _device()
-    n = F.count(x).over(d)
-    mean = F.when(n >= MIN_SERIES_VALUES, F.avg(x).over(d))
-    std = F.when(n >= MIN_SERIES_VALUES, F.stddev_pop(x).over(d))
-    spread = F.greatest(std, F.lit(float(min_spread)))
-    return mean, std, mean - z * spread, mean + z * spread
+def _add_medians(df: DataFrame, sources: dict[str, str], window: int, keys: list[str]) -> DataFrame:
+    """Adds the rolling median of each source column under its name in ``sources``."""
+    df = df.withColumns({f"{out}__vals": F.array_sort(F.collect_list(source).over(_frame(window, keys)))
+                         for out, source in sources.items()})
+    return (df.withColumns({out: F.when(F.size(f"{out}__vals") >= MIN_FRAME_VALUES, sorted_quantile(F.col(f"{out}__vals"), 0.5))
+                            for out in sources}).drop(*[f"{out}__vals" for out in sources]))
 
 
-def add_rolling_iqr(df: DataFrame, field: str, min_spread: float, window: int = 15,
-                    k: float = 1.5, prefix: str = "") -> DataFrame:
-    """Adds ``<prefix>lo`` and ``<prefix>hi``: Tukey fences over a centred frame of ``window`` rows.
+def _add_rolling_iqr(df: DataFrame, least: dict[str, float], window: int, k: float, keys: list[str]) -> DataFrame:
+    """Tukey fences over a centred frame. The frame's sorted values and quartiles are columns in turn, so
+    each row sorts its frame once."""
+    df = df.withColumns({f"{f}__vals": F.array_sort(F.collect_list(f).over(_frame(window, keys))) for f in least})
+    df = df.withColumns({f"{f}__q{i}": F.when(F.size(f"{f}__vals") >= MIN_FRAME_VALUES, sorted_quantile(F.col(f"{f}__vals"), i / 4))
+                         for f in least for i in (1, 3)})
+    for f, floor in least.items():
+        q1, q3 = F.col(f"{f}__q1"), F.col(f"{f}__q3")
+        spread = F.when(q1.isNotNull(), F.greatest(q3 - q1, F.lit(max(floor, 1e-6))))
+        df = df.withColumns({f"{f}_lo": q1 - k * spread, f"{f}_hi": q3 + k * spread})
+    return df.drop(*[f"{f}__{c}" for f in least for c in ("vals", "q1", "q3")])
 
-    The frame's sorted values and quartiles are materialised as columns in turn, so each row sorts
-    its frame once (a conditional expression would otherwise re-evaluate the sort per use).
-    """
-    floor = max(float(min_spread or 0.0), 1e-6)
-    x = F.col(field)
-    vals, q1, q3 = f"{prefix}_vals", f"{prefix}_q1", f"{prefix}_q3"
-    df = (df.withColumn(vals, F.array_sort(F.collect_list(x).over(_frame(window))))
-          .withColumn(f"{prefix}_n", F.count(x).over(_device())))
-    df = df.withColumns({q1: sorted_quantile(F.col(vals), 0.25),
-                         q3: sorted_quantile(F.col(vals), 0.75)})
-    ok = (F.col(f"{prefix}_n") >= MIN_SERIES_VALUES) & (F.size(vals) >= MIN_FRAME_VALUES)
-    df = df.withColumn(f"{prefix}_d", F.when(ok, F.greatest(F.col(q3) - F.col(q1), F.lit(floor))))
-    return (df.withColumns({f"{prefix}lo": F.col(q1) - k * F.col(f"{prefix}_d"),
-                            f"{prefix}hi": F.col(q3) + k * F.col(f"{prefix}_d")})
-            .drop(vals, q1, q3, f"{prefix}_n", f"{prefix}_d"))
-
-
-def _add_rolling_median(df: DataFrame, source: str, out: str, window: int) -> DataFrame:
-    tmp = f"{out}__vals"
-    df = df.withColumn(tmp, F.array_sort(F.collect_list(source).over(_frame(window))))
-    return (df.withColumn(out, F.when(F.size(tmp) >= MIN_FRAME_VALUES,
-                                      sorted_quantile(F.col(tmp), 0.5)))
-            .drop(tmp))
-
-
-def add_rolling_mad(df: DataFrame, field: str, min_spread: float, window: int = 15,
-                    z: float = 3.0, prefix: str = "") -> DataFrame:
-    """Adds ``<prefix>med``, ``<prefix>lo`` and ``<prefix>hi`` for one field.
-
-    Each row's residual uses its own row's rolling median; the deviation is the rolling median of
-    the residuals, floored at ``max(min_spread, 1e-6) / 1.4826``.
+
+def _add_rolling_mad(df: DataFrame, least: dict[str, float], window: int, z: float, keys: list[str]) -> DataFrame:
+    """Rolling median ``<f>_med`` and fences from the rolling median of the residuals, in which each row
+    uses its own median."""
+    df = _add_medians(df, {f"{f}_med": f for f in least}, window, keys)
+    df = df.withColumns({f"{f}__r": F.abs(F.col(f) - F.col(f"{f}_med")) for f in least})
+    df = _add_medians(df, {f"{f}__mad": f"{f}__r" for f in least}, window, keys)
+    for f, floor in least.items():
+        med, mad = F.col(f"{f}_med"), F.col(f"{f}__mad")
+        spread = F.when(med.isNotNull() & mad.isNotNull(), z * MAD_SCALE * F.greatest(mad, F.lit(max(floor, 1e-6) / MAD_SCALE)))
+        df = df.withColumns({f"{f}_lo": med - spread, f"{f}_hi": med + spread})
+    return df.drop(*[f"{f}__{c}" for f in least for c in ("r", "mad")])
+
+
+def add_rolling_bounds(df: DataFrame, rules: dict[str, dict], method: str = "iqr", window: int = 15,
+                       fields: list[str] = catalog.SENSOR_FIELDS, k: float = 1.5, z: float = 3.0) -> DataFrame:
+    """Adds ``<f>_lo`` and ``<f>_hi`` from a centred frame of ``window`` rows, and ``<f>_med`` for ``zscore``.
+
+    A field of which the device has fewer than four values has no fences.
     """
-    floor = max(float(min_spread or 0.0), 1e-6) / MAD_SCALE
-    x = F.col(field)
-    med_c, r_c, mad_c = f"{prefix}med", f"{prefix}_r", f"{prefix}_mad"
-    df = _add_rolling_median(df, field, med_c, window)
-    df = df.withColumn(r_c, F.abs(x - F.col(med_c)))
-    df = _add_rolling_median(df, r_c, mad_c, window)
-    df = df.withColumn(f"{prefix}_n", F.count(x).over(_device()))
-    ok = (F.col(f"{prefix}_n") >= MIN_SERIES_VALUES) & F.col(med_c).isNotNull() \
-        & F.col(mad_c).isNotNull()
-    df = df.withColumn(f"{prefix}_d", F.when(ok, F.greatest(F.col(mad_c), F.lit(floor))))
-    return (df.withColumn(f"{prefix}lo", F.col(med_c) - z * MAD_SCALE * F.col(f"{prefix}_d"))
-            .withColumn(f"{prefix}hi", F.col(med_c) + z * MAD_SCALE * F.col(f"{prefix}_d"))
-            .drop(r_c, mad_c, f"{prefix}_d", f"{prefix}_n"))
+    least = _least_spreads(rules, fields)
+    # The deviation's frame looks at residuals, which have looked at a frame themselves.
+    if method == "iqr":
+        bounded = spans.over_neighbours(df, window // 2, lambda d, keys: _add_rolling_iqr(d, least, window, k, keys))
+    else:
+        bounded = spans.over_neighbours(df, window // 2 * 2, lambda d, keys: _add_rolling_mad(d, least, window, z, keys))
+    bounded = spans.join_device_totals(bounded, df, [F.count(f).alias(f"{f}__n") for f in fields])
+    enough = {f"{f}_{c}": F.when(F.col(f"{f}__n") >= MIN_SERIES_VALUES, F.col(f"{f}_{c}")) for f in fields for c in ("lo", "hi")}
+    return bounded.withColumns(enough).drop(*[f"{f}__n" for f in fields])
 
 
-METHODS = ("iqr", "zscore")
+def _long(series: DataFrame, fields: list[str]) -> DataFrame:
+    return series.select("device_id", F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value"))
+                                                          for f in fields])).alias("r")).select("device_id", "r.*")
+
+
+def series_fences(series: DataFrame, rules: dict[str, dict], method: str = "iqr",
+                  fields: list[str] = catalog.SENSOR_FIELDS, k: float = 1.5, z: float = 3.0) -> DataFrame:
+    """Whole-series statistics and fences: ``device_id``, ``field``, ``n_values``, two statistics, ``lo``, ``hi``.
+
+    ``iqr`` gives ``q1``/``q3``; ``zscore`` gives ``mean``/``std``. One row per device and field, also for
+    a field without values; the statistics are NULL with fewer than four.
+    """
+    values, keys = _long(series, fields), ["device_id", "field"]
+    floor = F.create_map(*[F.lit(x) for pair in _least_spreads(rules, fields).items() for x in pair])[F.col("field")]
+    stats = values.groupBy(*keys).agg(F.count("value").alias("n_values"), F.avg("value").alias("mean"),
+                                      F.stddev_pop("value").alias("std"))
+    if method == "iqr":
+        stats = join_groups(stats.drop("mean", "std"), exact_quantiles(values, keys, [0.25, 0.75]), keys, "left")
+        stats = stats.withColumns({"q1": F.col("quantiles")[0], "q3": F.col("quantiles")[1]})
+    names, times = (("q1", "q3"), k) if method == "iqr" else (("mean", "std"), z)
+    first, second = (F.when(F.col("n_values") >= MIN_SERIES_VALUES, F.col(c)) for c in names)
+    spread = times * F.when(second.isNotNull(), F.greatest(second - first if method == "iqr" else second, floor))
+    return stats.select(*keys, "n_values", first.alias(names[0]), second.alias(names[1]), (first - spread).alias("lo"),
+                        ((second if method == "iqr" else first) + spread).alias("hi"))
 
 
 def add_bounds(df: DataFrame, rules: dict[str, dict], method: str = "iqr", window: int = 15,
@@ -116,22 +120,12 @@ def add_bounds(df: DataFrame, rules: dict[str, dict], method: str = "iqr", windo
     """
     if method not in METHODS:
         raise ValueError(f"unknown outlier method: {method!r}")
-    rolling = window is not None and window > 2
-    for f in fields:
-        m = float(rules[f].get("min_spread") or 0.0)
-        x = F.col(f)
-        if rolling and method == "iqr":
-            df = add_rolling_iqr(df, f, m, window, prefix=f"{f}_")
-        elif rolling:
-            df = add_rolling_mad(df, f, m, window, prefix=f"{f}_").drop(f"{f}_med")
-        elif method == "iqr":
-            _, _, lo, hi = iqr_bounds(x, m)
-            df = df.withColumns({f"{f}_lo": lo, f"{f}_hi": hi})
-        else:
-            _, _, lo, hi = zscore_bounds(x, m)
-            df = df.withColumns({f"{f}_lo": lo, f"{f}_hi": hi})
-        df = df.withColumn(f"{f}_is_outlier", _outside(x, F.col(f"{f}_lo"), F.col(f"{f}_hi")))
-    return df
+    if window is not None and window > 2:
+        df = add_rolling_bounds(df, rules, method, window, fields).drop(*[f"{f}_med" for f in fields])
+    else:
+        df = spans.join_device_totals(df, series_fences(df, rules, method, fields), [
+            F.max(F.when(F.col("field") == f, F.col(c))).alias(f"{f}_{c}") for f in fields for c in ("lo", "hi")])
+    return df.withColumns({f"{f}_is_outlier": _outside(F.col(f), F.col(f"{f}_lo"), F.col(f"{f}_hi")) for f in fields})
 
 
 def mask_outliers(df: DataFrame, rules: dict[str, dict], method: str = "iqr", window: int = 15,
@@ -146,43 +140,19 @@ def mask_outliers(df: DataFrame, rules: dict[str, dict], method: str = "iqr", wi
 
 def whole_series_summary(series: DataFrame, rules: dict[str, dict], method: str = "iqr",
                          fields: list[str] = catalog.SENSOR_FIELDS) -> DataFrame:
-    """Per device and field: the whole-series statistics, fences and number of values outside.
-
-    ``iqr`` gives ``q1``/``q3``; ``zscore`` gives ``mean``/``std``. One row per device and field,
-    also for a field without values.
-    """
-    stat_names = ("q1", "q3") if method == "iqr" else ("mean", "std")
-    df = series
-    for f in fields:
-        m = float(rules[f].get("min_spread") or 0.0)
-        s1, s2, lo, hi = (iqr_bounds if method == "iqr" else zscore_bounds)(F.col(f), m)
-        df = df.withColumns({f"{f}__s1": s1, f"{f}__s2": s2, f"{f}__lo": lo, f"{f}__hi": hi})
-    aggs = []
-    for f in fields:
-        aggs += [F.count(f).alias(f"{f}__n"), F.first(f"{f}__s1").alias(f"{f}__s1"),
-                 F.first(f"{f}__s2").alias(f"{f}__s2"), F.first(f"{f}__lo").alias(f"{f}__lo"),
-                 F.first(f"{f}__hi").alias(f"{f}__hi"),
-                 F.count_if(_outside(F.col(f), F.col(f"{f}__lo"), F.col(f"{f}__hi")))
-                 .alias(f"{f}__out")]
-    per_device = df.groupBy("device_id").agg(*aggs)
-    rows = F.explode(F.array(*[F.struct(
-        F.lit(f).alias("field"), F.col(f"{f}__n").cast("long").alias("n_values"),
-        F.col(f"{f}__s1").alias(stat_names[0]), F.col(f"{f}__s2").alias(stat_names[1]),
-        F.col(f"{f}__lo").alias("lo"), F.col(f"{f}__hi").alias("hi"),
-        F.col(f"{f}__out").cast("long").alias("n_outliers")) for f in fields]))
-    return per_device.select("device_id", rows.alias("r")).select("device_id", "r.*")
+    """The fences of :func:`series_fences` with ``n_outliers``, the number of values outside them."""
+    keys = ["device_id", "field"]
+    counted = _long(series, fields).where("value IS NOT NULL").groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
+    fences = series_fences(series, rules, method, fields)
+    outside = (join_groups(counted, fences, keys).where("value < lo OR value > hi")
+               .groupBy(*keys).agg(F.sum("n").alias("n_outliers")))
+    return join_groups(fences, outside, keys, "left").withColumn("n_outliers", F.coalesce("n_outliers", F.lit(0)).cast("long"))
 
 
 def rolling_flags(series: DataFrame, rules: dict[str, dict], method: str = "iqr",
                   window: int = 15, fields: list[str] = catalog.SENSOR_FIELDS) -> DataFrame:
     """One row per series row and field: value, rolling fences and flag (and ``med`` for MAD)."""
-    df = series
-    for f in fields:
-        m = float(rules[f].get("min_spread") or 0.0)
-        if method == "iqr":
-            df = add_rolling_iqr(df, f, m, window, prefix=f"{f}_")
-        else:
-            df = add_rolling_mad(df, f, m, window, prefix=f"{f}_")
+    df = add_rolling_bounds(series, rules, method, window, fields)
     parts = []
     for f in fields:
         items = [F.lit(f).alias("field"), F.col(f).alias("value"), F.col(f"{f}_lo").alias("lo"),

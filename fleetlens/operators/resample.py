@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens import catalog
+from fleetlens.operators import spans
 
 _RULE = re.compile(r"^\s*(\d+)\s*(ms|s|sec|min|m|h|d)\s*$")
 _UNIT_SECONDS = {"ms": 0.001, "s": 1, "sec": 1, "min": 60, "m": 60, "h": 3600, "d": 86400}
@@ -44,8 +45,11 @@ def resample(series: DataFrame, rule: str = "30s", fields: list[str] = catalog.S
     can reach. Rows carry ``k`` (bucket number) and ``origin_s`` for later steps. Expects ``<f>_is_outlier`` flags (missing ones count as false).
     """
     rule_s = rule_seconds(rule)
-    d = Window.partitionBy("device_id")
-    origin = F.unix_seconds(F.date_trunc("day", F.min("ts").over(d)))
+    if 86_400 % rule_s == 0:  # buckets counted from any midnight are the same
+        origin = F.lit(0).cast("long")
+    else:
+        series = spans.join_device_totals(series.drop("first_ts"), series, [F.min("ts").alias("first_ts")])
+        origin = F.unix_seconds(F.date_trunc("day", "first_ts"))
     flags = [F.coalesce(F.col(f"{f}_is_outlier").cast("long"), F.lit(0))
              if f"{f}_is_outlier" in series.columns else F.lit(0) for f in fields]
     per_row = (series.withColumn("origin_s", origin)

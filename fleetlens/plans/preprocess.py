@@ -1,8 +1,8 @@
 """Preprocess: clean, de-spike, resample, gap-fill, featurise and scale each device's readings.
 
-The steps run for the whole fleet in one plan. Every step is a window partitioned by
-``device_id`` (or an aggregation keyed by it), so Catalyst plans a single exchange by device for
-the whole chain. Only the empty buckets that gap filling can reach are materialised; the counts
+The steps run for the whole fleet at once. Steps on readings work on spans of a few hours, so a device
+that sends much of the data is spread over many tasks; steps on buckets, of which a device has one for
+each interval, are windows over the device. Only the empty buckets that gap filling can reach are materialised; the counts
 of all buckets and empty buckets follow from the bucket numbers.
 """
 
@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens import catalog
-from fleetlens.operators import cleaning, features, gaps, outliers, resample
+from fleetlens.operators import cleaning, features, gaps, outliers, resample, spans
 
 FIELDS = catalog.SENSOR_FIELDS
 
@@ -34,8 +34,7 @@ def eligible(raw: DataFrame, min_rows: int = 3) -> DataFrame:
 
     Adds ``rows_in``, the device's row count.
     """
-    n = F.count(F.lit(1)).over(Window.partitionBy("device_id"))
-    return raw.withColumn("rows_in", n).where(F.col("rows_in") >= min_rows)
+    return spans.join_device_totals(raw, raw, [F.count(F.lit(1)).alias("rows_in")], f"rows_in >= {min_rows}")
 
 
 def series(raw: DataFrame, rules: dict[str, dict]) -> DataFrame:
@@ -43,7 +42,7 @@ def series(raw: DataFrame, rules: dict[str, dict]) -> DataFrame:
     cols = ["device_id", "ts", "arrival", *FIELDS]
     if "rows_in" in raw.columns:
         cols.append("rows_in")
-    return cleaning.clean_ranges(cleaning.dedupe_timestamps(raw.select(*cols)), rules)
+    return cleaning.clean_ranges(cleaning.dedupe_timestamps(spans.with_span(raw.select(*cols))), rules)
 
 
 def masked(raw: DataFrame, rules: dict[str, dict], p: Params = Params()) -> DataFrame:
