@@ -1,13 +1,10 @@
 """Finding benchmark items inside documents by SimHash windows.
 
-Every window of a document that is as long as an item gets a 64-bit fingerprint: each bit is the
-majority of that bit among the hashes of the window's words. The fingerprints of the items are stored
-by four blocks of 16 bits. Two fingerprints that differ in at most seven bits agree in one of the
-blocks but for one bit, so looking up each block, and storing it also with each bit flipped, finds all
-of them. What is found is verified by the weighted share of common five-word shingles.
-
-Window lengths grow by a quarter from one to the next; an item is looked for by its first words in
-the longest window that it fills, and verified over its whole length.
+Every window of five words gets a 64-bit fingerprint: each bit is the majority of that bit among the
+hashes of the window's words. Of each item, windows from anywhere in it are stored, so many that a text
+without any of them lacks more of the item than the least similarity allows. A document that holds one
+of them may hold the item. There, every window as long as the item is compared with it by the weighted
+share of common five-word shingles, so nothing that is similar enough is missed, wherever it was edited.
 """
 
 from __future__ import annotations
@@ -25,22 +22,13 @@ from pyspark.sql import functions as F
 from fleetlens.llm import words
 
 SHINGLE = 5
-RADIUS = 7
 LEAST_SIMILARITY = 0.8
 MATCH_SCHEMA = "doc_id long, item_id long, first_word long, n_words long, similarity double"
 _LANES, _HIGH = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
-_MOST_WIDTH = 232  # a lane of the running sums has eight bits
+_FILTER_BITS = 22
 _MOST_BYTES = 16 << 20
 
 
-def window_widths() -> list[int]:
-    """Lengths of windows in words, each about a quarter longer than the one before."""
-    widths = [SHINGLE]
-    while (longer := max(widths[-1] + 1, widths[-1] * 5 // 4)) <= _MOST_WIDTH:
-        widths.append(longer)
-    return widths
-
-
 def running_sums(hashes: np.ndarray) -> np.ndarray:
     """For each of 64 bits, how many words before each place have it, in eight 8-bit lanes a number.
 
@@ -63,98 +51,112 @@ def fingerprints(sums: np.ndarray, width: int) -> np.ndarray:
     return result
 
 
-@dataclasses.dataclass
-class _Width:
-    items: np.ndarray  # numbers of the items
-    marks: np.ndarray  # their fingerprints
-    starts: list[np.ndarray]  # for each block: where the entries of each of its values begin
-    entries: list[np.ndarray]
-
-
 @dataclasses.dataclass
 class ItemIndex:
     ids: list[int | None]
-    shingles: list[dict[int, float]]  # the weight of each shingle
     lengths: list[int]
-    widths: dict[int, _Width]
+    shingles: list[np.ndarray]  # sorted
+    weights: list[np.ndarray]
+    marks: np.ndarray  # the stored fingerprints, sorted
+    items: np.ndarray  # the number of the item that each belongs to
+    seen: np.ndarray  # whether a stored fingerprint has these low bits
 
 
-def _shingles(hashes: np.ndarray) -> np.ndarray:
-    return np.unique(words.ngram_hashes(hashes, SHINGLE))
+def _low_bits(marks: np.ndarray) -> np.ndarray:
+    return (marks & np.uint64((1 << _FILTER_BITS) - 1)).astype(np.int64)
 
 
 def build_index(items: list[tuple[int | None, str | None]]) -> ItemIndex:
     """Index benchmark items. A shingle that several items share weighs less, as it tells them apart less."""
-    index, sets = ItemIndex([], [], [], {}), []
-    found: dict[int, list[tuple[int, int]]] = {}
-    widths = window_widths()
+    ids, lengths, sets, windows = [], [], [], []
     for item_id, text in items:
         data = np.frombuffer(pc.utf8_lower(pa.scalar(text or "")).as_py().encode(), np.uint8)
         hashes, _ = words.word_hashes(data, np.array([0, len(data)]), words.NOT_ALPHANUMERIC)
         if len(hashes) < SHINGLE:
             continue
-        width = max(w for w in widths if w <= len(hashes))
-        found.setdefault(width, []).append((len(index.ids), int(fingerprints(running_sums(hashes[:width]), width)[0])))
-        index.ids.append(item_id)
-        index.lengths.append(len(hashes))
-        sets.append(_shingles(hashes))
-    if sets:
-        every, times = np.unique(np.concatenate(sets), return_counts=True)
-        for each in sets:
-            index.shingles.append(dict(zip(each.tolist(), (1 / times[np.searchsorted(every, each)]).tolist())))
-    flips = np.concatenate(([0], 1 << np.arange(16)))
-    for width, pairs in found.items():
-        numbers, marks = np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs], np.uint64)
-        starts, entries = [], []
-        for block in range(4):
-            values = ((marks >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64)
-            near = (values[:, None] ^ flips).ravel()
-            order = np.argsort(near, kind="stable")
-            starts.append(np.searchsorted(near[order], np.arange((1 << 16) + 1)))
-            entries.append(order // len(flips))
-        index.widths[width] = _Width(numbers, marks, starts, entries)
-    return index
-
-
-def _candidates(marks: np.ndarray, allowed: np.ndarray, of: _Width) -> set[tuple[int, int]]:
-    """Places and items whose fingerprints differ in at most ``RADIUS`` bits."""
-    found = set()
-    for block in range(4):
-        values = ((marks >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64)
-        starts = of.starts[block]
-        at = np.flatnonzero((starts[1:] > starts[:-1])[values] & allowed)
-        first, counts = starts[values[at]], starts[values[at] + 1] - starts[values[at]]
-        total = int(counts.sum())
-        entry = of.entries[block][np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(total)]
-        place = np.repeat(at, counts)
-        near = np.bitwise_count(marks[place] ^ of.marks[entry]) <= RADIUS
-        found.update(zip(place[near].tolist(), of.items[entry[near]].tolist()))
-    return found
+        shingles, first = np.unique(words.ngram_hashes(hashes, SHINGLE), return_index=True)
+        ids.append(item_id)
+        lengths.append(len(hashes))
+        sets.append(shingles)
+        windows.append(fingerprints(running_sums(hashes), SHINGLE)[first])
+    every, times = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
+    weights = [1 / times[np.searchsorted(every, each)] for each in sets]
+    marks, numbers = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for number, (weight, window) in enumerate(zip(weights, windows)):
+        # A similar text lacks at most this weight, so it has one of the shingles that together weigh more.
+        lacking = (1 - LEAST_SIMILARITY) * weight.sum() + 1e-6
+        order = np.argsort(-weight, kind="stable")
+        stored = np.unique(window[order[:np.searchsorted(np.cumsum(weight[order]), lacking, side="right") + 1]])
+        marks.append(stored)
+        numbers.append(np.full(len(stored), number))
+    marks, numbers = np.concatenate(marks), np.concatenate(numbers)
+    order = np.argsort(marks, kind="stable")
+    seen = np.zeros(1 << _FILTER_BITS, bool)
+    seen[_low_bits(marks)] = True
+    return ItemIndex(ids, lengths, sets, weights, marks[order], numbers[order], seen)
+
+
+def _candidates(marks: np.ndarray, index: ItemIndex) -> tuple[np.ndarray, np.ndarray]:
+    """Places with a stored fingerprint, and the items it belongs to."""
+    at = np.flatnonzero(index.seen[_low_bits(marks)])
+    first, last = (np.searchsorted(index.marks, marks[at], side=side) for side in ("left", "right"))
+    counts = last - first
+    entry = np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(int(counts.sum()))
+    return np.repeat(at, counts), index.items[entry]
+
+
+def _best_window(hashes: np.ndarray, starts: int, index: ItemIndex, item: int) -> tuple[float, int]:
+    """The highest similarity of ``item`` to a window of its length, and the first word of the first such window.
+
+    Windows begin at the first ``starts`` words; the end of ``hashes`` may cut them short.
+    """
+    grams = words.ngram_hashes(hashes, SHINGLE)
+    width, known, weights = index.lengths[item] - SHINGLE + 1, index.shingles[item], index.weights[item]
+    found = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    common = known[found] == grams
+    # A shingle counts once in a window: from the window that begins after its last occurrence before this one.
+    place = np.arange(len(grams))
+    order = np.argsort(grams, kind="stable")
+    again = grams[order[1:]] == grams[order[:-1]]
+    begin = np.maximum(place - width + 1, 0)
+    begin[order[1:][again]] = np.maximum(begin[order[1:][again]], order[:-1][again] + 1)
+    sums = []
+    for value in (np.where(common, weights[found], 0), np.where(common, 0, 1)):
+        steps = np.bincount(begin, value, len(grams) + 1) - np.bincount(place + 1, value, len(grams) + 1)
+        sums.append(np.cumsum(steps)[:starts])
+    similarity = np.round(sums[0] / (weights.sum() + sums[1]), 9)
+    best = int(similarity.argmax())
+    return float(similarity[best]), best
 
 
 def _search(batches: Iterator[pa.RecordBatch], index) -> Iterator[pa.RecordBatch]:
     index = index.value
+    lengths_of = np.array(index.lengths, np.int64)
     for batch in batches:
         keys = batch.column(0).to_pylist()
-        best: dict[tuple[int, int], tuple] = {}
+        rows = []
         for row, _, data, offsets in words.text_chunks(pc.utf8_lower(batch.column(1))):
             hashes, first = words.word_hashes(data, offsets, words.NOT_ALPHANUMERIC)
-            end = np.repeat(first[1:], np.diff(first))
-            sums = running_sums(hashes)
-            for width, of in index.widths.items():
-                marks = fingerprints(sums, width)
-                allowed = np.arange(width, width + len(marks)) <= end[:len(marks)]
-                for place, item in sorted(_candidates(marks, allowed, of)):
-                    last = min(place + index.lengths[item], int(end[place]))
-                    weights = index.shingles[item]
-                    window = _shingles(hashes[place:last]).tolist()
-                    common = sum(weights[s] for s in window if s in weights)
-                    union = sum(weights.values()) + sum(s not in weights for s in window)
-                    text = row + int(np.searchsorted(first, place, side="right")) - 1
-                    match = (common / union, -(place - int(first[text - row])), last - place)
-                    if match[0] >= LEAST_SIMILARITY and match > best.get((text, item), (0,)):
-                        best[text, item] = match
-        rows = [(keys[text], index.ids[item], -place, n, share) for (text, item), (share, place, n) in best.items()]
+            places, items = _candidates(fingerprints(running_sums(hashes), SHINGLE), index)
+            texts = np.searchsorted(first, places, side="right") - 1
+            order = np.lexsort((places, items, texts))
+            order = order[places[order] + SHINGLE <= first[texts[order] + 1]]
+            places, items, texts = places[order], items[order], texts[order]
+            lengths = lengths_of[items]
+            # Places whose windows meet are looked at together.
+            new = np.ones(len(places) + 1, bool)
+            new[1:-1] = ((np.diff(texts) != 0) | (np.diff(items) != 0) | (np.diff(places) > lengths[1:]))[:len(places)]
+            edges = np.flatnonzero(new).tolist() if len(places) else []
+            best: dict[tuple[int, int], tuple[float, int, int]] = {}
+            for a, b in zip(edges[:-1], edges[1:]):
+                text, item, length = int(texts[a]), int(items[a]), int(lengths[a])
+                begin, end = int(first[text]), int(first[text + 1])
+                low, high = max(begin, int(places[a]) - length + SHINGLE), int(places[b - 1])
+                share, at = _best_window(hashes[low:min(end, high + length)], high - low + 1, index, item)
+                if share >= LEAST_SIMILARITY and share > best.get((text, item), (0,))[0]:
+                    best[text, item] = share, low + at - begin, min(length, end - low - at)
+            rows += [(keys[row + text], index.ids[item], place, n, share)
+                     for (text, item), (share, place, n) in best.items()]
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
         yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds)],
                               names=["doc_id", "item_id", "first_word", "n_words", "similarity"])

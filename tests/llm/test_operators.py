@@ -152,6 +152,50 @@ def test_benchmark_items_are_found_but_not_in_clean_text(spark):
     assert sorted((r["doc_id"], r["item_id"], r["first_word"]) for r in found) == sorted([(i, i, 60) for i in range(12)] + [(40, 11, 0)])
 
 
+def similar_items(text, items):
+    """Items with a window of ``text`` of at least 80 of 100 weighted shingles in common, by comparing every window."""
+    grams = lambda found: {tuple(found[i:i + 5]) for i in range(len(found) - 4)}
+    sets = {i: grams(t.split()) for i, t in items}
+    weight = {g: 1 / sum(g in s for s in sets.values()) for s in sets.values() for g in s}
+    found, result = text.split(), set()
+    for i, item in items:
+        for k in range(len(found) - 4):
+            window = grams(found[k:k + len(item.split())])
+            common = sum(weight[g] for g in window & sets[i])
+            if common / (sum(weight[g] for g in sets[i]) + len(window - sets[i])) >= 0.8 - 1e-9:
+                result.add(i)
+                break
+    return result
+
+
+def edited(text, first, n, seed):
+    found = text.split()
+    found[first:first + n] = [f"new{seed}x{k}" for k in range(n)]
+    return " ".join(found)
+
+
+def leaks(spark, texts, items):
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {i: set() for i in range(len(texts))}
+    for r in decontamination.find_leaks(documents(spark, list(enumerate(texts))), benchmark).collect():
+        found[r["doc_id"]].add(r["item_id"])
+    return found
+
+
+def test_edited_benchmark_items_are_found_as_by_brute_force(spark):
+    items = [(i, prose(1200 + i, n)) for i, n in enumerate((5, 9, 15, 15, 40, 100, 100))]
+    items += [(10 + i, f"{prose(1300, 30)} {prose(1301 + i, 30)}") for i in range(3)]  # these share their first half
+    texts = []
+    for i, item in items:
+        size = len(item.split())
+        for k, (first, n) in enumerate([(0, 1), (0, size // 8), (size // 2, 1), (size // 2, size // 16), (size // 3, 8), (size - 2, 2)]):
+            copy = edited(item, first, n, k)
+            texts += [copy, f"{prose(k, 20)} {copy} {prose(k + 50, 20)}"]
+    expected = {i: similar_items(t, items) for i, t in enumerate(texts)}
+    assert 40 < sum(map(len, expected.values())) < len(texts)
+    assert leaks(spark, texts, items) == expected
+
+
 def test_languages_and_quality_on_held_out_texts(spark):
     kinds = {"aa": "bcdfg", "bb": "klmnp"}
     make = lambda kind, s: " ".join(random.Random(s).choice(kinds[kind]) + random.Random(s * 99 + j).choice("aeiou") for j in range(40))
