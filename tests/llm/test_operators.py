@@ -196,6 +196,12 @@ def test_edited_benchmark_items_are_found_as_by_brute_force(spark):
     assert leaks(spark, texts, items) == expected
 
 
+def test_long_benchmark_items_are_found_wherever_they_were_edited(spark):
+    items = [(i, prose(1400 + i, 400)) for i in range(4)]
+    texts = [f"{prose(i, 30)} {edited(item, first, 30, i)} {prose(i + 50, 30)}" for i, item in items for first in (0, 20, 90, 150, 250, 370)]
+    assert leaks(spark, texts, items) == {k: {k // 6} for k in range(len(texts))}
+
+
 def test_languages_and_quality_on_held_out_texts(spark):
     kinds = {"aa": "bcdfg", "bb": "klmnp"}
     make = lambda kind, s: " ".join(random.Random(s).choice(kinds[kind]) + random.Random(s * 99 + j).choice("aeiou") for j in range(40))
