@@ -2,7 +2,7 @@
 
 A subword vocabulary splits a text at white space and between letters and punctuation before it
 merges anything, so the pieces between such borders can be encoded alone and joined again without
-changing an id. Corpora repeat their words, which makes a lookup per word several times faster than
+changing an id. The name of an added token, such as ``<|endoftext|>``, gets that token's id. Corpora repeat their words, which makes a lookup per word several times faster than
 encoding every text from scratch.
 """
 
@@ -49,13 +49,14 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self._model = self._tokenizer.model
         self.size = self._tokenizer.get_vocab_size()
         rules = json.loads(self._tokenizer.to_str())
         self._lowers = "Lowercase" in json.dumps(rules["normalizer"])
         self._drops_space = "Removed" in json.dumps(rules["pre_tokenizer"])
         self._characters = _byte_characters()
+        self._names = sorted((t["content"].encode() for t in rules["added_tokens"]), key=len, reverse=True)
+        self._name = re.compile(b"|".join(map(re.escape, self._names)))
         self._clear()
 
     def _clear(self) -> None:
@@ -75,9 +76,11 @@ class WordEncoder:
             for a, b in zip(places[:-1], places[1:]):
                 yield np.concatenate((ids[a:b], end))
 
-    @staticmethod
-    def _borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """First bytes of the pieces that encode alone as they do within their text."""
+    def _borders(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """First bytes of the pieces that encode alone as they do within their text.
+
+        The name of an added token is a piece of its own: the tokenizer takes it out before all else.
+        """
         if not len(data):
             return np.zeros(0, np.int64)
         letter = _LETTER[data]
@@ -86,6 +89,12 @@ class WordEncoder:
         border[1:-1] = (_SPACE[data[1:]] & (_SOLID[data[:-1]] | letter[:-1])
                         | _PUNCTUATION[data[1:]] & letter[:-1])
         border[offsets] = True
+        raw = data.tobytes()
+        if any(name in raw for name in self._names):
+            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+                for found in self._name.finditer(raw, a, b):
+                    border[found.start():found.end() + 1] = False
+                    border[[found.start(), found.end()]] = True
         return np.flatnonzero(border[:-1])
 
     def _look_up(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,12 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from fleetlens import session
 from fleetlens.llm import (components, decontamination, language, license_scan, line_dedup, packing, quality, queries,
-                           resharding, shingle_join, token_files, vector_dedup)
+                           resharding, shingle_join, token_files, tokens, vector_dedup)
 
 WORDS = [f"{a}{b}" for a in "bcdfgklmnprst" for b in ("ar", "el", "io", "un", "é")]
 SCHEMA = "doc_id long, text string, score double, label string, hash long, gone string"
@@ -29,7 +30,6 @@ ODD = [(1, None), (2, ""), (3, " \n "), (None, prose(1)), (4, prose(2)), (4, pro
 
 def plain_ids(name, text, end):
     tokenizer = Tokenizer.from_file(queries.tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
 
 
@@ -66,6 +66,17 @@ def test_packing_places_each_id_once(spark, rows):
     assert sum(p["length"] for p in pieces) == sum(len(plain_ids("byte_bpe_50k.json", t, 0)) for _, t in rows)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_names_of_added_tokens_get_their_ids(name):
+    # Made up for the test: texts that hold the names, whole, in part and over the border of two texts.
+    texts = ["one<|endoftext|>two", "<|endoftext|>", "a  <|endoftext|>  b <|startoftext|><|endoftext|>'s 12", "<|endof", "text|> x",
+             "<|ENDOFTEXT|>", None, "plain words, no name", "<<|endoftext|>>é<|startoftext|>"]
+    encoder = tokens.WordEncoder(queries.tokenizer_path(name))
+    got = [ids.tolist() for ids in encoder.encode(pa.array(texts), 7)]
+    assert got == [plain_ids(name, t, 7) for t in texts]
+    assert encoder.size - 1 in got[0]
+
+
 def test_differencing_evens_out_and_respects_the_capacity():
     sizes = [random.Random(3).randint(1, 100) for _ in range(300)]
     sums = [sum(sizes[i] for i in s) for s in packing.differencing(sizes, 20)]
