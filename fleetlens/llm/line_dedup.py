@@ -1,7 +1,7 @@
 """Removing repeated and slightly changed lines from a corpus.
 
 Equal lines are found by their hashes. Two longer lines also count as repeats when one word changed,
-came or went. Such pairs meet through deletion neighbourhoods: a line emits the hash of its words
+came or went, and two shorter ones when one character did, unless it is a digit. Such pairs meet through deletion neighbourhoods: a line emits the hash of its words
 without each one of them, and two lines with one changed word emit the same hash for the same place,
 while a line that lacks a word of another equals one of the other's hashes. The earliest line of each
 hash is the only one compared, so a much repeated pattern costs as many rows as it has lines.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fleetlens.llm.shared import written
 
 LEAST_WORDS = 8  # a shorter line says something else when one word changes
+_BLOCK = 64
 _ID = ["line", "check"]
 
 
@@ -37,6 +38,49 @@ def _within_one_edit(a: str, b: str) -> F.Column:
             .when(F.size(b) == F.size(a) + 1, rest(a, at) == rest(b, at + 1)).otherwise(False))
 
 
+def _earlier_neighbours(keys: DataFrame) -> DataFrame:
+    """Pairs of a line and the earliest line that shares an entry of its neighbourhood."""
+    me = F.struct("first", "line")
+    earliest = (keys.groupBy("place", "value")
+                .agg(F.min(F.when(F.col("place") >= 0, me)).alias("changed"), F.min(F.when(F.col("whole"), me)).alias("shorter"),
+                     F.min(F.when((F.col("place") < 0) & ~F.col("whole"), me)).alias("longer"), F.count(F.lit(1)).alias("n"))
+                .where("n > 1 AND (place >= 0 OR shorter IS NOT NULL)").drop("n"))
+    other = F.when(F.col("place") >= 0, F.col("changed")).when(F.col("whole"), F.col("longer")).otherwise(F.col("shorter"))
+    return (keys.join(earliest, ["place", "value"]).withColumn("other", other)
+             .where(F.col("other.first") < F.col("first")).select("line", F.col("other.line").alias("earlier")).distinct())
+
+
+def _changed_short_lines(distinct: DataFrame) -> DataFrame:
+    """Ids of distinct short lines that differ by one character or in letter case from an earlier one.
+
+    An entry holds one block of the line without one character, and a hash of all around the block. So a
+    long line without spaces isn't hashed anew for each character.
+    """
+    short = distinct.where("short IS NOT NULL").select(*_ID, "first", "short")
+    size = F.length("short")
+    part = lambda start, n: F.substring("short", start, n)
+    around = lambda b, after: F.xxhash64(b, part(F.lit(1), b * _BLOCK), part(after, size))
+    blocks = F.concat(
+        F.transform(F.sequence(F.lit(0), F.floor((size - 1) / _BLOCK).cast("int")), lambda b: F.struct(
+            b.alias("block"), around(b, (b + 1) * _BLOCK + 1).alias("around"), part(b * _BLOCK + 1, F.lit(_BLOCK)).alias("part"),
+            F.lit(False).alias("whole"))),
+        # What a line that is one character longer leaves without it.
+        F.transform(F.sequence(F.lit(0), F.floor(size / _BLOCK).cast("int")), lambda b: F.struct(
+            b.alias("block"), around(b, (b + 1) * _BLOCK).alias("around"), part(b * _BLOCK + 1, F.lit(_BLOCK - 1)).alias("part"),
+            F.lit(True).alias("whole"))))
+    entry = lambda place, value, whole: F.struct(place.alias("place"), value.alias("value"), F.lit(whole).alias("whole"))
+    places = F.filter(F.sequence(F.lit(1), F.length("part")), lambda i: ~F.substring("part", i, F.lit(1)).rlike("[0-9]"))
+    without = lambda i: F.xxhash64("around", F.concat(F.substring("part", F.lit(1), i - 1), F.substring("part", i + 1, F.length("part"))))
+    entries = F.when(F.col("whole"), F.array(entry(F.lit(-1), F.xxhash64("around", "part"), True))).when(
+        F.length("part") > 0, F.flatten(F.transform(places, lambda i: F.array(
+            entry(F.col("block") * _BLOCK + i, without(i), False), entry(F.lit(-1), without(i), False)))))
+    keys = written(short.where(size > 1).select("line", "first", F.inline(blocks))
+                   .select("line", "first", F.inline(entries)), "short-neighbourhoods")
+    earlier = short.select(F.col("line").alias("earlier"), F.col("short").alias("earlier_short"))
+    return (_earlier_neighbours(keys).join(short, "line").join(earlier, "earlier")
+            .where(F.levenshtein("short", "earlier_short", 1) >= 0).select(*_ID).distinct())
+
+
 def _changed_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Ids of distinct lines that differ by one word from an earlier one."""
     halves = distinct.where(F.size("halves") > 0).select(*_ID, "size", F.inline("halves"))
@@ -78,14 +122,7 @@ def _changed_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     hashed = lines.select("line", "first", *flags, F.explode(F.array(F.transform("words", lambda w: F.xxhash64(w)))).alias("hashes"))
     keys = written(hashed.select("line", "first", entries.alias("entries")).select("line", "first", F.inline("entries")),
                    "neighbourhoods")
-    me = F.struct("first", "line")
-    earliest = (keys.groupBy("place", "value")
-                .agg(F.min(F.when(F.col("place") >= 0, me)).alias("changed"), F.min(F.when(F.col("whole"), me)).alias("shorter"),
-                     F.min(F.when((F.col("place") < 0) & ~F.col("whole"), me)).alias("longer"), F.count(F.lit(1)).alias("n"))
-                .where("n > 1 AND (place >= 0 OR shorter IS NOT NULL)").drop("n"))
-    other = F.when(F.col("place") >= 0, F.col("changed")).when(F.col("whole"), F.col("longer")).otherwise(F.col("shorter"))
-    pairs = (keys.join(earliest, ["place", "value"]).withColumn("other", other)
-             .where(F.col("other.first") < F.col("first")).select("line", F.col("other.line").alias("earlier")).distinct())
+    pairs = _earlier_neighbours(keys)
     earlier = lines.select(F.col("line").alias("earlier"), F.col("words").alias("earlier_words"))
     return (pairs.join(lines, "line").join(earlier, "earlier").where(_within_one_edit("words", "earlier_words"))
             .select(*_ID).distinct())
@@ -96,8 +133,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are ordered by ``doc_id`` (null first) and their place in the text; white space around a line
     doesn't count. The earliest of equal lines stays, and so does a line of eight or more words unless it
-    differs by one word from an earlier one, whether or not that one stays. Lines without text always
-    stay. ``dropped_lines`` tells how many lines a row lost; a column of that name is replaced. Null and
+    differs by one word from an earlier one, whether or not that one stays. Of shorter lines, those go that
+    differ from an earlier one by one character other than a digit or in letter case; a line of a single
+    character only goes if it is repeated. Lines without text always stay. ``dropped_lines`` tells how many lines a row lost; a column of that name is replaced. Null and
     empty texts are returned as they are. Rows that repeat both ``doc_id`` and ``text`` are the same
     document and keep the same lines.
     """
@@ -114,13 +152,15 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     lines = (docs.where("text IS NOT NULL")
              .select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "text_line"))
              .where(line != "").select("doc_id", "text_key", "at", F.xxhash64(line).alias("line"), F.crc32(line).alias("check"),
-                                       words.alias("words")))
+                                       words.alias("words"), F.lower(line).alias("lowered")))
     lines = written(lines.select("doc_id", "text_key", "at", *_ID, size.alias("size"),
-                                 F.when(size >= LEAST_WORDS, halves).alias("halves")), "lines")
+                                 F.when(size >= LEAST_WORDS, halves).alias("halves"),
+                                 F.when(size < LEAST_WORDS, F.col("lowered")).alias("short")), "lines")
     place = F.struct("doc_id", "text_key", "at")
     distinct = written(lines.groupBy(*_ID).agg(F.min(place).alias("first"), F.max(place).alias("last"),
-                                               F.first("size").alias("size"), F.first("halves").alias("halves")), "distinct-lines")
-    changed = _changed_lines(docs, distinct.drop("last")).withColumn("changed", F.lit(True))
+                                               F.first("size").alias("size"), F.first("halves").alias("halves"),
+                                               F.first("short").alias("short")), "distinct-lines")
+    changed = _changed_lines(docs, distinct.drop("last", "short")).union(_changed_short_lines(distinct)).withColumn("changed", F.lit(True))
     repeats = (distinct.select(*_ID, "first", "last").join(changed, _ID, "left")
                .where("changed OR first <> last").select(*_ID, "first", "changed"))
     gone = (lines.select("doc_id", "text_key", "at", *_ID).join(repeats, _ID)

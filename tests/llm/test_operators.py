@@ -124,10 +124,19 @@ def test_repeated_and_slightly_changed_lines_go(spark):
             (7, None), (8, ""), (9, "other\nother")]
     # The fifth row has two words for one, which are two edits.
     got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(documents(spark, rows)).collect()}
-    assert got == {1: rows[0][1], 2: "short lime\nother", 3: "", 4: "", 5: rows[4][1], 6: "", 7: None, 8: "", 9: ""}
+    assert got == {1: rows[0][1], 2: "other", 3: "", 4: "", 5: rows[4][1], 6: "", 7: None, 8: "", 9: ""}
     assert line_dedup.drop_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_short_lines_that_differ_by_one_character_go(spark):
+    path = "x" * 70 + "/" + "y" * 80
+    rows = [(1, "Share this page\nPage 1\nA\nabcd\n" + path), (2, "Share this page!"), (3, "SHARE THIS PAGE"), (4, "Share his page"),
+            (5, "Page 2"), (6, "Page 12"), (7, "B"), (8, "Share that page"), (9, "bacd"), (10, path.replace("/", "-")), (11, path + "y"),
+            (12, path[1:]), (13, path[2:] + "z"), (14, "pages 1"), (15, "Page. 1")]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(documents(spark, rows)).collect()}
+    assert {i for i, t in rows if got[i] != t} == {2, 3, 4, 10, 11, 12, 14, 15}
+
+
 def test_license_phrases_and_notices(spark):
     bsd = next(t for t, label in license_scan.NOTICES if label == "bsd")
     rows = [(1, "Licensed under the MIT License. Also CC BY-NC 4.0, under the MIT license"), (2, "the mit license"),
