@@ -168,9 +168,9 @@ def _predict(batches: Iterator[pa.RecordBatch], model, text_at: int, names: list
     model = model.value
     for batch in batches:
         langs, scores, accepted = [], [], []
-        for _, _, data, offsets in words.text_chunks(batch.column(text_at)):
-            letters = np.concatenate(([0], np.cumsum(_LETTER[data])))[offsets]
-            known = (np.diff(letters) > 0) & bool(model.languages)
+        has_letter = batch.column(text_at + 1).to_numpy(zero_copy_only=False)
+        for a, b, data, offsets in words.text_chunks(batch.column(text_at)):
+            known = has_letter[a:b] & bool(model.languages)
             sure = np.zeros((len(known), max(1, len(model.languages))))
             if known.any():
                 sure = _softmax(model.logits(data, offsets) / model.temperature)
@@ -180,7 +180,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model, text_at: int, names: list
             accepted.append(known & (sure.max(axis=1) >= model.threshold))
         new = [pa.array(langs, pa.string()), *(pa.array(np.concatenate(x) if x else []).cast(k) for x, k in
                                                ((scores, pa.float64()), (accepted, pa.bool_())))]
-        yield pa.RecordBatch.from_arrays([*(c for i, c in enumerate(batch.columns) if i != text_at), *new],
+        yield pa.RecordBatch.from_arrays([*batch.columns[:text_at], *new],
                                          names=names)
 
 
@@ -190,8 +190,10 @@ def predict(docs: DataFrame, model: LanguageModel, keep: list[str | F.Column]) -
     A text that is null or has no letter is ``und`` with score 0 and isn't accepted. The model, of a
     size fixed by its parameters, is sent to every executor.
     """
-    chosen = docs.select(*keep, F.col("text").cast("string").alias("text_to_classify"))
-    result = chosen.drop("text_to_classify").schema
+    text = F.col("text").cast("string")
+    has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    chosen = docs.select(*keep, text.alias("text_to_classify"), has_letter.alias("text_has_letter"))
+    result = chosen.drop("text_to_classify", "text_has_letter").schema
     for name, kind in (("lang_pred", "string"), ("score", "double"), ("accepted", "boolean")):
         result = result.add(name, kind)
     sent = docs.sparkSession.sparkContext.broadcast(model)

@@ -231,6 +231,9 @@ def test_languages_and_quality_on_held_out_texts(spark):
     got = {r["doc_id"]: r for r in language.predict(documents(spark, rows), model, ["doc_id"]).collect()}
     assert all(got[i]["lang_pred"] == k for i, (k, _) in enumerate(texts[160:]))
     assert (got[900]["lang_pred"], got[901]["lang_pred"], got[900]["score"]) == ("und", "und", 0.0)
+    symbols = ["\u2014", "\u2026", "100 \u20ac", "\U0001f600 \U0001f680", "\u0663\u0664", "\u00e9t\u00e9", "\u4f60\u597d"]
+    got = {r["doc_id"]: r for r in language.predict(documents(spark, list(enumerate(symbols))), model, ["doc_id"]).collect()}
+    assert [got[i]["lang_pred"] == "und" for i in range(7)] == [True] * 5 + [False] * 2 and got[0]["score"] == 0
     labelled = spark.createDataFrame([(t if s % 2 else f"{t} $$$ !!", s % 2) for s, (_, t) in enumerate(texts)], "text string, label int")
     judge = quality.train(labelled)
     rows = [(1, prose(1)), (2, prose(2) + " $$$ !!"), (3, None), (4, "")]
