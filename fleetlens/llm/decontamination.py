@@ -23,7 +23,7 @@ from fleetlens.llm import words
 
 SHINGLE = 5
 LEAST_SIMILARITY = 0.8
-MATCH_SCHEMA = "doc_id long, item_id long, first_word long, n_words long, similarity double"
+MATCH_SCHEMA = "doc_id long, item_id long, first_word long, n_words long, similarity double, text_key long"
 _LANES, _HIGH = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
 _FILTER_BITS = 22
 _MOST_BYTES = 16 << 20
@@ -133,7 +133,7 @@ def _search(batches: Iterator[pa.RecordBatch], index) -> Iterator[pa.RecordBatch
     index = index.value
     lengths_of = np.array(index.lengths, np.int64)
     for batch in batches:
-        keys = batch.column(0).to_pylist()
+        keys, text_keys = batch.column(0).to_pylist(), batch.column(2).to_pylist()
         rows = []
         for row, _, data, offsets in words.text_chunks(pc.utf8_lower(batch.column(1))):
             hashes, first = words.word_hashes(data, offsets, words.NOT_ALPHANUMERIC)
@@ -155,18 +155,18 @@ def _search(batches: Iterator[pa.RecordBatch], index) -> Iterator[pa.RecordBatch
                 share, at = _best_window(hashes[low:min(end, high + length)], high - low + 1, index, item)
                 if share >= LEAST_SIMILARITY and share > best.get((text, item), (0,))[0]:
                     best[text, item] = share, low + at - begin, min(length, end - low - at)
-            rows += [(keys[row + text], index.ids[item], place, n, share)
+            rows += [(keys[row + text], index.ids[item], place, n, share, text_keys[row + text])
                      for (text, item), (share, place, n) in best.items()]
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
-        yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds)],
-                              names=["doc_id", "item_id", "first_word", "n_words", "similarity"])
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64())
+        yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)],
+                              names=["doc_id", "item_id", "first_word", "n_words", "similarity", "text_key"])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where ``docs`` (``doc_id``, ``text``) hold items of ``benchmark`` (``item_id``, ``text``).
 
     One row for each document and item found in it: ``doc_id``, ``item_id``, the first word of the best
-    window, its length and the similarity. Letter case and punctuation don't count. Items of fewer than
+    window, its length, the similarity and ``text_key``, the text's ``xxhash64``. Letter case and punctuation don't count. Items of fewer than
     five words have no shingle and aren't searched for; null and empty texts hold nothing. Repeated rows
     give repeated results. Other columns are ignored.
 
@@ -177,7 +177,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     slices = max(1, -(-total // _MOST_BYTES))
-    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                         F.xxhash64(F.col("text").cast("string")).alias("text_key"))
     found = None
     for k in range(slices):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == k)

@@ -81,7 +81,7 @@ def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the place."""
-    return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return decontamination.find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark")).drop("text_key")
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fleetlens import session
 from fleetlens.llm import (components, decontamination, language, license_scan, line_dedup, packing, quality, queries,
                            resharding, shingle_join, token_files, tokens, vector_dedup)
@@ -222,6 +223,14 @@ def test_long_benchmark_items_are_found_wherever_they_were_edited(spark):
     assert leaks(spark, texts, items) == {k: {k // 6} for k in range(len(texts))}
 
 
+def test_leaking_documents_without_an_id_go(spark, monkeypatch):
+    benchmark = spark.createDataFrame([(1, prose(1500))], "item_id long, text string")
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: benchmark)
+    rows = [(None, prose(1500)), (None, prose(1501)), (1, prose(1500)), (2, prose(1502)), (3, None)]
+    kept = corpus_pipeline.drop_leaks(spark, documents(spark, rows), "").collect()
+    assert {(r["doc_id"], r["text"]) for r in kept} == {rows[1], rows[3], rows[4]}
+
+
 def test_languages_and_quality_on_held_out_texts(spark):
     kinds = {"aa": "bcdfg", "bb": "klmnp"}
     make = lambda kind, s: " ".join(random.Random(s).choice(kinds[kind]) + random.Random(s * 99 + j).choice("aeiou") for j in range(40))
