@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import session
-from fleetlens.llm import (decontamination, language, license_scan, line_dedup, packing, quality, resharding,
-                           shingle_join, token_files, vector_dedup)
+from fleetlens.llm import (alignment, decontamination, language, license_scan, line_dedup, packing, pages, quality,
+                           resharding, shingle_join, spelling, token_files, vector_dedup)
+from fleetlens.llm.shared import written
 from fleetlens.sources.tables import read_table
 
 
@@ -92,3 +93,21 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def unrepeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that earlier ones repeat."""
     return line_dedup.drop_repeated_lines(read_table(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document."""
+    found = alignment.align(read_table(spark, root, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                            tokenizer_path("piece_bpe_32k.model"), ["doc_id"])
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """The longer words of all documents, each with the frequent word that it is probably a variant of."""
+    words = written(spelling.count_words(read_table(spark, root, "documents")), "words")
+    return spelling.group_variants(words)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract(read_table(spark, root, "pages"), ["page_id", "url"])
