@@ -121,5 +121,5 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark, model):
 
 def test_main_text_may_start_and_end_once_on_a_path():
     #        page, wrapper, article, paragraph, advert, text in the advert
-    parents, odds = [0, 0, 1, 2, 2, 4], [-5.0, -4.0, 5.0, -1.0, -6.0, 3.0]
+    parents, odds = [0, 0, 1, 2, 2, 4], [-5.0, -4.0, 5.0, -0.5, -6.0, 2.5]
     assert pages.choose(parents, odds) == [False, False, True, True, False, False]
