@@ -14,19 +14,16 @@ from pyspark.sql import functions as F
 JSON_WS = "[ \\t\\n\\r]"
 
 
-# Follows a payload in the array that it is parsed in.
-_END = "end of payload"
-
-
 def parse(payload: Column) -> Column:
     """Parse text into a VARIANT, NULL when it is not one JSON value between optional white space.
 
     Spark's parser stops after the first complete value and ignores what follows. The payload is
-    therefore parsed as the first element of an array that a known text closes: anything after the
-    value breaks the array or changes its length.
+    therefore parsed as the first element of an array that the payload's own hash closes, which no
+    payload can hold: anything after the value breaks the array or changes its length.
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END}"]')))
-    alone = lambda v: ((F.try_variant_get(v, "$[1]", "string") == _END)
+    end = F.sha2(payload, 256)
+    whole = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), end, F.lit('"]')))
+    alone = lambda v: ((F.try_variant_get(v, "$[1]", "string") == end)
                        & F.variant_get(v, "$[2]", "variant").isNull())
     return F.element_at(F.transform(F.array(whole), lambda v: F.when(alone(v), F.variant_get(v, "$[0]", "variant"))), 1)
 

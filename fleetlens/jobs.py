@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import catalog, session
 from fleetlens.functions import timeutil
-from fleetlens.operators import (asof, cleaning, delivery, features, gaps, latency, monitor,
+from fleetlens.operators import (asof, cleaning, delivery, features, gaps, latency, loss, monitor,
                                  outliers, routing, sequence, validate)
 from fleetlens.operators import resample as resampling
 from fleetlens.operators import resample as _resample_ops
@@ -116,6 +116,11 @@ def classify_sequence(spark: SparkSession, root: str) -> DataFrame:
             .select("arrival", "device_id", "seq", "uptime_s", "status", "lost"))
 
 
+def true_packet_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Packets of each device that never arrived, late and re-sent ones not counted as lost."""
+    return loss.true_packet_loss(_frames(spark, root).validated.where("ok"))
+
+
 def asof_rtt(spark: SparkSession, root: str) -> DataFrame:
     """Each stored message with its device's latest earlier round-trip time."""
     return (ingest.stored(_frames(spark, root).classified)
@@ -467,15 +472,15 @@ def storage_stats(spark: SparkSession, root: str) -> DataFrame:
 KNOWN_POINT_FIELDS = ["temperature", "humidity", "distance_cm", "light_lux", "seq"]
 
 
-def range_scan(spark: SparkSession, root: str, start="2026-11-03T00:00:00",
-               stop="2026-11-03T06:00:00", device: str | None = None,
-               fields: list[str] | None = None, as_of=None) -> DataFrame:
-    """Raw readings with ``start <= ts < stop`` (start may be a look-back before ``as_of``),
-    optionally one device and some fields, ordered by ts then arrival."""
-    if isinstance(start, str) and as_of is not None and not start[:1].isdigit():
-        start = timeutil.instant(as_of) - timeutil.lookback(start)
-    elif isinstance(start, str) and as_of is not None and timeutil._LOOKBACK.match(start):
+def range_scan(spark: SparkSession, root: str, start="2026-11-03T00:00:00", stop=None, device: str | None = None,
+               fields: list[str] | None = None, as_of="2026-11-03T06:00:00") -> DataFrame:
+    """Raw readings with ``start <= ts < stop``, optionally one device and some fields, ordered by ts then arrival.
+
+    ``start`` may be a look-back such as ``6h`` before ``as_of``, which is also where the range ends by default.
+    """
+    if isinstance(start, str) and timeutil.is_lookback(start):
         start = timeutil.instant(as_of) - timeutil.lookback(start)
+    stop = as_of if stop is None else stop
     df = monitor.in_range(_raw(spark, root), timeutil.instant(start), timeutil.instant(stop))
     if device is not None:
         df = df.where(F.col("device_id") == device)

@@ -23,6 +23,7 @@ def _telemetry(spark, payloads):
     ('{"a":1} {"b":2}', "invalid_json"),
     ("12 34", "invalid_json"),
     ("1],[2", "invalid_json"),
+    ('{"a":1},"end of payload"] junk', "invalid_json"),
     ("", "invalid_json"),
     ('{"a":', "invalid_json"),
     ("42", "not_object"),
