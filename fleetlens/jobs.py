@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import catalog, session
 from fleetlens.functions import timeutil
-from fleetlens.operators import (asof, cleaning, delivery, features, gaps, latency, loss, monitor,
+from fleetlens.operators import (alerts, asof, cleaning, delivery, features, gaps, latency, loss, monitor,
                                  outliers, routing, sequence, validate)
 from fleetlens.operators import resample as resampling
 from fleetlens.operators import resample as _resample_ops
@@ -358,6 +358,11 @@ def threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
     return monitor.threshold_alerts(monitor.latest_values(_raw(spark, root)), _rules(spark, root))
 
 
+def alert_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every past threshold alert: when it began, how bad it got and when it cleared."""
+    return alerts.alert_history(_raw(spark, root), _rules(spark, root))
+
+
 def local_series(spark: SparkSession, root: str, zone: str = "Asia/Ho_Chi_Minh") -> DataFrame:
     """Per-field non-NULL readings with display-zone wall-clock times."""
     return monitor.local_series(_raw(spark, root), zone)

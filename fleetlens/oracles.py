@@ -118,6 +118,26 @@ WHERE ts >= TIMESTAMPTZ '2026-11-03 00:00:00+00' AND ts < TIMESTAMPTZ '2026-11-0
 ORDER BY device_id
 """
 
+# Runs of neighbouring values beyond their sensor's alert threshold, per device and sensor.
+ALERT_HISTORY_SQL = """
+WITH v AS (
+  SELECT DISTINCT device_id, field, ts, arrival, value FROM (
+    UNPIVOT (SELECT device_id, ts, arrival, temperature, humidity, distance_cm, light_lux FROM sensor_raw)
+    ON temperature, humidity, distance_cm, light_lux INTO NAME field VALUE value)),
+a AS (
+  SELECT v.*, r.alert_op, CASE WHEN alert_op = '>' THEN value > alert_threshold ELSE value < alert_threshold END AS alert,
+         lead(ts) OVER w AS next_ts, row_number() OVER w AS place
+  FROM v JOIN field_rules r USING (field) WHERE r.alert_op IS NOT NULL
+  WINDOW w AS (PARTITION BY device_id, field ORDER BY ts, arrival)),
+e AS (
+  SELECT *, place - row_number() OVER (PARTITION BY device_id, field ORDER BY ts, arrival) AS island FROM a WHERE alert),
+f AS (SELECT *, max(place) OVER (PARTITION BY device_id, field, island) AS last_place FROM e)
+SELECT device_id, field, row_number() OVER (PARTITION BY device_id, field ORDER BY min(place)) AS episode,
+       min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n,
+       CASE WHEN alert_op = '>' THEN max(value) ELSE min(value) END AS worst, max(next_ts) FILTER (WHERE place = last_place) AS cleared_ts
+FROM f GROUP BY device_id, field, island, alert_op
+"""
+
 ORACLE_SQL = {
     "delivery_kpis": DELIVERY_KPIS_SQL,
     "processed_summary": PROCESSED_SUMMARY_SQL,
@@ -130,4 +150,5 @@ ORACLE_SQL = {
     "latest_values": LATEST_VALUES_SQL,
     "latest_clock_skew": LATEST_CLOCK_SKEW_SQL,
     "list_devices": LIST_DEVICES_SQL,
+    "alert_history": ALERT_HISTORY_SQL,
 }

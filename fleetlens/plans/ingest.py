@@ -10,7 +10,9 @@ a lost executor does not force the fold to run again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +28,20 @@ TIME_WARNING = "ts_replaced_by_gateway"
 class IngestFrames:
     routed: DataFrame
     validated: DataFrame
+    accepted: DataFrame
     pongs: DataFrame
-    classified: DataFrame
     refused: DataFrame
+    fold: Callable[[DataFrame, DataFrame], DataFrame]
+
+    @cached_property
+    def classified(self) -> DataFrame:
+        """Accepted telemetry with its sequence status and round-trip time."""
+        return self.fold(self.accepted, self.pongs)
 
 
 def build(envelopes: DataFrame, rules: dict[str, dict], org: str = "halden",
           group: str = "g07", fold=None) -> IngestFrames:
-    """The ingest plan's frames, lazily; nothing runs until an output is written or collected.
+    """The ingest plan's frames, lazily. Batch classification counts the devices' rows when it is first asked for.
 
     ``fold`` classifies accepted telemetry given the kept pongs; the default is the batch fold
     (:func:`fleetlens.operators.sequence.sequence_fold`); streams pass their stateful variant.
@@ -54,12 +62,12 @@ def build(envelopes: DataFrame, rules: dict[str, dict], org: str = "halden",
                         F.when(F.size(other_warn) > 0, F.array_join(other_warn, ";"))
                         .alias("detail")))
     pongs = routing.rtt_samples(routed)
-    classified = (fold or sequence.sequence_fold)(accepted, pongs)
+    sizes = tele.select(F.col("topic_device").alias("device_id"), "recv_ms")
     refused = (validated.where(~F.col("ok"))
                .select("arrival", "topic", "recv_ms",
                        F.array_join("errors", ",").alias("reason"), "payload",
                        routing.device_or_unknown().alias("device_id")))
-    return IngestFrames(routed, validated, pongs, classified, refused)
+    return IngestFrames(routed, validated, accepted, pongs, refused, fold or partial(sequence.sequence_fold, sizes=sizes))
 
 
 def stored(classified: DataFrame) -> DataFrame:
