@@ -32,7 +32,7 @@ from fleetlens import session
 from fleetlens.llm.shared import written
 from fleetlens.llm.tokens import _byte_characters
 
-_MOST_WORDS, _MOST_CODES = 1_000_000, 16_000_000  # remembered by a worker
+_MOST_WORDS, _MOST_CODES = 600_000, 10_000_000  # remembered by a worker
 _WORDS_A_TEXT = 64
 _PORTION = 4_000_000  # bytes of texts looked up at a time
 _FOUND = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<long>"

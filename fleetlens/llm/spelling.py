@@ -74,11 +74,12 @@ def _walk(words: DataFrame, shared: str, backwards: bool) -> list[DataFrame]:
             F.count(F.lit(1)).alias("below"), F.min("other").alias("other"), F.min("other_n").alias("other_n"),
             F.min(F.struct("size", "depth")).alias("at")), "trie-edges")
         own = F.expr("substring(word, position + 1, 1)")
-        steps = written(states.join(edges, "node").where((F.col("edits") == 0) | (F.col("letter") == own)),
-                        "trie-steps")
-        # The sign of an edit is told by the length of the word it leads to.
-        near = steps.where("below = 1 AND levenshtein(word, other, 1) = 1 AND length(other) >= size")
-        near = near.where("edits = 0 OR length(other) - size = edits - 1")
+        # Below a node with one word, the walk ends: what an edit did is told by that word's length.
+        ends = ("below = 1 AND levenshtein(word, other, 1) = 1 AND length(other) >= size"
+                " AND (edits = 0 OR length(other) - size = edits - 1)")
+        steps = written(states.join(edges, "node").where((F.col("edits") == 0) | (F.col("letter") == own))
+                        .where(f"below > 1 OR ({ends})"), "trie-steps")
+        near = steps.where("below = 1")
         if backwards:
             near = near.where("left(reverse(word), size div 2) <> left(reverse(other), size div 2)")
         found.append(near.select("word", "n", "other", "other_n"))
