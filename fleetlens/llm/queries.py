@@ -47,10 +47,20 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return language.predict(docs.withColumn("held_out", held_out(5, 0)), model, ["doc_id", "held_out"])
 
 
-def quality_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their quality label, without the held-out third."""
-    marked = labels.select("doc_id", F.col("quality").alias("label"))
-    return docs.select("doc_id", "text").where(~held_out(3, 1)).join(marked, "doc_id")
+def quality_labels(docs: DataFrame, labels: DataFrame, most: int = 4000) -> DataFrame:
+    """``text`` and ``label`` of up to ``most`` distinct labelled texts, without the held-out third.
+
+    They are the texts with the lowest hashes. They are chosen by ids and hashes alone, and only their texts are
+    then fetched; null texts count as empty, and of rows with the same text one is chosen.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    hashed = docs.where(~held_out(3, 1)).select("doc_id", F.xxhash64(text).alias("text_hash"))
+    marked = labels.where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("label"))
+    chosen = (hashed.join(marked, "doc_id").groupBy("text_hash").agg(F.min(F.struct("doc_id", "label")).alias("first"))
+              .orderBy("text_hash").limit(most).select("first.doc_id", "text_hash", "first.label"))
+    fetched = (docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
+               .join(F.broadcast(chosen), ["doc_id", "text_hash"]).select("text", "label"))
+    return written(fetched, "labelled-texts")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

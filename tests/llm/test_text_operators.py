@@ -123,3 +123,17 @@ def test_main_text_may_start_and_end_once_on_a_path():
     #        page, wrapper, article, paragraph, advert, text in the advert
     parents, odds = [0, 0, 1, 2, 2, 4], [-5.0, -4.0, 5.0, -0.5, -6.0, 2.5]
     assert pages.choose(parents, odds) == [False, False, True, True, False, False]
+
+
+def test_labelled_texts_are_distinct_and_bounded(spark):
+    texts = [(i, prose(i % 40)) for i in range(120)] + [(120, None), (121, ""), (None, "x"), (5, prose(5))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(122)] + [(5, 1, 0), (None, 1, 0), (7, None, 0)],
+                                   "doc_id long, quality int, toxic int")
+    learned = {i for i, in docs.where(~queries.held_out(3, 1)).select("doc_id").collect() if i is not None}
+    given = {text or "" for i, text in texts if i in learned}
+    got = queries.quality_labels(docs, labels).collect()
+    assert {r["text"] for r in got} == given
+    assert all(r["label"] in {i % 2 for i, t in texts if i in learned and (t or "") == r["text"]} | {1} for r in got)
+    few = {r["text"] for r in queries.quality_labels(docs, labels, most=10).collect()}
+    assert len(few) == 10 and few < given
