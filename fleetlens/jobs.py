@@ -18,8 +18,8 @@ from fleetlens.functions import timeutil
 from fleetlens.operators import (alerts, asof, cleaning, delivery, features, gaps, latency, loss, monitor,
                                  outliers, routing, sequence, validate)
 from fleetlens.operators import resample as resampling
-from fleetlens.operators import resample as _resample_ops
-from fleetlens.plans import ingest
+from fleetlens.operators import timeline
+from fleetlens.plans import ingest, ingest_writer, lifecycle, preprocess_writer
 from fleetlens.plans import preprocess as prep
 from fleetlens.sources import csv_series, maintenance, point_log, store, tables
 
@@ -160,7 +160,6 @@ def dead_letters(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_run(spark: SparkSession, root: str) -> DataFrame:
     """Full ingest: writes every output table and returns one outcome row per telemetry message."""
-    from fleetlens.plans import ingest_writer
     out = session.new_work_dir(spark, "ingest")
     return ingest_writer.run(spark, _frames(spark, root), out)
 
@@ -310,17 +309,28 @@ def scaler_params(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preprocess(spark: SparkSession, root: str) -> DataFrame:
-    """Processed 30-second buckets for every device (rolling IQR outliers, fill limit 3), written as
-    ``sensor_processed`` to a new store and read back."""
-    buckets = prep.preprocess(_raw(spark, root), _rules(spark, root))
-    return _stored_buckets(spark, buckets, session.new_work_dir(spark, "preprocess"))
+    """Processed 30-second buckets for every device (rolling IQR outliers, fill limit 3).
+
+    They are merged into the ``sensor_processed`` of a new store. Its folder ``exports`` gets CSV files of each
+    device's readings and buckets, and the report as JSON.
+    """
+    out = session.new_work_dir(spark, "preprocess")
+    preprocess_writer.run(spark, _raw(spark, root), _rules(spark, root), out, f"{out}/exports")
+    return maintenance.read(spark, out, "sensor_processed").select(*prep.OUTPUT_COLUMNS)
 
 
-def _stored_buckets(spark: SparkSession, buckets: DataFrame, store_root: str) -> DataFrame:
-    stored = buckets.select("device_id", F.lit("30s").alias("rule"), F.lit("iqr").alias("outlier_method"),
-                            F.date_trunc("second", "ts").alias("ts"), *catalog.PROCESSED_VALUE_COLUMNS)
-    maintenance.create_store(spark, store_root, {"sensor_processed": stored})
-    return maintenance.read(spark, store_root, "sensor_processed").select(*prep.OUTPUT_COLUMNS)
+def backfill_processed(spark: SparkSession, root: str, start="2026-11-02T12:00:00", stop="2026-11-03T12:00:00",
+                       device: str | None = None, rules=("30s", "1min", "5min"), methods=("iqr", "zscore")) -> DataFrame:
+    """Processed buckets of the readings with ``start <= ts < stop``, for each bucket length and outlier method.
+
+    Readings outside the range play no part. The buckets are merged into the ``sensor_processed`` of a new store.
+    """
+    raw = monitor.in_range(_raw(spark, root), timeutil.instant(start), timeutil.instant(stop))
+    if device is not None:
+        raw = raw.where(F.col("device_id") == device)
+    out = session.new_work_dir(spark, "backfill")
+    return preprocess_writer.backfill(spark, raw, _rules(spark, root), out, rules, methods).select(
+        "device_id", "rule", "outlier_method", *prep.OUTPUT_COLUMNS[1:])
 
 
 def preprocess_report(spark: SparkSession, root: str) -> DataFrame:
@@ -409,6 +419,17 @@ def residual_markers(spark: SparkSession, root: str) -> DataFrame:
         "arrival", "device_id", "field", "ts", "raw_value", "bucket_ts", "matched_value", "s")
 
 
+def raw_vs_processed(spark: SparkSession, root: str, as_of="2026-11-03T12:00:00", lookback_minutes: int = 1440,
+                     rule: str = "30s", method: str = "iqr", device: str | None = None) -> DataFrame:
+    """Chart points that lay the look-back's readings over their processed series, with outliers marked."""
+    stop = timeutil.instant(as_of)
+    recent = [monitor.in_range(df, stop - dt.timedelta(minutes=lookback_minutes), stop)
+              for df in (_raw(spark, root), _table(spark, root, "sensor_processed"))]
+    if device is not None:
+        recent = [df.where(F.col("device_id") == device) for df in recent]
+    return asof.overlay(*recent, rule, method)
+
+
 def processed_overview(spark: SparkSession, root: str) -> DataFrame:
     """Per device and sensor: processed bucket counts and sums, markers and matched readings."""
     return asof.processed_overview(_raw(spark, root), _table(spark, root, "sensor_processed"))
@@ -465,6 +486,15 @@ def quality_overview(spark: SparkSession, root: str) -> DataFrame:
                                      _table(spark, root, "rejected"), _raw_retention(spark, root))
 
 
+def fleet_timeline(spark: SparkSession, root: str, as_of="2026-11-03T12:00:00", lookback_minutes: int = 1440,
+                   step_minutes: int = 60) -> DataFrame:
+    """Delivery counts and end-to-end latency of each device for every hour of the look-back."""
+    stop = timeutil.instant(as_of)
+    return timeline.fleet_timeline(
+        _raw(spark, root), *[_table(spark, root, t) for t in ("quality_event", "rejected", "pipeline_metrics")],
+        stop - dt.timedelta(minutes=lookback_minutes), stop, dt.timedelta(minutes=step_minutes))
+
+
 def storage_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per bucket and measurement: points, non-NULL field values, retention and megabytes."""
     stored = {m: _table(spark, root, m) for m in catalog.MEASUREMENTS}
@@ -498,12 +528,12 @@ def range_scan(spark: SparkSession, root: str, start="2026-11-03T00:00:00", stop
 
 def window_mean(spark: SparkSession, root: str, every_s: int = 10) -> DataFrame:
     """10-second means of every series and field of the long-form points, empty windows kept."""
-    return _resample_ops.window_mean(_table(spark, root, "field_points"), every_s)
+    return resampling.window_mean(_table(spark, root, "field_points"), every_s)
 
 
 def pivot_fields(spark: SparkSession, root: str) -> DataFrame:
     """Long-form points as one wide row per series and time."""
-    return _resample_ops.pivot_fields(_table(spark, root, "field_points"), KNOWN_POINT_FIELDS)
+    return resampling.pivot_fields(_table(spark, root, "field_points"), KNOWN_POINT_FIELDS)
 
 
 def point_log_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -521,8 +551,8 @@ def envelopes_to_processed(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the broker messages, store their readings, preprocess these and store the buckets."""
     work = session.new_work_dir(spark, "envelopes-to-processed")
     maintenance.create_store(spark, work, {"sensor_raw": ingest.raw_points(_frames(spark, root).classified)})
-    buckets = prep.preprocess(maintenance.read(spark, work, "sensor_raw"), _rules(spark, root))
-    return _stored_buckets(spark, buckets, work)
+    lifecycle.preprocess(spark, work, _rules(spark, root))
+    return maintenance.read(spark, work, "sensor_processed").select(*prep.OUTPUT_COLUMNS)
 
 
 # ---------------------------------------------------------------- sinks and table maintenance
@@ -550,11 +580,8 @@ def upsert_points(spark: SparkSession, root: str) -> DataFrame:
 def processed_sink(spark: SparkSession, root: str) -> DataFrame:
     """Merge this run's processed buckets into the stored table under rule 30s and method iqr."""
     work = _store_copy(spark, root, ["sensor_processed"], "processed-sink")
-    new = prep.preprocess(_raw(spark, root), _rules(spark, root)).select(
-        "device_id", F.lit("30s").alias("rule"), F.lit("iqr").alias("outlier_method"),
-        F.date_trunc("second", "ts").alias("ts"), *catalog.PROCESSED_VALUE_COLUMNS)
-    maintenance.upsert(spark, work, "sensor_processed", new, catalog.PROCESSED_KEYS,
-                       catalog.PROCESSED_VALUE_COLUMNS)
+    buckets = prep.preprocess(_raw(spark, root), _rules(spark, root))
+    preprocess_writer.merge(spark, work, preprocess_writer.stored_buckets(buckets, prep.Params()))
     return maintenance.read(spark, work, "sensor_processed").select(*catalog.PROCESSED_COLUMNS)
 
 
@@ -568,6 +595,23 @@ def expire_retention(spark: SparkSession, root: str, as_of="2026-11-10T12:00:00"
     return maintenance.read(spark, work, "sensor_raw").select(*catalog.SENSOR_RAW_COLUMNS)
 
 
+def store_lifecycle(spark: SparkSession, root: str, store_root: str | None = None, as_of="2026-11-10T12:00:00"
+                    ) -> DataFrame:
+    """Fill the store at ``store_root`` from raw messages, preprocess what it holds, then expire old rows.
+
+    Without ``store_root`` a new store is made. Returns what each table held before and after expiry.
+    """
+    where = store_root or session.new_work_dir(spark, "store")
+    rules, retention = _rules(spark, root), _table(spark, root, "bucket_retention")
+    lifecycle.fill(spark, where, _envelopes(spark, root), rules)
+    lifecycle.preprocess(spark, where, rules)
+    before = lifecycle.contents(spark, where).select("measurement", F.col("points").alias("written"))
+    lifecycle.expire(spark, where, tables.retention_days(spark, retention), timeutil.instant(as_of))
+    return (retention.select("bucket", "measurement").join(before, "measurement")
+            .join(lifecycle.contents(spark, where), "measurement")
+            .select("bucket", "measurement", "written", "points", "field_values", "first_ts", "last_ts"))
+
+
 def delete_range(spark: SparkSession, root: str, start="2026-11-02T06:00:00",
                  stop="2026-11-02T18:00:00", device: str | None = None) -> DataFrame:
     """Delete every point in [start, stop] of all measurements; returns sensor_raw afterwards."""
@@ -597,16 +641,7 @@ def export_results(spark: SparkSession, root: str) -> DataFrame:
     """Per-device CSV files of raw and processed rows, the run report as JSON and the latency
     summary as CSV; returns one row per written output with its row count."""
     out = session.new_work_dir(spark, "export")
-    raw, rules = _raw(spark, root), _rules(spark, root)
-    p = prep.Params()
-    m = prep.masked(raw, rules, p).checkpoint()
-    filled = prep.filled_buckets(m, p).checkpoint()
-    processed = prep.finish(filled, p).select(*prep.OUTPUT_COLUMNS)
-    (raw.repartition("device_id").sortWithinPartitions("ts", "arrival").write.mode("overwrite")
-     .partitionBy("device_id").option("header", "true").csv(f"{out}/raw"))
-    (processed.repartition("device_id").sortWithinPartitions("ts").write.mode("overwrite")
-     .partitionBy("device_id").option("header", "true").csv(f"{out}/processed"))
-    prep.report(raw, rules, p, m, filled).write.mode("overwrite").json(f"{out}/report")
+    preprocess_writer.run(spark, _raw(spark, root), _rules(spark, root), out, out)
     summary = latency.summary(_table(spark, root, "pipeline_metrics"), per_device=False)
     (summary.select("component", *[F.bround(c, 2).alias(c) if c != "n" else F.col(c)
                                    for c in latency.STAT_COLUMNS])

@@ -3,7 +3,7 @@ windows (never an inequality join, which would pair every reading with every buc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens import catalog
@@ -65,6 +65,31 @@ def processed_spread(processed: DataFrame, rule: str = "30s", method: str = "iqr
         F.when(s.isNull() | F.isnan(s) | (s == 0), F.lit(1.0)).otherwise(s).alias("s"))
 
 
+def _far() -> Column:
+    """Whether a matched reading lies beyond ``3 * s + 1`` of its bucket's value; null where a value is missing."""
+    return F.abs(F.col("raw_value") - F.col("matched_value")) > 3 * F.coalesce("s", F.lit(1.0)) + 1
+
+
+def overlay(raw: DataFrame, processed: DataFrame, rule: str = "30s", method: str = "iqr",
+            fields: list[str] = catalog.SENSOR_FIELDS) -> DataFrame:
+    """Points that lay readings over their processed series: ``device_id``, ``field``, ``series``, ``ts``, ``value``.
+
+    The series of readings are ``raw`` and, for those far from their nearest bucket, also ``outlier``; the
+    buckets give ``processed``, ``rollmean``, ``delta`` and ``minmax``. Devices without buckets are left out,
+    and NULL values give no point.
+    """
+    p = processed.where((F.col("rule") == rule) & (F.col("outlier_method") == method))
+    raw = raw.join(p.select("device_id").distinct(), "device_id", "left_semi")
+    near = nearest_processed(raw, p, rule, method, fields=fields).join(
+        processed_spread(p, rule, method, fields), ["device_id", "field"], "left")
+    kinds = F.when(_far(), F.array(F.lit("raw"), F.lit("outlier"))).otherwise(F.array(F.lit("raw")))
+    readings = near.select("device_id", "field", F.explode(kinds).alias("series"), "ts", F.col("raw_value").alias("value"))
+    series = {"processed": "", "rollmean": "_rollmean", "delta": "_delta", "minmax": "_minmax"}
+    values = F.array(*[F.struct(F.lit(f).alias("field"), F.lit(name).alias("series"), "ts", F.col(f + suffix).alias("value"))
+                       for f in fields for name, suffix in series.items()])
+    return readings.unionByName(p.select("device_id", F.inline(values))).where("value IS NOT NULL")
+
+
 def residual_markers(nearest: DataFrame, spread: DataFrame) -> DataFrame:
     """Readings farther than ``3 * s + 1`` from the value of their nearest bucket."""
     far = F.abs(F.col("raw_value") - F.col("matched_value")) > 3 * F.col("s") + 1

@@ -138,6 +138,50 @@ SELECT device_id, field, row_number() OVER (PARTITION BY device_id, field ORDER
 FROM f GROUP BY device_id, field, island, alert_op
 """
 
+# Delivery counts and end-to-end latency of each device for each of 24 hours.
+FLEET_TIMELINE_SQL = """
+WITH p AS (
+  SELECT device_id, ts, 1 AS stored, 0 AS lost, 0 AS duplicates, 0 AS rejected, NULL AS e2e FROM sensor_raw
+  UNION ALL SELECT device_id, ts, 0, coalesce(lost, 0), (kind = 'duplicate')::INT, 0, NULL FROM quality_event
+  UNION ALL SELECT device_id, ts, 0, 0, 0, 1, NULL FROM rejected
+  UNION ALL SELECT device_id, ts, 0, 0, 0, 0, CASE WHEN kind = 'write' THEN e2e_ms END FROM pipeline_metrics),
+r AS (SELECT * FROM p WHERE ts >= TIMESTAMPTZ '2026-11-02 12:00:00+00' AND ts < TIMESTAMPTZ '2026-11-03 12:00:00+00'),
+g AS (SELECT device_id, TIMESTAMPTZ '2026-11-02 12:00:00+00' + to_hours(i::INT) AS ts
+      FROM (SELECT DISTINCT device_id FROM r), range(24) t(i))
+SELECT g.device_id, g.ts, coalesce(sum(stored), 0)::BIGINT AS stored, coalesce(sum(lost), 0)::BIGINT AS lost,
+       coalesce(sum(duplicates), 0)::BIGINT AS duplicates, coalesce(sum(rejected), 0)::BIGINT AS rejected,
+       100.0 * coalesce(sum(lost), 0) / greatest(coalesce(sum(stored) + sum(lost), 0), 1) AS loss_pct, count(e2e) AS n_e2e,
+       quantile_cont(e2e, 0.5) AS e2e_p50, quantile_cont(e2e, 0.95) AS e2e_p95, max(e2e) AS e2e_max
+FROM g LEFT JOIN r ON r.device_id = g.device_id AND r.ts >= g.ts AND r.ts < g.ts + INTERVAL 1 HOUR
+GROUP BY g.device_id, g.ts
+"""
+
+# A day's readings over their processed series; readings far from their nearest bucket are outliers too.
+RAW_VS_PROCESSED_SQL = """
+WITH b AS (SELECT * FROM sensor_processed WHERE rule = '30s' AND outlier_method = 'iqr'
+           AND ts >= TIMESTAMPTZ '2026-11-02 12:00:00+00' AND ts < TIMESTAMPTZ '2026-11-03 12:00:00+00'),
+r AS (SELECT row_number() OVER () AS id, * FROM sensor_raw WHERE device_id IN (SELECT device_id FROM b)
+      AND ts >= TIMESTAMPTZ '2026-11-02 12:00:00+00' AND ts < TIMESTAMPTZ '2026-11-03 12:00:00+00'),
+rv AS (UNPIVOT (SELECT id, device_id, ts, temperature, humidity, distance_cm, light_lux FROM r)
+       ON temperature, humidity, distance_cm, light_lux INTO NAME field VALUE value),
+bv AS (UNPIVOT (SELECT device_id, ts, COLUMNS('^(temperature|humidity|distance_cm|light_lux)(_rollmean|_delta|_minmax)?$') FROM b)
+       ON COLUMNS(* EXCLUDE (device_id, ts)) INTO NAME name VALUE value),
+s AS (SELECT device_id, name AS field, stddev_samp(value) AS s FROM bv GROUP BY device_id, name),
+nearest AS (
+  SELECT r.id, arg_min(b.ts, (abs(epoch_us(b.ts) - epoch_us(r.ts)), -epoch_us(b.ts))) AS bucket
+  FROM r JOIN b ON b.device_id = r.device_id AND b.ts BETWEEN r.ts - INTERVAL 5 MINUTE AND r.ts + INTERVAL 5 MINUTE
+  GROUP BY r.id)
+SELECT device_id, field, 'raw' AS series, ts, value FROM rv
+UNION ALL
+SELECT rv.device_id, rv.field, 'outlier', rv.ts, rv.value
+FROM rv JOIN nearest n USING (id) JOIN bv ON bv.device_id = rv.device_id AND bv.ts = n.bucket AND bv.name = rv.field
+JOIN s ON s.device_id = rv.device_id AND s.field = rv.field
+WHERE abs(rv.value - bv.value) > 3 * coalesce(nullif(s.s, 0), 1) + 1
+UNION ALL
+SELECT device_id, regexp_replace(name, '_(rollmean|delta|minmax)$', ''),
+       coalesce(nullif(regexp_extract(name, '_(rollmean|delta|minmax)$', 1), ''), 'processed'), ts, value FROM bv
+"""
+
 ORACLE_SQL = {
     "delivery_kpis": DELIVERY_KPIS_SQL,
     "processed_summary": PROCESSED_SUMMARY_SQL,
@@ -151,4 +195,6 @@ ORACLE_SQL = {
     "latest_clock_skew": LATEST_CLOCK_SKEW_SQL,
     "list_devices": LIST_DEVICES_SQL,
     "alert_history": ALERT_HISTORY_SQL,
+    "fleet_timeline": FLEET_TIMELINE_SQL,
+    "raw_vs_processed": RAW_VS_PROCESSED_SQL,
 }

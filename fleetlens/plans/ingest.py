@@ -125,9 +125,9 @@ def latency_metrics(classified: DataFrame) -> DataFrame:
                     F.col("clock_skew_ms").cast("double").alias("clock_skew_ms")))
 
 
-def rtt_metrics(pongs: DataFrame) -> DataFrame:
-    """Kept round-trip samples in the ``pipeline_metrics`` layout (kind ``rtt``)."""
-    return pongs.select("device_id", F.lit("rtt").alias("kind"), "ts",
+def rtt_metrics(pongs: DataFrame, *extra: str) -> DataFrame:
+    """Kept round-trip samples in the ``pipeline_metrics`` layout (kind ``rtt``), with ``extra`` columns."""
+    return pongs.select(*extra, "device_id", F.lit("rtt").alias("kind"), "ts",
                         F.lit(None).cast("long").alias("seq"), "rtt_ms",
                         *[F.lit(None).cast("double").alias(c) for c in
                           ["net_ms", "proc_ms", "write_ms", "e2e_ms", "clock_net_ms",
@@ -139,9 +139,9 @@ def dead_letters(refused: DataFrame) -> DataFrame:
     return refused.select("arrival", "topic", "recv_ms", "reason", "payload", "device_id")
 
 
-def rejected_points(refused: DataFrame) -> DataFrame:
-    """One ``rejected`` point per refused message, at its receive time."""
-    return refused.select("device_id", F.col("reason").alias("kind"),
+def rejected_points(refused: DataFrame, *extra: str) -> DataFrame:
+    """One ``rejected`` point per refused message, at its receive time, with ``extra`` columns."""
+    return refused.select(*extra, "device_id", F.col("reason").alias("kind"),
                           F.timestamp_millis("recv_ms").alias("ts"),
                           F.lit(1).cast("long").alias("count"))
 

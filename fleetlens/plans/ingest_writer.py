@@ -2,31 +2,57 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetlens import catalog, session
+from fleetlens.operators import routing
 from fleetlens.plans import ingest
-from fleetlens.sources import store
+from fleetlens.sources import maintenance, store
+
+
+def outputs(frames: ingest.IngestFrames) -> dict[str, DataFrame]:
+    """The rows of each stored table, with the ``arrival`` of the message they come from."""
+    events = ingest.quality_events(frames.classified).unionByName(
+        routing.status_events(frames.routed), allowMissingColumns=True)
+    metrics = ingest.latency_metrics(frames.classified).unionByName(
+        ingest.rtt_metrics(frames.pongs, "arrival"), allowMissingColumns=True)
+    return {"sensor_raw": ingest.raw_points(frames.classified), "quality_event": events,
+            "rejected": ingest.rejected_points(frames.refused, "arrival"), "pipeline_metrics": metrics}
+
+
+def settled(frames: ingest.IngestFrames) -> ingest.IngestFrames:
+    """The same frames with validation and classification done once, in checkpoints."""
+    session.checkpoint_root(frames.routed.sparkSession)
+    done = replace(frames, pongs=frames.pongs.checkpoint(), refused=frames.refused.checkpoint())
+    done.classified = frames.classified.checkpoint()
+    return done
 
 
 def write_outputs(frames: ingest.IngestFrames, out_root: str, mode: str = "append") -> None:
     """Write sensor_raw, quality_event, rejected, pipeline_metrics and the dead-letter log."""
-    from fleetlens.operators import routing
-    store.write_measurement(ingest.raw_points(frames.classified), out_root, "sensor_raw", mode)
-    events = ingest.quality_events(frames.classified).drop("arrival").unionByName(
-        routing.status_events(frames.routed).drop("arrival"), allowMissingColumns=True)
-    store.write_measurement(events, out_root, "quality_event", mode)
-    store.write_measurement(ingest.rejected_points(frames.refused), out_root, "rejected", mode)
-    metrics = ingest.latency_metrics(frames.classified).drop("arrival").unionByName(
-        ingest.rtt_metrics(frames.pongs), allowMissingColumns=True)
-    store.write_measurement(metrics, out_root, "pipeline_metrics", mode)
+    for name, rows in outputs(frames).items():
+        store.write_measurement(rows if name == "sensor_raw" else rows.drop("arrival"), out_root, name, mode)
     store.write_json_lines(frames.refused.select("recv_ms", "topic", "reason", "payload"),
                            f"{out_root}/dead_letters", mode)
 
 
+def merge_outputs(spark: SparkSession, frames: ingest.IngestFrames, out_root: str) -> None:
+    """Merge all ingest outputs into a store's tables, where rows of equal tags and time are one row.
+
+    Each field keeps the value of the latest message that had one, so ingesting messages again changes nothing.
+    """
+    for name, rows in outputs(settled(frames)).items():
+        keys = [c for c in rows.columns if c in catalog.TAG_COLUMNS] + ["ts"]
+        values = [c for c in rows.columns if c not in keys and c != "arrival"]
+        maintenance.upsert(spark, out_root, name, rows, keys, values, order="arrival")
+
+
 def run(spark: SparkSession, frames: ingest.IngestFrames, out_root: str) -> DataFrame:
-    """Checkpoint the classified and refused frames once, write all outputs, return outcomes."""
-    frames = ingest.IngestFrames(frames.routed, frames.validated, frames.pongs.checkpoint(),
-                                 frames.classified.checkpoint(), frames.refused.checkpoint())
+    """Classify once, write all outputs, return outcomes."""
+    frames = settled(frames)
     write_outputs(frames, out_root)
     outcomes = ingest.outcomes(frames)
     outcomes.write.mode("overwrite").parquet(f"{out_root}/outcomes")

@@ -1,10 +1,11 @@
-"""Table maintenance on a store partitioned by date: field-wise upserts, retention, range deletes.
-
-Writes stage their result in a new folder first, then replace only the date partitions they
-touch through Spark's dynamic partition overwrite; untouched dates are never rewritten. Each table's
-schema lies beside its data, so any process can read a table that maintenance has emptied. A date left
-without rows is removed, and only inside a store this process created (see :func:`create_store`), so
-maintenance never deletes a path it was merely handed.
+"""Measurements of a store that any process can write, read, correct and expire.
+
+A store is a folder that the caller names. Each of its tables keeps Parquet files by date, and a log
+that tells which write holds each date and what columns the table has. A write puts the dates it changes
+into a folder of its own and then adds them to the log in one file, so readers see all of a write or
+nothing, and a write that failed leaves no trace in the table. Nothing is overwritten or removed:
+:func:`superseded` lists the folders that the tables no longer use, for the owner of the storage to delete.
+A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,38 +14,56 @@ import json
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlens import session
 from fleetlens.sources import store
 
 FIELD_VERSIONS = "field_versions"  # which write each value of a row comes from
-_OWNED_STORES: set[str] = set()
+_LOG_SCHEMA = "write long, date string, folder string, columns string"
 
 
-def create_store(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
-    """Write ``tables`` as a new date-partitioned store at ``root`` and own it in this process."""
-    for name, df in tables.items():
-        store.write_measurement(df, root, name, mode="overwrite")
-        _record_schema(spark, root, name, store.with_date(df).schema)
-    _OWNED_STORES.add(os.path.abspath(root))
-    return root
+def _log_path(root: str, name: str) -> str:
+    return os.path.join(store.measurement_path(root, name), "log")
+
 
+def _log(spark: SparkSession, root: str, name: str) -> dict[str | None, tuple[int, str | None, str]]:
+    """For each date its latest write, the folder that holds it (null once emptied) and the columns.
+
+    The date null stands for the table as a whole. There is an entry for each calendar day; a table that
+    was never written has none.
+    """
+    try:
+        log = spark.read.schema(_LOG_SCHEMA).json(_log_path(root, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    latest = log.groupBy("date").agg(F.max(F.struct("write", "folder", "columns")).alias("l")).select("date", "l.*")
+    return {r["date"]: (r["write"], r["folder"], r["columns"]) for r in latest.collect()}
 
-def _schema_path(root: str, name: str) -> str:
-    return os.path.join(root, "_schemas", name)
 
+def _commit(spark: SparkSession, root: str, name: str, folders: dict[str, str | None], schema: T.StructType) -> None:
+    """Make ``folders`` the place of their dates, and ``schema`` the table's columns, in one step."""
+    write = max([w for w, _, _ in _log(spark, root, name).values()], default=0) + 1
+    rows = [(write, None, None, schema.json())] + [(write, d, f, None) for d, f in folders.items()]
+    spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").json(_log_path(root, name))
 
-def _record_schema(spark: SparkSession, root: str, name: str, schema: T.StructType) -> None:
-    text = spark.createDataFrame([(schema.json(),)], "value string")
-    text.coalesce(1).write.mode("append").text(_schema_path(root, name))
+
+def create_store(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
+    """Write ``tables`` to the store at ``root``; a table that is there already gets new contents."""
+    for name, df in tables.items():
+        old = [d for d in _log(spark, root, name) if d is not None]
+        replace_dates(spark, root, name, df, old, store.with_date(df).schema)
+    return root
 
 
 def _schema(spark: SparkSession, root: str, name: str) -> T.StructType:
-    """The schema of a measurement, ``date`` included. Schemas only gain columns: the longest is the latest."""
-    recorded = spark.read.text(_schema_path(root, name))
-    return T.StructType.fromJson(json.loads(recorded.agg(F.max_by("value", F.length("value"))).first()[0]))
+    """The columns of a measurement, ``date`` included."""
+    return T.StructType.fromJson(json.loads(_log(spark, root, name)[None][2]))
 
 
 def merge_fieldwise(rows: DataFrame, keys: list[str], values: list[str], versions: dict[str, Column]
@@ -63,62 +82,75 @@ def merge_fieldwise(rows: DataFrame, keys: list[str], values: list[str], version
 
 
 def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.schema(_schema(spark, root, name)).parquet(store.measurement_path(root, name))
+    log = _log(spark, root, name)
+    schema = T.StructType.fromJson(json.loads(log.pop(None)[2]))
+    path = store.measurement_path(root, name)
+    places = [os.path.join(path, folder, f"{store.DATE_COLUMN}={date}") for date, (_, folder, _) in log.items() if folder]
+    if not places:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*places).select(*schema.names)
+
+
+def exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether the store has the measurement, be it empty."""
+    return bool(_log(spark, root, name))
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a measurement; its recorded schema keeps emptied tables readable."""
+    """Read a measurement as it is now, also one without rows."""
     return _stored(spark, root, name).drop(store.DATE_COLUMN, FIELD_VERSIONS)
 
 
-def _dates(df: DataFrame) -> list:
-    """The distinct dates of stored rows (one value per calendar day, a small list)."""
-    return [r[0] for r in df.select(store.DATE_COLUMN).distinct().collect()]
+def superseded(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """``path`` of each date folder that a later write replaced or emptied, safe to delete once no reader uses it."""
+    log = spark.read.schema(_LOG_SCHEMA).json(_log_path(root, name)).where("date IS NOT NULL")
+    last = log.groupBy("date").agg(F.max("write").alias("last"))
+    place = F.concat_ws("/", F.lit(store.measurement_path(root, name)), "folder", F.concat(F.lit(f"{store.DATE_COLUMN}="), "date"))
+    return log.join(last, "date").where("write < last AND folder IS NOT NULL").select(place.alias("path"))
 
 
-def _delete_date(spark: SparkSession, root: str, name: str, date) -> None:
-    path = os.path.join(store.measurement_path(root, name), f"{store.DATE_COLUMN}={date}")
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+def _dates(df: DataFrame) -> list[str]:
+    """The distinct dates of stored rows (one value per calendar day, a small list)."""
+    return [r[0] for r in df.select(F.col(store.DATE_COLUMN).cast("string")).distinct().collect()]
 
 
-def _stage(spark: SparkSession, root: str, name: str, rows: DataFrame) -> DataFrame:
-    """``rows`` with their date, written to a new folder of the store and read back."""
-    path = os.path.join(root, "_staging", f"{name}-{uuid.uuid4().hex[:12]}")
+def _staged(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` with their date, written to a new folder for staged tables and read back."""
+    path = session.new_work_dir(spark, f"staged-{name}")
     dated = store.with_date(rows)
-    dated.write.partitionBy(store.DATE_COLUMN).parquet(path)
+    dated.write.parquet(path)
     return spark.read.schema(dated.schema).parquet(path)
 
 
-def replace_dates(spark: SparkSession, root: str, name: str, rows: DataFrame, dates: list) -> None:
-    """Replace the given dates of a measurement with ``rows``: stage, then dynamic overwrite.
+def replace_dates(spark: SparkSession, root: str, name: str, rows: DataFrame, dates: list,
+                  schema: T.StructType | None = None) -> None:
+    """Let ``rows`` take the place of the given dates of a measurement, and of all dates they have rows of.
 
-    Dates in ``dates`` that ``rows`` leaves empty are removed. In a store that this process did not
-    create that is refused, before anything is changed.
+    Dates without rows are empty afterwards. ``schema`` is given when the table is new or gains columns.
     """
-    if not dates:
+    if not dates and schema is None:
         return
-    staged = _stage(spark, root, name, rows)
-    kept = set(_dates(staged))
-    if set(dates) - kept and os.path.abspath(root) not in _OWNED_STORES:
-        raise PermissionError(f"not removing a date of a store this process did not create: {root}")
-    if kept:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(store.DATE_COLUMN).parquet(store.measurement_path(root, name)))
-    for d in dates:
-        if d not in kept:
-            _delete_date(spark, root, name, d)
+    folder = f"write={uuid.uuid4().hex}"
+    path = os.path.join(store.measurement_path(root, name), folder)
+    dated = store.with_date(rows)
+    dated.write.partitionBy(store.DATE_COLUMN).parquet(path)
+    kept = _dates(spark.read.schema(dated.schema).parquet(path))
+    _commit(spark, root, name, {str(d): None for d in dates} | {d: folder for d in kept}, schema or _schema(spark, root, name))
 
 
 def upsert(spark: SparkSession, root: str, name: str, new: DataFrame, keys: list[str],
            values: list[str], order: str | None = None) -> None:
     """Merge ``new`` rows into a measurement field by field, rewriting only the touched dates.
 
+    A measurement that the store lacks is made, with the columns of ``new``.
+
     With ``order`` (an integer column such as ``arrival``) each field keeps the value of the row with
     the greatest one, whenever that row was written, so writing rows again changes nothing; the column
     itself keeps the greatest. Without it, new values replace stored ones.
     """
-    new = _stage(spark, root, name, new.select(*keys, *values, *([order] if order else [])))
+    new = _staged(spark, name, new.select(*keys, *values, *([order] if order else [])))
+    if not exists(spark, root, name):
+        _commit(spark, root, name, {}, new.schema)
     dates = _dates(new)
     schema = _schema(spark, root, name)
     old = _stored(spark, root, name).where(F.col(store.DATE_COLUMN).isin(dates))
@@ -139,15 +171,14 @@ def upsert(spark: SparkSession, root: str, name: str, new: DataFrame, keys: list
         merged = merge_fieldwise(both, keys, [order, *values], versions)
         if FIELD_VERSIONS not in schema.names:
             schema = T.StructType([*schema.fields, merged.schema[FIELD_VERSIONS]])
-            _record_schema(spark, root, name, schema)
     else:
         merged = merge_fieldwise(both, keys, values, {c: F.col("_versions")[c] for c in values})
     merged = merged.select(*[c for c in schema.names if c != store.DATE_COLUMN])
-    replace_dates(spark, root, name, merged, dates)
+    replace_dates(spark, root, name, merged, dates, schema)
 
 
 def expire(spark: SparkSession, root: str, name: str, cutoff) -> None:
-    """Keep exactly the rows with ``ts >= cutoff``: older dates are dropped, the boundary rewritten."""
+    """Keep exactly the rows with ``ts >= cutoff``: older dates are emptied, the boundary rewritten."""
     cut = F.lit(cutoff).cast("timestamp")
     touched = _stored(spark, root, name).where(F.col(store.DATE_COLUMN) <= F.to_date(cut))
     replace_dates(spark, root, name, touched.where(F.col("ts") >= cut), _dates(touched))

@@ -30,15 +30,8 @@ RAW_TABLE = "raw_batches"
 PROCESSED_TABLE = "sensor_processed"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system the cluster uses."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def create_processed_store(spark: SparkSession, out_root: str) -> None:
-    """An empty processed table owned by this run, so reprocessing may replace its dates."""
+    """An empty processed table, whose dates reprocessing replaces."""
     empty = spark.createDataFrame([], processed_schema(spark))
     maintenance.create_store(spark, out_root, {PROCESSED_TABLE: empty})
 
@@ -116,7 +109,7 @@ def start(spark: SparkSession, raw: DataFrame, rules: dict[str, dict], out_root:
           history: dt.timedelta = dt.timedelta(minutes=10), every_s: int = 60,
           trigger: dict | None = None, live_clock: bool = False, p: prep.Params = prep.Params()):
     """Start reprocessing over a streaming DataFrame of readings; returns the query."""
-    if not _exists(spark, os.path.join(out_root, PROCESSED_TABLE)):
+    if not maintenance.exists(spark, out_root, PROCESSED_TABLE):
         create_processed_store(spark, out_root)
     trigger = trigger or {"processingTime": f"{every_s} seconds"}
 

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-import pytest
-
 from fleetlens import session
 from fleetlens.sources import maintenance
 
@@ -32,16 +30,14 @@ def test_writing_rows_again_changes_nothing(spark):
     assert rows(maintenance.read(spark, root, "t")) == [("a", 2, 2.0, 5.0, 2), ("b", 3, 7.0, 7.0, 9)]
 
 
-def test_old_and_deleted_rows_go_and_the_table_stays_readable(spark, monkeypatch):
+def test_old_and_deleted_rows_go_and_the_table_stays_readable(spark):
     root = session.new_work_dir(spark, "test-expire")
     data = readings(spark, ("a", at(2), 1.0, 1.0, 1), ("a", at(3, 1), 2.0, 2.0, 2), ("b", at(3, 9), 3.0, 3.0, 3))
     maintenance.create_store(spark, root, {"t": data})
-    with monkeypatch.context() as other_process:
-        other_process.setattr(maintenance, "_OWNED_STORES", set())
-        with pytest.raises(PermissionError):
-            maintenance.expire(spark, root, "t", at(3, 1))
-        assert maintenance.read(spark, root, "t").count() == 3
+    before = maintenance.read(spark, root, "t")
     maintenance.expire(spark, root, "t", at(3, 1))
+    assert before.count() == 3  # a reader keeps the table as it was when it started
+    assert maintenance.superseded(spark, root, "t").count() == 2
     assert rows(maintenance.read(spark, root, "t")) == [("a", 3, 2.0, 2.0, 2), ("b", 3, 3.0, 3.0, 3)]
     maintenance.delete_range(spark, root, "t", at(3), at(4), device="a")
     assert rows(maintenance.read(spark, root, "t")) == [("b", 3, 3.0, 3.0, 3)]
