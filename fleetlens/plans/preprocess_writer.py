@@ -18,9 +18,12 @@ def stored_buckets(buckets: DataFrame, p: prep.Params) -> DataFrame:
                           F.date_trunc("second", "ts").alias("ts"), *catalog.PROCESSED_VALUE_COLUMNS)
 
 
-def merge(spark: SparkSession, root: str, rows: DataFrame) -> None:
-    """Merge rows into the store's ``sensor_processed``: values that are not NULL replace those of their key."""
-    maintenance.upsert(spark, root, "sensor_processed", rows, catalog.PROCESSED_KEYS, catalog.PROCESSED_VALUE_COLUMNS)
+def merge(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """Merge rows into the store's ``sensor_processed``: values that are not NULL replace those of their key.
+
+    Returns ``rows``, computed.
+    """
+    return maintenance.upsert(spark, root, "sensor_processed", rows, catalog.PROCESSED_KEYS, catalog.PROCESSED_VALUE_COLUMNS)
 
 
 def export(raw: DataFrame, processed: DataFrame, report: DataFrame, out: str) -> None:
@@ -40,9 +43,8 @@ def run(spark: SparkSession, raw: DataFrame, rules: dict[str, dict], root: str,
     session.checkpoint_root(spark)
     masked = prep.masked(raw, rules, p).checkpoint()
     filled = prep.filled_buckets(masked, p).checkpoint()
-    buckets = prep.finish(filled, p).select(*prep.OUTPUT_COLUMNS).checkpoint()
-    merge(spark, root, stored_buckets(buckets, p))
-    export(raw, buckets, prep.report(raw, rules, p, masked, filled), exports)
+    buckets = merge(spark, root, stored_buckets(prep.finish(filled, p), p))
+    export(raw, buckets.select(*prep.OUTPUT_COLUMNS), prep.report(raw, rules, p, masked, filled), exports)
 
 
 def backfill(spark: SparkSession, raw: DataFrame, rules: dict[str, dict], root: str, bucket_lengths: list[str],
@@ -58,9 +60,6 @@ def backfill(spark: SparkSession, raw: DataFrame, rules: dict[str, dict], root:
         masked = prep.masked(raw, rules, p).checkpoint()
         for length in bucket_lengths:
             p = replace(p, rule=length)
-            buckets = prep.finish(prep.filled_buckets(masked, p), p).select(*prep.OUTPUT_COLUMNS)
-            rows = stored_buckets(buckets, p)
+            rows = stored_buckets(prep.finish(prep.filled_buckets(masked, p), p), p)
             found = rows if found is None else found.unionByName(rows)
-    found = found.checkpoint()
-    merge(spark, root, found)
-    return found
+    return merge(spark, root, found)

@@ -81,6 +81,14 @@ def merge_fieldwise(rows: DataFrame, keys: list[str], values: list[str], version
                          F.struct(*[F.col(c)["version"].alias(c) for c in values]).alias(FIELD_VERSIONS))
 
 
+def replace_fieldwise(old: DataFrame, new: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """One row per key of both; values of ``new`` that are not NULL replace those of ``old``."""
+    both = (old.select(*keys, *values, F.lit(False).alias("_new"))
+            .unionByName(new.select(*keys, *values, F.lit(True).alias("_new"))))
+    latest = lambda c: F.coalesce(F.max(F.when(F.col("_new"), F.col(c))), F.max(F.when(~F.col("_new"), F.col(c))))
+    return both.groupBy(*keys).agg(*[latest(c).alias(c) for c in values])
+
+
 def _stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     log = _log(spark, root, name)
     schema = T.StructType.fromJson(json.loads(log.pop(None)[2]))
@@ -139,14 +147,15 @@ def replace_dates(spark: SparkSession, root: str, name: str, rows: DataFrame, da
 
 
 def upsert(spark: SparkSession, root: str, name: str, new: DataFrame, keys: list[str],
-           values: list[str], order: str | None = None) -> None:
+           values: list[str], order: str | None = None) -> DataFrame:
     """Merge ``new`` rows into a measurement field by field, rewriting only the touched dates.
 
     A measurement that the store lacks is made, with the columns of ``new``.
 
     With ``order`` (an integer column such as ``arrival``) each field keeps the value of the row with
     the greatest one, whenever that row was written, so writing rows again changes nothing; the column
-    itself keeps the greatest. Without it, new values replace stored ones.
+    itself keeps the greatest. Without it, new values replace stored ones. Returns ``new`` as written to a
+    folder for staged tables, so that callers need not compute it again.
     """
     new = _staged(spark, name, new.select(*keys, *values, *([order] if order else [])))
     if not exists(spark, root, name):
@@ -154,6 +163,10 @@ def upsert(spark: SparkSession, root: str, name: str, new: DataFrame, keys: list
     dates = _dates(new)
     schema = _schema(spark, root, name)
     old = _stored(spark, root, name).where(F.col(store.DATE_COLUMN).isin(dates))
+    if not order and FIELD_VERSIONS not in schema.names:
+        merged = replace_fieldwise(old, new, keys, values)
+        replace_dates(spark, root, name, merged.select(*[c for c in schema.names if c != store.DATE_COLUMN]), dates)
+        return new
 
     def versioned(df: DataFrame, version: Column) -> DataFrame:
         own = {c: version for c in values}
@@ -175,6 +188,7 @@ def upsert(spark: SparkSession, root: str, name: str, new: DataFrame, keys: list
         merged = merge_fieldwise(both, keys, values, {c: F.col("_versions")[c] for c in values})
     merged = merged.select(*[c for c in schema.names if c != store.DATE_COLUMN])
     replace_dates(spark, root, name, merged, dates, schema)
+    return new
 
 
 def expire(spark: SparkSession, root: str, name: str, cutoff) -> None:
