@@ -1,7 +1,7 @@
 """Removing repeated and slightly changed lines from a corpus.
 
 Equal lines are found by their hashes. Two longer lines also count as repeats when one word changed,
-came or went, and two shorter ones when one character did, unless it is a digit. Such pairs meet through deletion neighbourhoods: a line emits the hash of its words
+came or went, unless it has a digit, and two shorter ones when one character did, unless it is a digit. Such pairs meet through deletion neighbourhoods: a line emits the hash of its words
 without each one of them, and two lines with one changed word emit the same hash for the same place,
 while a line that lacks a word of another equals one of the other's hashes. The earliest line of each
 hash is the only one compared, so a much repeated pattern costs as many rows as it has lines.
@@ -21,6 +21,11 @@ from fleetlens.llm.shared import written
 LEAST_WORDS = 8  # a shorter line says something else when one word changes
 _BLOCK = 64
 _ID = ["line", "check"]
+_SPACE = " \t\r\f\x0b"  # what may stand around a line
+
+
+def _words(line: str | F.Column) -> F.Column:
+    return F.split(F.btrim(line, F.lit(_SPACE)), " +")
 
 
 def _without(words: str, place: F.Column) -> F.Column:
@@ -105,13 +110,14 @@ def _changed_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     parts = (wanted.alias("w").join(texts.alias("t"), same_text)
              .select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("parts")).select("parts", F.inline("wanted")))
     line = F.element_at("parts", F.col("first.at") + 1)
-    lines = written(parts.select(*_ID, "first", *flags, F.split(F.trim(line), " +").alias("words")).dropDuplicates(_ID), "near-lines")
+    lines = written(parts.select(*_ID, "first", *flags, _words(line).alias("words")).dropDuplicates(_ID), "near-lines")
     n = F.size("hashes")
     middle = F.floor(n / 2).cast("int")
     early, late = F.sequence(F.lit(0), middle - 1), F.sequence(middle, n - 1)
     none = F.expr("array()").cast("array<int>")
-    chosen = lambda kind: F.concat(F.when(F.col(f"{kind}_early"), early).otherwise(none),
-                                   F.when(F.col(f"{kind}_late"), late).otherwise(none))
+    chosen = lambda kind: F.filter(F.concat(F.when(F.col(f"{kind}_early"), early).otherwise(none),
+                                            F.when(F.col(f"{kind}_late"), late).otherwise(none)),
+                                   lambda i: ~F.element_at("words", i + 1).rlike("[0-9]"))  # numbers keep lines apart
     entry = lambda place, value, whole: F.struct(place.alias("place"), value.alias("value"), F.lit(whole).alias("whole"))
     no_place = F.lit(-1)
     entries = F.concat(
@@ -119,7 +125,7 @@ def _changed_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
         F.transform(chosen("longer"), lambda i: entry(no_place, F.xxhash64(_without("hashes", i)), False)),
         F.filter(F.array(entry(no_place, F.xxhash64("hashes"), True)), lambda x: F.col("whole")))
     # The generator keeps the words from being hashed again for each place.
-    hashed = lines.select("line", "first", *flags, F.explode(F.array(F.transform("words", lambda w: F.xxhash64(w)))).alias("hashes"))
+    hashed = lines.select("line", "first", "words", *flags, F.explode(F.array(F.transform("words", lambda w: F.xxhash64(w)))).alias("hashes"))
     keys = written(hashed.select("line", "first", entries.alias("entries")).select("line", "first", F.inline("entries")),
                    "neighbourhoods")
     pairs = _earlier_neighbours(keys)
@@ -133,15 +139,15 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are ordered by ``doc_id`` (null first) and their place in the text; white space around a line
     doesn't count. The earliest of equal lines stays, and so does a line of eight or more words unless it
-    differs by one word from an earlier one, whether or not that one stays. Of shorter lines, those go that
+    differs by one word without digits from an earlier one, whether or not that one stays. Of shorter lines, those go that
     differ from an earlier one by one character other than a digit or in letter case; a line of a single
     character only goes if it is repeated. Lines without text always stay. ``dropped_lines`` tells how many lines a row lost; a column of that name is replaced. Null and
     empty texts are returned as they are. Rows that repeat both ``doc_id`` and ``text`` are the same
     document and keep the same lines.
     """
     docs = docs.withColumn("text", F.col("text").cast("string")).drop("dropped_lines")
-    line = F.trim("text_line")
-    words = F.split(line, " +")
+    line = F.btrim("text_line", F.lit(_SPACE))
+    words = _words("text_line")
     size = F.size("words")
     # A pair's longer line is as long as this one or a word longer: the words before and after its middle.
     half = lambda length, last, part: F.struct(F.xxhash64(part).alias("half"), length.alias("length"), F.lit(last).alias("last"))
@@ -153,11 +159,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
              .select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("at", "text_line"))
              .where(line != "").select("doc_id", "text_key", "at", F.xxhash64(line).alias("line"), F.crc32(line).alias("check"),
                                        words.alias("words"), F.lower(line).alias("lowered")))
-    lines = written(lines.select("doc_id", "text_key", "at", *_ID, size.alias("size"),
-                                 F.when(size >= LEAST_WORDS, halves).alias("halves"),
-                                 F.when(size < LEAST_WORDS, F.col("lowered")).alias("short")), "lines")
+    # What is only needed of distinct lines isn't written for each occurrence.
+    described = lines.select("doc_id", "text_key", "at", *_ID, size.alias("size"), F.when(size >= LEAST_WORDS, halves).alias("halves"),
+                             F.when(size < LEAST_WORDS, F.col("lowered")).alias("short"))
+    lines = written(lines.select("doc_id", "text_key", "at", *_ID), "lines")
     place = F.struct("doc_id", "text_key", "at")
-    distinct = written(lines.groupBy(*_ID).agg(F.min(place).alias("first"), F.max(place).alias("last"),
+    distinct = written(described.groupBy(*_ID).agg(F.min(place).alias("first"), F.max(place).alias("last"),
                                                F.first("size").alias("size"), F.first("halves").alias("halves"),
                                                F.first("short").alias("short")), "distinct-lines")
     changed = _changed_lines(docs, distinct.drop("last", "short")).union(_changed_short_lines(distinct)).withColumn("changed", F.lit(True))

@@ -129,6 +129,14 @@ def test_repeated_and_slightly_changed_lines_go(spark):
     assert line_dedup.drop_repeated_lines(documents(spark, [])).count() == 0
 
 
+def test_numbers_and_blank_lines_stay(spark):
+    order = "please send us {} units of the usual kind before monday"
+    rows = [(1, order.format(100)), (2, order.format(900)), (3, order.format("some")), (4, order.format("many")),
+            (5, "one\r\n\r\n\t\r\ntwo\r"), (6, "three\r\n\r\ntwo\r\n")]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(documents(spark, rows)).collect()}
+    assert got == {**dict(rows), 4: "", 6: "three\r\n\r\n"}
+
+
 def test_short_lines_that_differ_by_one_character_go(spark):
     path = "x" * 70 + "/" + "y" * 80
     rows = [(1, "Share this page\nPage 1\nA\nabcd\n" + path), (2, "Share this page!"), (3, "SHARE THIS PAGE"), (4, "Share his page"),
@@ -256,6 +264,19 @@ def test_transfers_move_as_few_bytes_as_possible():
     assert flow == [[20, 10, 20], [0, 10, 0], [0, 0, 0]]
 
 
+def test_only_a_hot_text_is_spread_over_shards(spark):
+    from pyspark.sql import functions as F
+    rows = [(i, prose(1)) for i in range(300)] + [(1000 + i, prose(2 + i % 40, 20)) for i in range(120)]
+    docs = documents(spark, rows).withColumns({"part": F.lit("p"), "row": F.lit("r"), "from_block": F.lit("b")})
+    moved = resharding.reshard(docs, F.lit(0), 1, 4, session.new_work_dir(spark, "test-hot"), blocks=2).collect()
+    shards = {}
+    for r in moved:
+        shards.setdefault(r["text"], set()).add(r["shard"])
+        assert (r["part"], r["row"], r["from_block"]) == ("p", "r", "b")
+    assert len(moved) == len(rows)
+    assert {len(s) for t, s in shards.items() if t != prose(1)} == {1} and len(shards[prose(1)]) > 1
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark):
     rows = [*ODD, *[(100 + i, prose(i % 150, 30)) for i in range(300)]]
     from pyspark.sql import functions as F
