@@ -79,8 +79,8 @@ def reshard(docs: DataFrame, old_shard: F.Column, old_count: int, new_count: int
     """Write ``docs`` (``doc_id``, ``text`` and any others) to ``new_count`` shards of nearly equal bytes.
 
     ``old_shard`` gives the present shard of a row, from 0 to ``old_count`` - 1, and should follow from
-    the text. Equal texts stay together unless they fill more than a small part of a shard; such a
-    block is split by ``doc_id``. A null text has no bytes of its own. The rows lie under ``folder`` in
+    the text. Equal texts stay together unless they fill more than a 16th of a shard; only the rows of such
+    a text are dealt by ``doc_id``. A null text has no bytes of its own. The rows lie under ``folder`` in
     a directory for each shard. Returns them as read back, with ``size``, ``shard`` and ``slot``, the
     row's place in its shard, without gaps from 0. An empty table gives no rows. Columns of ``docs``
     that have one of the added names are replaced.
@@ -88,21 +88,25 @@ def reshard(docs: DataFrame, old_shard: F.Column, old_count: int, new_count: int
     spark = docs.sparkSession
     size = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long") + ROW_BYTES
     bits = F.xxhash64(F.lit(1), "text")
-    placed = docs.drop("slot", "shard").withColumns({
-        "size": size, "from_shard": old_shard.cast("int"), "from_block": F.pmod(bits, F.lit(blocks)).cast("int")})
-    sizes = placed.groupBy("from_shard", "from_block").agg(F.sum("size").alias("bytes"))
-    whole = [tuple(r) for r in sizes.collect()]  # at most old_count x blocks rows
+    own = docs.drop("slot", "shard", "size")  # kept in a column of its own, so that its names can't clash with others
+    placed = docs.select(F.struct(*[F.col(f"`{c}`") for c in own.columns]).alias("doc"), size.alias("size"), bits.alias("bits"),
+                         old_shard.cast("int").alias("from_shard"), F.pmod(bits, F.lit(blocks)).cast("int").alias("from_block"))
+    block = ["from_shard", "from_block"]
+    whole = [tuple(r) for r in placed.groupBy(*block).agg(F.sum("size")).collect()]  # at most old_count x blocks rows
     total = sum(b for *_, b in whole)
     # A block above a 16th of a shard is split into parts of about a quarter of that, so the parts of all
-    # heavy blocks together number about 64 x new_count.
+    # heavy blocks together number about 64 x new_count. There are at most 16 x new_count texts above that size.
     limit = max(1, total // new_count // 16)
     heavy = {(s, b): min(4096, -(-4 * n // limit)) for s, b, n in whole if n > limit}
     parts = spark.createDataFrame([(s, b, p) for (s, b), p in heavy.items()], "from_shard int, from_block int, parts int")
-    part = F.when(F.col("parts").isNotNull(), F.pmod(F.xxhash64("doc_id"), F.col("parts"))).otherwise(0).cast("int")
-    placed = (placed.join(F.broadcast(parts), ["from_shard", "from_block"], "left").withColumn("part", part)
-              .drop("parts"))
-    split = (placed.join(F.broadcast(parts.drop("parts")), ["from_shard", "from_block"])
-             .groupBy("from_shard", "from_block", "part").agg(F.sum("size").alias("bytes")).collect()) if heavy else []
+    in_heavy = placed.join(F.broadcast(parts.drop("parts")), block)
+    hot = [r[0] for r in in_heavy.groupBy("bits").agg(F.sum("size").alias("n")).where(F.col("n") > limit).collect()] if heavy else []
+    alone = spark.createDataFrame([(h, True) for h in hot], "bits long, alone boolean")
+    by_text, by_row = F.pmod(F.xxhash64(F.lit(2), "bits"), F.col("parts")), F.pmod(F.xxhash64("doc.doc_id"), F.col("parts"))
+    part = F.when(F.col("parts").isNull(), 0).when(F.col("alone"), by_row + 1).otherwise(-1 - by_text).cast("int")
+    placed = (placed.join(F.broadcast(parts), block, "left").join(F.broadcast(alone), "bits", "left")
+              .select("doc", "size", *block, part.alias("part")))
+    split = placed.where("part <> 0").groupBy(*block, "part").agg(F.sum("size")).collect() if heavy else []
     pieces = [(s, (b, 0), n) for s, b, n in whole if (s, b) not in heavy] + [(r[0], (r[1], r[2]), r[3]) for r in split]
     old_sizes = [0] * old_count
     for shard, _, n in pieces:
@@ -111,13 +115,12 @@ def reshard(docs: DataFrame, old_shard: F.Column, old_count: int, new_count: int
     chosen = choose_blocks(pieces, transfers(old_sizes, capacities))
     moves = spark.createDataFrame([(s, b, p, to) for (s, (b, p)), to in chosen.items()],
                                   "from_shard int, from_block int, part int, shard int")
-    (placed.join(F.broadcast(moves), ["from_shard", "from_block", "part"]).drop("from_shard", "part")
-     .repartitionByRange("shard", "from_block", "doc_id").sortWithinPartitions("shard", "from_block", "doc_id")
-     .drop("from_block").write.partitionBy("shard").parquet(folder))
-    schema = docs.drop("slot", "shard", "size").schema.add("size", "long").add("shard", "integer")
-    rows = spark.read.schema(schema).parquet(folder).select(
-        "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    order = ["shard", "from_block", "doc.doc_id"]
+    (placed.join(F.broadcast(moves), [*block, "part"]).repartitionByRange(*order).sortWithinPartitions(*order)
+     .select("doc.*", "size", "shard").write.partitionBy("shard").parquet(folder))
+    rows = spark.read.schema(own.schema.add("size", "long").add("shard", "integer")).parquet(folder)
+    rows = rows.select(F.struct("*").alias("doc"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     before = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
-    files = (rows.groupBy("shard", "file").agg(F.count(F.lit(1)).alias("n"))
+    files = (rows.groupBy(F.col("doc.shard").alias("shard"), "file").agg(F.count(F.lit(1)).alias("n"))
              .select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")))
-    return rows.join(files, "file").withColumn("slot", F.col("first") + F.col("row")).drop("file", "row", "first")
+    return rows.join(files, "file").select("doc.*", (F.col("first") + F.col("row")).alias("slot"))
