@@ -78,3 +78,11 @@ def test_round_trip_needs_a_whole_json_object(spark):
 def test_all_rules_of_a_long_catalogue_are_read(spark):
     rules = spark.range(1500).selectExpr("concat('f', id) AS field", "0.0 AS lo", "1.0 AS hi")
     assert len(tables.rules_by_field(spark, rules)) == 1500
+
+
+def test_choosing_accepted_messages_reads_each_key_once(spark):
+    rules = tables.rules_by_field(spark, tables.field_rules(spark))
+    chosen = validate.validate_messages(_telemetry(spark, [json.dumps(GOOD)]), rules).where("ok").select("device_id", "seq", "temperature")
+    plan = chosen._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f"$.{key}, {kind}Type, false") for key, kind in (("device_id", "String"), ("seq", "Long"), ("temperature", "Double"))
+            ] == [1, 1, 1]
