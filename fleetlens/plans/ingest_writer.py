@@ -7,7 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens import catalog, session
+from fleetlens import catalog
+from fleetlens.llm.shared import written
 from fleetlens.operators import routing
 from fleetlens.plans import ingest
 from fleetlens.sources import maintenance, store
@@ -24,10 +25,14 @@ def outputs(frames: ingest.IngestFrames) -> dict[str, DataFrame]:
 
 
 def settled(frames: ingest.IngestFrames) -> ingest.IngestFrames:
-    """The same frames with validation and classification done once, in checkpoints."""
-    session.checkpoint_root(frames.routed.sparkSession)
-    done = replace(frames, pongs=frames.pongs.checkpoint(), refused=frames.refused.checkpoint())
-    done.classified = frames.classified.checkpoint()
+    """The same frames with validation and classification done once, in written tables."""
+    # Only refused messages need their payload from here on.
+    payload = F.when(~F.col("ok"), F.col("payload")).alias("payload")
+    columns = [payload if c == "payload" else c for c in ingest.VALIDATED_COLUMNS]
+    validated = written(frames.validated.select(*columns), "validated")
+    accepted, refused = ingest.split_validated(validated)
+    done = replace(frames, validated=validated, accepted=accepted, refused=refused, pongs=written(frames.pongs, "pongs"))
+    done.classified = written(done.classified, "classified")
     return done
 
 
