@@ -32,9 +32,10 @@ from fleetlens import session
 from fleetlens.llm.shared import written
 from fleetlens.llm.tokens import _byte_characters
 
-_MOST_WORDS, _MOST_CODES = 600_000, 10_000_000  # remembered by a worker
+_MOST_WORDS, _MOST_CODES = 250_000, 4_000_000  # remembered by a worker
 _WORDS_A_TEXT = 64
-_PORTION = 4_000_000  # bytes of texts looked up at a time
+_TEXTS_AT_ONCE = 128  # an encoded text takes many times its own size
+_PORTION = 1_000_000  # bytes of texts looked up at a time
 _FOUND = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links array<long>"
 _TO_JOIN = re.compile(r"^ |\s(?: |$)")
 
@@ -148,8 +149,10 @@ class Aligner:
 
     def _learn(self, words: list[str]) -> None:
         plain = [w for w in words if not w[-1:].isspace()]
-        self._learn_texts([plain[i:i + _WORDS_A_TEXT] for i in range(0, len(plain), _WORDS_A_TEXT)]
-                          + [[w] for w in words if w[-1:].isspace()])
+        texts = ([plain[i:i + _WORDS_A_TEXT] for i in range(0, len(plain), _WORDS_A_TEXT)]
+                 + [[w] for w in words if w[-1:].isspace()])
+        for i in range(0, len(texts), _TEXTS_AT_ONCE):
+            self._learn_texts(texts[i:i + _TEXTS_AT_ONCE])
 
     def _learn_texts(self, texts: list[list[str]]) -> None:
         """Encode, align and remember the words of each text; all words are new."""
@@ -231,7 +234,7 @@ class Aligner:
         return found.hexdigest()
 
 
-_aligner = lru_cache(maxsize=1)(Aligner)  # a worker keeps its words from task to task
+_aligner = lru_cache(maxsize=1)(Aligner)  # a worker keeps its words from task to task, until the links are counted
 
 
 def _portions(texts: pa.Array) -> Iterator[list[str | None]]:
@@ -261,6 +264,7 @@ def _align(batches: Iterator[pa.RecordBatch], file_a: str, file_b: str, names: l
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each link occurs in the batches of a task."""
+    _aligner.cache_clear()
     links, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
         new, n = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
@@ -271,6 +275,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _weigh(batches: Iterator[pa.RecordBatch], table, names: list[str]) -> Iterator[pa.RecordBatch]:
     """Replace each row's links (its last column) by ``n_best`` and ``count_sum``."""
+    _aligner.cache_clear()
     links, counts, best = table.value
     for batch in batches:
         column = batch.column(batch.num_columns - 1)

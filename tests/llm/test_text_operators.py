@@ -38,6 +38,16 @@ def plain_alignment(aligner, text):
     return len(ids[0]), len(ids[1]), hashlib.sha256(";".join(groups).encode()).hexdigest(), links
 
 
+def test_an_aligner_encodes_few_texts_at_a_time_and_is_dropped_for_counting(monkeypatch):
+    files = queries.tokenizer_path("byte_bpe_50k.json"), queries.tokenizer_path("piece_bpe_32k.model")
+    learn, sizes = alignment.Aligner._learn_texts, []
+    monkeypatch.setattr(alignment.Aligner, "_learn_texts", lambda self, texts: (sizes.append(len(texts)), learn(self, texts))[1])
+    list(alignment._aligner(*files).align([" ".join(f"w{i}" for i in range(20_000))]))
+    assert max(sizes) <= 128 and len(sizes) > 2
+    list(alignment._count(iter([])))
+    assert not alignment._aligner.cache_info().currsize
+
+
 def test_alignment_equals_a_plain_version(spark):
     files = queries.tokenizer_path("byte_bpe_50k.json"), queries.tokenizer_path("piece_bpe_32k.model")
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").selectExpr("*", "'x' AS links", "1 AS n_a")
