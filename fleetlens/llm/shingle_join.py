@@ -1,23 +1,11 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
-A set of ``n`` shingles that must have ``c`` in common with a similar one holds at most ``n - c`` that
-the other lacks. So of its shingles in any fixed order, the first common one is among the first
-``n - c + 1``, and the first two are within one more. That also holds for a sample of all shingles,
-taken here by their hash. A document is indexed by this prefix of its sample, rarest shingles first. A
-rare shingle is a key by itself; a shingle that many documents have is a key only together with each
-later one of the extended prefix, which tells documents apart that merely share a common line.
-
-The sample of a short document would be too small, so short documents are compared by all their
-shingles; those near the border take part in both comparisons. Should a longer one have too small a
-sample by chance, it meets others by the prefix in hash order.
-
-Before that, documents are left out that can't have a partner: those with more than ``n - c`` shingles
-that no other document has.
-
+An index of each document (:mod:`fleetlens.llm.shingle_index`) has similar documents meet under a common key.
 Documents that meet under a key are joined to the first of them, which gives as many links as there
 are keys, not pairs. The groups these links form are cut into blocks by size and number, and each pair
-of blocks is verified exactly with the whole sets. Only as many links as connect the similar documents
-leave a block, so large groups of copies never turn into all their pairs.
+of blocks is verified exactly with the whole sets, except for documents that are already connected. Only as
+many links as connect the similar documents leave a block, so large groups of copies never turn into all
+their pairs.
 """
 
 from __future__ import annotations
@@ -30,48 +18,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm import words
+from fleetlens.llm import shingle_index, words
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.shared import written
 
-FREQUENT = 32  # documents that share a shingle
-_MOST_COMBINED = 64  # a shingle of a document with a longer prefix is a key by itself
 _BLOCK_SHINGLES = 400_000
-_SHORT = 128  # shingles of a document that is compared by all of them
-
-
-def least_common(n, percent: int):
-    """The fewest shingles that a set of ``n`` has in common with a similar one."""
-    return -(-n * percent // 100)
+_LEAST_FOR_PARTS = 85  # hundredths of similarity from which documents are indexed by parts
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Each text's number of shingles, a key of the whole set, and its lowest hashes."""
-    # Hashes below this bound are sampled for rarity: more than a prefix needs, as some are common.
-    bound = np.uint64(int((1.5 * (100 - percent) / 100 + 0.04) * 2 ** 64))
+    """Each text's number of shingles, a key of the whole set, and the hashes that it is indexed by."""
     for batch in batches:
-        counts, keys, others, lows, sampled = [], [], [], [], []
+        counts, keys, others, sampled, hashes = [], [], [], [], [np.zeros(0, np.uint64)]
         for found in words.shingle_sets(batch.column(1), size):
-            n = len(found)
-            below = int(np.searchsorted(found, bound))
-            take = n if n <= _SHORT else min(n, max(below, n - least_common(n, percent) + 2))
-            counts.append(n)
-            keys.append(int(found.sum(dtype=np.uint64).view(np.int64)) if n else 0)
-            others.append(int(np.bitwise_xor.reduce(words.mix(found)).view(np.int64)) if n else 0)
-            lows.append(found[:take].view(np.int64))
-            sampled.append(below)
-        sizes = np.concatenate(([0], np.cumsum([len(x) for x in lows])))
-        low = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()),
-                                       pa.array(np.concatenate(lows) if lows else np.zeros(0, np.int64)))
-        yield pa.record_batch([batch.column(0), *(pa.array(x, pa.int64()) for x in (counts, keys, others, sampled)), low],
-                              names=["doc_id", "n_shingles", "key", "other_key", "sampled", "low"])
+            chosen, n = ((shingle_index.part_keys(found, percent), 0) if percent >= _LEAST_FOR_PARTS
+                         else shingle_index.lowest_hashes(found, percent))
+            counts.append(len(found))
+            keys.append(int(found.sum(dtype=np.uint64).view(np.int64)))
+            others.append(int(np.bitwise_xor.reduce(words.mix(found)).view(np.int64)))
+            sampled.append(n)
+            hashes.append(chosen)
+        sizes = np.cumsum([len(x) for x in hashes])
+        indexed = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate(hashes).view(np.int64)))
+        yield pa.record_batch([batch.column(0), *(pa.array(x, pa.int64()) for x in (counts, keys, others, sampled)), indexed],
+                              names=["doc_id", "n_shingles", "key", "other_key", "sampled", "hashes"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [x.tobytes() for x in words.shingle_sets(batch.column(2), size)]
         yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found, pa.binary())],
-                              names=["doc_id", "cluster", "shingles"])
+                              names=["doc_id", "cells", "shingles"])
 
 
 def _verify(table: pa.Table, percent: int) -> pa.Table:
@@ -86,51 +63,29 @@ def _verify(table: pa.Table, percent: int) -> pa.Table:
     marked = np.zeros(int(local.max()) + 1, np.int64)
     group, one_block = np.arange(len(ids)), len(np.unique(side)) == 1
     for i in range(len(ids) - 1):
-        own, rest = local[places[i]:places[i + 1]], places[i + 1:-1]
+        # Documents that are connected already need no comparison.
+        apart = group[i + 1:] != group[i]
+        if not one_block:
+            apart &= side[i + 1:] != side[i]
+        others = i + 1 + np.flatnonzero(apart)
+        if not len(others):
+            continue
+        own = local[places[i]:places[i + 1]]
         marked[own] = 1
-        common = np.add.reduceat(marked[local[rest[0]:]], rest - rest[0])
+        if 2 * len(others) > len(apart):
+            common = np.add.reduceat(marked[local[places[i + 1]:]], places[i + 1:-1] - places[i + 1])[others - i - 1]
+        else:
+            rest = np.concatenate([local[places[j]:places[j + 1]] for j in others.tolist()])
+            common = np.add.reduceat(marked[rest], np.cumsum(sizes[others]) - sizes[others])
         marked[own] = 0
-        near = 100 * common >= percent * (sizes[i] + sizes[i + 1:] - common)
-        if not one_block:
-            near &= side[i + 1:] != side[i]
-        if near.any():
-            joined = np.unique(np.append(group[i + 1:][near], group[i]))
-            if len(joined) > 1:
-                group[np.isin(group, joined)] = joined[0]
+        near = others[100 * common >= percent * (sizes[i] + sizes[others] - common)]
+        if len(near):
+            joined = np.unique(np.append(group[near], group[i]))
+            group[np.isin(group, joined)] = joined[0]
     linked = group != np.arange(len(ids))
     return pa.table({"a": pa.array(ids[linked]), "b": pa.array(ids[group[linked]])})
 
 
-def _index_keys(kept: DataFrame, percent: int) -> DataFrame:
-    """``doc_id`` and each key (``first``, ``second``) under which it is indexed."""
-    may_miss = (F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)).cast("int")
-    kept = kept.withColumn("may_miss", may_miss)
-    view = ["doc_id", "whole"]
-    sampled = kept.where("whole OR sampled > may_miss + 1").select(
-        *view, "may_miss", F.explode(F.slice("low", F.lit(1), F.col("sampled").cast("int"))).alias("first"))
-    # Whether a shingle is combined depends on the shingle alone, so all its documents agree.
-    counts = (sampled.groupBy("first").agg(F.count(F.lit(1)).alias("n"), F.max("may_miss").alias("longest"))
-              .where("n > 1").select("first", "n", ((F.col("n") > FREQUENT) & (F.col("longest") < _MOST_COMBINED)).alias("combined")))
-    # Shingles that one document has come first, and need no key; so only their number matters.
-    shared = F.sort_array(F.collect_list(F.struct("n", "first", "combined")))
-    prefixes = (sampled.join(counts, "first").groupBy(*view).agg(shared.alias("shared"))
-                .join(kept.select(*view, "may_miss", "sampled"), view)
-                .withColumn("taken", F.col("may_miss") + 1 - (F.col("sampled").cast("int") - F.size("shared")))
-                .where("taken > 0").withColumn("extended", F.slice("shared", F.lit(1), F.col("taken") + 1)))
-    firsts = prefixes.select("doc_id", "extended", F.posexplode(F.slice("extended", F.lit(1), F.col("taken"))).alias("at", "key"))
-    single = firsts.where("NOT key.combined").select("doc_id", "key.first", F.lit(0).cast("long").alias("second"))
-    later = F.explode(F.expr("slice(extended, at + 2, size(extended))"))
-    combined = (firsts.where("key.combined").select("doc_id", "key.first", later.alias("later"))
-                .select("doc_id", "first", F.col("later.first").alias("second")))
-    by_hash = F.explode(F.slice("low", F.lit(1), F.col("may_miss") + 1)).alias("first")
-    kept = kept.where("NOT whole")
-    small = kept.where("sampled <= may_miss + 1")
-    wanted = small.select(by_hash).distinct()
-    longest = small.agg(F.max("n_shingles")).first()[0] or 0
-    near = kept.where(F.col("n_shingles") * percent <= 100 * longest).select("doc_id", by_hash).join(wanted, "first")
-    return single.union(combined).union(near.select("doc_id", "first", F.lit(-1).cast("long")))
-
-
 def join_similar(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Link rows of ``docs`` (``doc_id``, ``text``) whose shingle sets have a Jaccard similarity of at
     least ``percent`` hundredths.
@@ -145,58 +100,45 @@ def join_similar(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFr
     chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = written(chosen.mapInArrow(partial(_sketches, size=shingle, percent=percent),
                                          "doc_id long, n_shingles long, key long, other_key long, sampled long, "
-                                         "low array<long>"), "sketches")
+                                         "hashes array<long>"), "sketches")
     whole = ["n_shingles", "key", "other_key"]
     known = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = known.groupBy(*whole).agg(F.min("doc_id").alias("first_id"))
     # Equal sets are one class, which its smallest doc_id stands for.
-    same = written(known.select("doc_id", *whole).join(classes, whole).select("doc_id", "first_id").distinct(), "classes")
-    first = known.join(same.where("doc_id = first_id").select("doc_id"), "doc_id", "left_semi")
-    first = first.dropDuplicates(["doc_id", *whole])
-    views = first.withColumn("whole", F.explode(F.array(F.lit(True), F.lit(False)))).where(
-        F.when(F.col("whole"), F.col("n_shingles") <= _SHORT).otherwise(F.col("n_shingles") * 100 >= _SHORT * percent))
-    # Hashed again, the shingles of the comparison by all of them stay apart from those of samples.
-    views = views.select("doc_id", "whole", "n_shingles", F.when(F.col("whole"), F.col("n_shingles")).otherwise(F.col("sampled"))
-                         .alias("sampled"), F.when(F.col("whole"), F.transform("low", lambda x: F.xxhash64(x)))
-                         .otherwise(F.col("low")).alias("low"))
-    sampled = views.select("doc_id", "whole", F.explode(F.slice("low", F.lit(1), F.col("sampled").cast("int"))).alias("hash"))
-    view = ["doc_id", "whole"]
-    alone = (sampled.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*view)).alias("view")).where("n = 1")
-             .groupBy("view.doc_id", "view.whole").agg(F.count(F.lit(1)).alias("alone")))
-    may_miss = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
-    kept = written(views.join(alone, view, "left").where(F.coalesce("alone", F.lit(0)) <= may_miss).drop("alone"), "candidates")
-    keys = written(_index_keys(kept, percent), "keys")
-    leaders = keys.groupBy("first", "second").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    met = (keys.join(leaders.where("leader < last"), ["first", "second"]).where("doc_id <> leader")
-           .select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct())
+    same = written(known.select("doc_id", *whole).join(classes, whole).select("doc_id", "first_id", "n_shingles").distinct(),
+                   "classes")
+    first = same.where("doc_id = first_id").select("doc_id", "n_shingles")
+    indexed = known.join(first, ["doc_id", "n_shingles"], "left_semi")
+    met = (shingle_index.met_by_parts(indexed) if percent >= _LEAST_FOR_PARTS
+           else shingle_index.met_by_prefixes(indexed.dropDuplicates(["doc_id", *whole]), percent))
     groups = connected_components(met)
     members = groups.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster")).union(
         groups.select("component", "component").distinct())
-    links = _verified(chosen, members, kept, shingle, percent)
-    component = connected_components(links.union(same.toDF("a", "b")))
+    links = _verified(chosen, members.join(first, "doc_id"), shingle, percent)
+    component = connected_components(links.union(same.select("doc_id", "first_id")))
     return (sketches.select("doc_id", "n_shingles").join(component.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
-def _verified(docs: DataFrame, members: DataFrame, kept: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Links between similar members of each cluster."""
-    texts = docs.join(members, "doc_id").select("doc_id", "cluster", "text")
-    sets = texts.mapInArrow(partial(_sets, size=shingle), "doc_id long, cluster long, shingles binary")
+def _verified(docs: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links between similar members (``doc_id``, ``cluster``, ``n_shingles``) of each cluster."""
     # Similar sets have similar sizes: each size class is compared with itself and the next.
     step = 1.001 * float(np.log(100 / percent))  # a little more, so rounding never parts two sets
-    placed = members.join(kept.select("doc_id", "n_shingles").distinct(), "doc_id").withColumn(
-        "size_class", F.floor(F.log("n_shingles") / step).cast("int"))
+    placed = members.withColumn("size_class", F.floor(F.log("n_shingles") / step).cast("int"))
     cells = placed.withColumn("size_class", F.explode(F.array("size_class", F.col("size_class") - 1)))
     blocks = cells.groupBy("cluster", "size_class").agg(
         F.count(F.lit(1)).alias("n"), F.ceil(F.sum("n_shingles") / _BLOCK_SHINGLES).cast("int").alias("blocks"))
     dealt = (cells.join(blocks.where("n > 1"), ["cluster", "size_class"])
              .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("doc_id", "size_class", "block", F.least("block", "with").alias("low_block"),
-                     F.greatest("block", "with").alias("high_block")))
+             .select("doc_id", F.struct("cluster", "size_class", "block", F.least("block", "with").alias("low_block"),
+                                        F.greatest("block", "with").alias("high_block")).alias("cell")))
+    texts = docs.join(dealt.groupBy("doc_id").agg(F.collect_set("cell").alias("cells")), "doc_id").select("doc_id", "cells", "text")
+    cell = "struct<cluster: long, size_class: int, block: int, low_block: int, high_block: int>"
+    sets = texts.mapInArrow(partial(_sets, size=shingle), f"doc_id long, cells array<{cell}>, shingles binary")
 
     def verify(table: pa.Table) -> pa.Table:
         return _verify(table, percent)
 
-    pairs = dealt.join(sets, "doc_id")
+    pairs = sets.where("length(shingles) > 0").select("doc_id", "shingles", F.explode("cells").alias("cell")).select("doc_id", "shingles", "cell.*")
     return pairs.groupBy("cluster", "size_class", "low_block", "high_block").applyInArrow(verify, "a long, b long")

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from fleetlens import session
 from fleetlens.llm import (components, decontamination, language, license_scan, line_dedup, packing, quality, queries,
-                           resharding, shingle_join, token_files, tokens, vector_dedup)
+                           resharding, shingle_index, shingle_join, token_files, tokens, vector_dedup)
 
 WORDS = [f"{a}{b}" for a in "bcdfgklmnprst" for b in ("ar", "el", "io", "un", "é")]
 SCHEMA = "doc_id long, text string, score double, label string, hash long, gone string"
@@ -285,3 +285,15 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
     assert sorted((r["doc_id"] or 0, r["text"] or "") for r in moved) == sorted((i or 0, t or "") for i, t in rows)
     for shard in range(4):
         assert sorted(r["slot"] for r in moved if r["shard"] == shard) == list(range(sum(r["shard"] == shard for r in moved)))
+
+
+@pytest.mark.parametrize("percent", [85, 90, 97])
+def test_similar_sets_share_one_of_few_keys(percent):
+    chosen = np.random.default_rng(percent)
+    for common in (9, 12, 20, 35, 60, 130, 400, 2000) * 5:
+        differ = common * (100 - percent) // percent
+        found = chosen.integers(0, 2 ** 64 - 1, common + differ, dtype=np.uint64)
+        one, other = np.sort(found[:common + differ // 3]), np.sort(np.append(found[:common], found[common + differ // 3:]))
+        keys = shingle_index.part_keys(one, percent)
+        assert not differ or np.isin(keys, shingle_index.part_keys(other, percent)).any()
+        assert common < 60 or len(keys) < len(one)  # whatever other documents there are
