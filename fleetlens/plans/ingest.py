@@ -66,7 +66,7 @@ VALIDATED_COLUMNS = ["arrival", "topic", "topic_device", "device_group", "recv_m
 
 def split_validated(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted and refused telemetry of validated messages, which need the ``VALIDATED_COLUMNS``."""
-    other_warn = F.filter("warnings", lambda w: w != TIME_WARNING)
+    other_warn = F.array_remove("warnings", TIME_WARNING)
     accepted = (validated.where(F.col("ok"))
                 .select("arrival", "device_id", "device_group", "recv_ms", "seq", "uptime_s",
                         "ts_ms", "ts", "ts_source", "clock_skew_ms", *catalog.CHECKED_FIELDS,

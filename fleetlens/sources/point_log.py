@@ -22,8 +22,7 @@ DOUBLE_FIELDS = ["temperature", "humidity", "distance_cm", "light_lux", "rssi",
 def scan_lines(lines: DataFrame, line_col: str = "line", integer_fields=INTEGER_FIELDS,
                double_fields=DOUBLE_FIELDS, tags=TAGS, keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
     """Parse point-log lines into typed rows, dropping lines that are not well-formed points."""
-    v = jsonx.parse(F.col(line_col))
-    df = lines.select(*keep, F.col(line_col).alias("_line"), v.alias("_v"))
+    df = jsonx.with_parsed(lines.select(*keep, F.col(line_col).alias("_line")), "_line", "_v")
     vv = F.col("_v")
     kind = jsonx.json_kind(vv)
     ok = ((kind == "object")

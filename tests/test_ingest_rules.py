@@ -1,6 +1,7 @@
 """Ingest rules on hand-worked messages. All payloads are made up for these tests."""
 
 import json
+import re
 
 import pytest
 
@@ -34,6 +35,13 @@ def test_payload_is_one_json_object(spark, payload, error):
     assert validate.parse_payloads(_telemetry(spark, [payload])).first()["parse_error"] == error
 
 
+def test_validation_runs_in_generated_code(spark, capsys):
+    rules = tables.rules_by_field(spark, tables.field_rules(spark))
+    validate.validate_messages(_telemetry(spark, [json.dumps(GOOD)]).where("recv_ms > 0"), rules).explain()
+    steps = re.findall(r"^[ :+-]*(\*\(\d+\) )?(?:Project|Generate) ", capsys.readouterr().out, re.M)
+    assert len(steps) > 2 and all(steps)
+
+
 def test_messages_are_accepted_or_refused_for_each_reason(spark):
     changed = [({}, True, []), ({"device_id": "d 1"}, False, ["bad_device_id"]),
                ({"device_id": "d2"}, False, ["device_id_topic_mismatch"]), ({"seq": -1}, False, ["bad_seq"]),
