@@ -81,8 +81,10 @@ def merge_fieldwise(rows: DataFrame, keys: list[str], values: list[str], version
                          F.struct(*[F.col(c)["version"].alias(c) for c in values]).alias(FIELD_VERSIONS))
 
 
-def replace_fieldwise(old: DataFrame, new: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """One row per key of both; values of ``new`` that are not NULL replace those of ``old``."""
+def replace_fieldwise(old: DataFrame | None, new: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """One row per key of both; values of ``new`` that are not NULL replace those of ``old``, if there are any."""
+    if old is None:
+        return new.groupBy(*keys).agg(*[F.max(c).alias(c) for c in values])
     both = (old.select(*keys, *values, F.lit(False).alias("_new"))
             .unionByName(new.select(*keys, *values, F.lit(True).alias("_new"))))
     latest = lambda c: F.coalesce(F.max(F.when(F.col("_new"), F.col(c))), F.max(F.when(~F.col("_new"), F.col(c))))
@@ -164,7 +166,9 @@ def upsert(spark: SparkSession, root: str, name: str, new: DataFrame, keys: list
     schema = _schema(spark, root, name)
     old = _stored(spark, root, name).where(F.col(store.DATE_COLUMN).isin(dates))
     if not order and FIELD_VERSIONS not in schema.names:
-        merged = replace_fieldwise(old, new, keys, values)
+        log = _log(spark, root, name)
+        held = any(d in log and log[d][1] for d in dates)
+        merged = replace_fieldwise(old if held else None, new, keys, values)
         replace_dates(spark, root, name, merged.select(*[c for c in schema.names if c != store.DATE_COLUMN]), dates)
         return new
 

@@ -44,3 +44,9 @@ def test_old_and_deleted_rows_go_and_the_table_stays_readable(spark):
     maintenance.delete_range(spark, root, "t", at(1), at(9))
     emptied = maintenance.read(spark, root, "t")
     assert (emptied.count(), emptied.columns) == (0, data.columns)
+
+
+def test_first_rows_of_equal_keys_merge_without_stored_ones(spark):
+    new = spark.createDataFrame([("d1", 1.0, None), ("d1", None, 2), ("d2", None, None)], "device_id string, a double, b long")
+    merged = maintenance.replace_fieldwise(None, new, ["device_id"], ["a", "b"])
+    assert sorted(tuple(r) for r in merged.collect()) == [("d1", 1.0, 2), ("d2", None, None)]
