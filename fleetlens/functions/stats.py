@@ -10,15 +10,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def sorted_quantile(sorted_values: Column, q: float) -> Column:
-    """Linear-interpolation quantile of a sorted, NULL-free array: position ``q * (n - 1)``.
+def quantile_place(sorted_values: Column, q: float, least: int = 1) -> Column:
+    """Where the quantile ``q`` of an array lies: ``q * (n - 1)``, or NULL with fewer than ``least`` values."""
+    n = F.size(sorted_values)
+    return F.when(n >= least, (n - 1).cast("double") * F.lit(q))
+
 
-    NULL for an empty array.
+def value_at(sorted_values: Column, place: Column) -> Column:
+    """The value at a place of a sorted, NULL-free array, interpolated between its neighbours.
+
+    ``place`` should be a column: it is read several times, and what computes it would be repeated in the
+    generated code, which the JVM doesn't compile if it gets long.
     """
-    n = F.size(sorted_values)
-    pos = (n - 1).cast("double") * F.lit(q)
-    lo_i = F.floor(pos).cast("int")
-    hi_i = F.ceil(pos).cast("int")
-    lo = F.get(sorted_values, lo_i)
-    hi = F.get(sorted_values, hi_i)
-    return F.when(n > 0, lo + (hi - lo) * (pos - lo_i))
+    low = F.floor(place).cast("int")
+    lo, hi = F.get(sorted_values, low), F.get(sorted_values, F.ceil(place).cast("int"))
+    return lo + (hi - lo) * (place - low)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens import catalog
 from fleetlens.functions.quantiles import exact_quantiles, join_groups
-from fleetlens.functions.stats import sorted_quantile
+from fleetlens.functions.stats import quantile_place, value_at
 from fleetlens.operators import spans
 
 MAD_SCALE = 1.4826
@@ -39,21 +39,22 @@ def _add_medians(df: DataFrame, sources: dict[str, str], window: int, keys: list
     """Adds the rolling median of each source column under its name in ``sources``."""
     df = df.withColumns({f"{out}__vals": F.array_sort(F.collect_list(source).over(_frame(window, keys)))
                          for out, source in sources.items()})
-    return (df.withColumns({out: F.when(F.size(f"{out}__vals") >= MIN_FRAME_VALUES, sorted_quantile(F.col(f"{out}__vals"), 0.5))
-                            for out in sources}).drop(*[f"{out}__vals" for out in sources]))
+    df = df.withColumns({f"{out}__at": quantile_place(F.col(f"{out}__vals"), 0.5, MIN_FRAME_VALUES) for out in sources})
+    return (df.withColumns({out: value_at(F.col(f"{out}__vals"), F.col(f"{out}__at")) for out in sources})
+            .drop(*[f"{out}__{c}" for out in sources for c in ("vals", "at")]))
 
 
 def _add_rolling_iqr(df: DataFrame, least: dict[str, float], window: int, k: float, keys: list[str]) -> DataFrame:
     """Tukey fences over a centred frame. The frame's sorted values and quartiles are columns in turn, so
     each row sorts its frame once."""
     df = df.withColumns({f"{f}__vals": F.array_sort(F.collect_list(f).over(_frame(window, keys))) for f in least})
-    df = df.withColumns({f"{f}__q{i}": F.when(F.size(f"{f}__vals") >= MIN_FRAME_VALUES, sorted_quantile(F.col(f"{f}__vals"), i / 4))
-                         for f in least for i in (1, 3)})
+    df = df.withColumns({f"{f}__at{i}": quantile_place(F.col(f"{f}__vals"), i / 4, MIN_FRAME_VALUES) for f in least for i in (1, 3)})
+    df = df.withColumns({f"{f}__q{i}": value_at(F.col(f"{f}__vals"), F.col(f"{f}__at{i}")) for f in least for i in (1, 3)})
     for f, floor in least.items():
         q1, q3 = F.col(f"{f}__q1"), F.col(f"{f}__q3")
         spread = F.when(q1.isNotNull(), F.greatest(q3 - q1, F.lit(max(floor, 1e-6))))
         df = df.withColumns({f"{f}_lo": q1 - k * spread, f"{f}_hi": q3 + k * spread})
-    return df.drop(*[f"{f}__{c}" for f in least for c in ("vals", "q1", "q3")])
+    return df.drop(*[f"{f}__{c}" for f in least for c in ("vals", "at1", "at3", "q1", "q3")])
 
 
 def _add_rolling_mad(df: DataFrame, least: dict[str, float], window: int, z: float, keys: list[str]) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import datetime as dt
 import random
+import re
 
 import numpy as np
 import pytest
 
+from fleetlens import catalog
 from fleetlens.functions.quantiles import exact_quantiles
 from fleetlens.operators import asof, outliers
 
@@ -44,6 +46,20 @@ def test_rolling_fences_reach_across_spans(spark):
     assert len(got) == len(values)
 
 
+@pytest.mark.parametrize("method", outliers.METHODS)
+def test_code_of_fences_is_short_enough_to_be_compiled(spark, capsys, method):
+    frame = spark.createDataFrame([], "device_id string, ts timestamp, arrival long, " + ", ".join(f"{f} double" for f in catalog.SENSOR_FIELDS))
+    rules = {f: {"min_spread": 0.5} for f in catalog.SENSOR_FIELDS}
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows its code before it runs
+    try:
+        outliers.add_rolling_bounds(frame, rules, method).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # bytes; the JVM interprets longer methods
+
+
 def test_three_values_give_no_fences(spark):
     frame = spark.createDataFrame([("d1", START + dt.timedelta(minutes=i), i, 20.0 if i < 3 else None) for i in range(6)],
                                   "device_id string, ts timestamp, arrival long, temperature double")
