@@ -35,7 +35,7 @@ def bucket_start(origin_s: Column, k: Column, rule_s: int) -> Column:
 
 
 def resample(series: DataFrame, rule: str = "30s", fields: list[str] = catalog.SENSOR_FIELDS,
-             full_grid: bool = True, fill_reach: int | None = None) -> DataFrame:
+             full_grid: bool = True, fill_reach: int | None = None, partitions: int | None = None) -> DataFrame:
     """Tumbling means per device with ``n_samples`` and ``n_outliers``, labelled by bucket start.
 
     Buckets count from 00:00 UTC of the day of the device's first row (not from the epoch, which
@@ -43,6 +43,7 @@ def resample(series: DataFrame, rule: str = "30s", fields: list[str] = catalog.S
     first to its last is returned, empty ones with NULL means and zero counts. Without it only
     occupied buckets are returned; with ``fill_reach`` also the empty buckets that gap filling
     can reach. Rows carry ``k`` (bucket number) and ``origin_s`` for later steps. Expects ``<f>_is_outlier`` flags (missing ones count as false).
+    ``partitions`` is how many partitions the devices are dealt over; by default the session decides.
     """
     rule_s = rule_seconds(rule)
     if 86_400 % rule_s == 0:  # buckets counted from any midnight are the same
@@ -63,6 +64,8 @@ def resample(series: DataFrame, rule: str = "30s", fields: list[str] = catalog.S
     occupied = occupied.withColumnRenamed("n_samples_out", "n_outliers")
     if not full_grid and fill_reach is None:
         return occupied.withColumn("ts", bucket_start(F.col("origin_s"), F.col("k"), rule_s))
+    if partitions:
+        occupied = occupied.repartition(partitions, "device_id")
     out = expand_grid(occupied, ["device_id"], fields, fill_reach)
     return out.withColumn("ts", bucket_start(F.col("origin_s"), F.col("k"), rule_s))
 

@@ -17,6 +17,7 @@ from fleetlens import catalog
 from fleetlens.operators import cleaning, features, gaps, outliers, resample, spans
 
 FIELDS = catalog.SENSOR_FIELDS
+PARTITION_ROWS = 100_000  # readings whose buckets a task holds
 
 
 @dataclass(frozen=True)
@@ -51,10 +52,22 @@ def masked(raw: DataFrame, rules: dict[str, dict], p: Params = Params()) -> Data
                                   p.outlier_method, p.outlier_window, keep_bounds=True)
 
 
-def filled_buckets(masked_series: DataFrame, p: Params = Params()) -> DataFrame:
-    """Bucket means with gap filling; includes only the empty buckets filling can reach."""
+def bucket_partitions(raw: DataFrame) -> int:
+    """How many partitions the buckets of ``raw`` need, so that a task's memory doesn't grow with the fleet.
+
+    Adaptive execution joins partitions by their compressed size. Buckets compress well and grow many columns
+    in the task that reads them, so it would give a task far too many. Counts ``raw``.
+    """
+    return max(raw.sparkSession.sparkContext.defaultParallelism, raw.count() // PARTITION_ROWS + 1)
+
+
+def filled_buckets(masked_series: DataFrame, p: Params = Params(), partitions: int | None = None) -> DataFrame:
+    """Bucket means with gap filling; includes only the empty buckets filling can reach.
+
+    ``partitions`` is that of :func:`fleetlens.operators.resample.resample`.
+    """
     buckets = resample.resample(masked_series, p.rule, FIELDS, full_grid=False,
-                                fill_reach=p.fill_limit + 1)
+                                fill_reach=p.fill_limit + 1, partitions=partitions)
     return gaps.edge_fill(buckets, p.fill_limit, FIELDS)
 
 

@@ -42,7 +42,7 @@ def run(spark: SparkSession, raw: DataFrame, rules: dict[str, dict], root: str,
     """Preprocess ``raw`` once, merge the buckets into the store at ``root`` and export rows and report."""
     session.checkpoint_root(spark)
     masked = prep.masked(raw, rules, p).checkpoint()
-    filled = prep.filled_buckets(masked, p).checkpoint()
+    filled = prep.filled_buckets(masked, p, prep.bucket_partitions(raw)).checkpoint()
     buckets = merge(spark, root, stored_buckets(prep.finish(filled, p), p))
     export(raw, buckets.select(*prep.OUTPUT_COLUMNS), prep.report(raw, rules, p, masked, filled), exports)
 
@@ -54,12 +54,12 @@ def backfill(spark: SparkSession, raw: DataFrame, rules: dict[str, dict], root:
     Returns the buckets. Outliers are found once for each method.
     """
     session.checkpoint_root(spark)
-    found = None
+    found, partitions = None, prep.bucket_partitions(raw)
     for method in methods:
         p = prep.Params(outlier_method=method)
         masked = prep.masked(raw, rules, p).checkpoint()
         for length in bucket_lengths:
             p = replace(p, rule=length)
-            rows = stored_buckets(prep.finish(prep.filled_buckets(masked, p), p), p)
+            rows = stored_buckets(prep.finish(prep.filled_buckets(masked, p, partitions), p), p)
             found = rows if found is None else found.unionByName(rows)
     return merge(spark, root, found)

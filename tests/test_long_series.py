@@ -6,10 +6,12 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens import catalog
 from fleetlens.functions.quantiles import exact_quantiles
 from fleetlens.operators import asof, outliers
+from fleetlens.plans import preprocess
 
 START = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
 RULES = {"temperature": {"min_spread": 0.5}}
@@ -86,3 +88,17 @@ def test_nearest_bucket_lies_in_the_next_span(spark):
                                     "device_id string, rule string, outlier_method string, ts timestamp, temperature double")
     found = asof.nearest_processed(raw, buckets, fields=["temperature"]).collect()
     assert {r["arrival"]: r["matched_value"] for r in found} == {1: 8.0, 2: None, 3: 9.0}
+
+
+def test_buckets_of_many_devices_are_not_joined_into_few_tasks(spark, monkeypatch):
+    monkeypatch.setattr(preprocess, "PARTITION_ROWS", 50)
+    # Made-up readings: 200 devices with four each.
+    raw = spark.createDataFrame([(f"d{i % 200}", START + dt.timedelta(seconds=40 * (i // 200)), i, 20.0 + i % 7) for i in range(800)],
+                                "device_id string, ts timestamp, arrival long, temperature double")
+    raw = raw.withColumns({f: F.lit(None).cast("double") for f in preprocess.FIELDS if f != "temperature"})
+    assert preprocess.bucket_partitions(raw) == 17
+    dealt = preprocess.filled_buckets(raw, partitions=17)
+    rows = dealt.groupBy(F.spark_partition_id()).count().collect()
+    assert len(rows) == 17 and max(r["count"] for r in rows) < 200
+    joined = preprocess.filled_buckets(raw)
+    assert dealt.exceptAll(joined).isEmpty() and joined.exceptAll(dealt).isEmpty()
